@@ -24,13 +24,13 @@ def day_first_date(text: Column | str, pivot_year: int = 50) -> Column:
     yy = F.regexp_extract(t, pattern, 3)
     year = F.when(yy.cast("int") < pivot_year, yy.cast("int") + 2000).otherwise(yy.cast("int") + 1900)
     iso = F.format_string("%04d-%02d-%02d", year, month.cast("int"), day.cast("int"))
-    return F.when(day != "", F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(day != "", F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def month_year_date(text: Column | str) -> Column:
     """Read ``MM-yyyy`` text as the first day of that month, NULL if unreadable."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(r"^[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(F.concat(F.lit("01-"), t), F.lit("dd-M-yyyy")))
+    return F.when(t.rlike(r"^[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(F.concat(F.lit("01-"), t), "dd-M-yyyy"))
 
 
 def week_of_year_sunday(date: Column | str) -> Column:
