@@ -41,5 +41,10 @@ def percent(num: Column | str, den: Column | str, places: int = 2) -> Column:
 
 
 def round_half_away(value: Column | str, places: int = 2) -> Column:
-    """Round a double half away from zero on its shortest decimal form."""
-    return F.round(_col(value), places)
+    """Round a double half away from zero, as the decimal value it stands for.
+
+    The value first becomes a 12-place decimal, which absorbs binary noise
+    such as ``6.25 / 2.0`` landing just below ``3.125``; the decimal is then
+    rounded half away from zero.
+    """
+    return F.round(_col(value).cast("decimal(38,12)"), places).cast("double")
