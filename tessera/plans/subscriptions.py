@@ -321,3 +321,9 @@ SELECT CAST(date_trunc('month', start_date) AS DATE) AS month_start, prev_plan A
        plan_id AS to_plan, COUNT(*) AS moves
 FROM ({_ORDERED_SQL}) WHERE rn > 1 GROUP BY 1, 2, 3
 """
+
+CURRENT_PLANS_SQL = f"""
+SELECT customer_id, plan_id, {_PLAN_NAME_SQL.format(c='plan_id')} AS plan_name, start_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date DESC, plan_id DESC) AS r FROM subscriptions)
+WHERE r = 1
+"""

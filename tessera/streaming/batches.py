@@ -1,0 +1,66 @@
+"""Per-micro-batch output folders that make foreachBatch sinks exactly-once.
+
+A micro-batch writes its output below ``batch_id=<n>/attempt=<unique>``. If a
+query stops after writing and before committing its offsets, Spark runs the
+same batch again with the same input and state, and the rewrite lands in a
+new attempt folder. Readers take one complete attempt per batch, so nothing
+is counted twice and nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.operators.storage import shared_root
+
+
+def stream_home(spark: SparkSession, name: str, source: str) -> str:
+    """Folder for one stream's checkpoint and sinks, keyed by its source path."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/streams/{name}/{tag}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write a micro-batch's output as a fresh attempt of batch ``batch_id``."""
+    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def _complete_attempts(spark: SparkSession, root: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    jroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jroot):
+        return []
+    chosen = []
+    for b in fs.listStatus(jroot):
+        if not (b.isDirectory() and b.getPath().getName().startswith("batch_id=")):
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(b.getPath())
+            if a.isDirectory() and a.getPath().getName().startswith("attempt=") and fs.exists(a.getPath().suffix("/_SUCCESS"))
+        )
+        if attempts:
+            chosen.append(attempts[0])
+    return chosen
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All batches written below ``root``, one attempt each, with a ``batch_id`` column."""
+    paths = _complete_attempts(spark, root)
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch_id INT")
+    df = spark.read.option("basePath", root).parquet(*paths)
+    names = [f.split()[0] for f in schema.split(", ")]
+    return df.select(*names, F.col("batch_id").cast("int").alias("batch_id"))
+
+
+def latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """For each key, the row written by the latest batch."""
+    cols = [c for c in df.columns if c not in key and c != "batch_id"]
+    latest = df.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
+    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
