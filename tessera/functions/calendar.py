@@ -13,18 +13,14 @@ def _col(c: Column | str) -> Column:
 
 
 def day_first_date(text: Column | str, pivot_year: int = 50) -> Column:
-    """Read ``d/M/yy`` text as a date; two-digit years below ``pivot_year`` are 20yy.
+    """Read ``d/M/yy`` text as a date; two-digit years below ``pivot_year`` are 20yy, others 19yy.
 
-    Text that is not of that shape, or names no real day, gives NULL.
+    Text that is not of that shape, or names no real day, gives NULL. One
+    parse per row: the pattern reads years as 20yy, then years from
+    20``pivot_year`` on move back a century (leap days agree, since 2000 stays).
     """
-    t = F.trim(_col(text))
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-    day = F.regexp_extract(t, pattern, 1)
-    month = F.regexp_extract(t, pattern, 2)
-    yy = F.regexp_extract(t, pattern, 3)
-    year = F.when(yy.cast("int") < pivot_year, yy.cast("int") + 2000).otherwise(yy.cast("int") + 1900)
-    iso = F.format_string("%04d-%02d-%02d", year, month.cast("int"), day.cast("int"))
-    return F.when(day != "", F.try_to_date(iso, "yyyy-MM-dd"))
+    d = F.try_to_date(F.trim(_col(text)), "d/M/yy")
+    return F.when(F.year(d) >= 2000 + pivot_year, F.add_months(d, -1200)).otherwise(d)
 
 
 def month_year_date(text: Column | str) -> Column:
