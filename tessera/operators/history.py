@@ -7,7 +7,7 @@ is bounded by one entity's number of changes, not by the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,14 +40,36 @@ def moves(df: DataFrame, key: str, order: list[str], state: str) -> DataFrame:
     )
 
 
+def date_state_key(date: str, state: str) -> Column:
+    """A 64-bit key ordering rows by (date, int state), so "latest row" is a plain max.
+
+    A numeric key keeps the aggregation hash-based; struct-valued maxima
+    would force a sort of all rows.
+    """
+    return F.unix_date(F.col(date)).cast("long") * F.lit(1 << 32) + (F.col(state).cast("long") + F.lit(1 << 31))
+
+
+def decode_date_state(k: Column) -> tuple[Column, Column]:
+    """The (date, state) pair encoded by :func:`date_state_key`."""
+    date = F.date_from_unix_date(F.floor(k / F.lit(1 << 32)).cast("int"))
+    state = (F.pmod(k, F.lit(1 << 32)) - F.lit(1 << 31)).cast("int")
+    return date, state
+
+
+def latest_date_state(df: DataFrame, key: str, date: str, state: str) -> DataFrame:
+    """Each entity's last (date, state) row, ties on date broken by the larger state."""
+    latest = df.groupBy(key).agg(F.max(date_state_key(date, state)).alias("_k"))
+    d, s = decode_date_state(F.col("_k"))
+    return latest.select(key, s.alias(state), d.alias(date))
+
+
 def state_as_of(df: DataFrame, key: str, order: list[str], state: str, at) -> DataFrame:
-    """Each entity's state at time ``at`` (inclusive): its last row on or before it."""
+    """Each entity's state at date ``at`` (inclusive): its last row on or before it.
+
+    ``order`` is (date column, state column).
+    """
     time = order[0]
-    return (
-        df.where(F.col(time) <= F.lit(at))
-        .groupBy(key)
-        .agg(F.max_by(state, F.struct(*order)).alias(state))
-    )
+    return latest_date_state(df.where(F.col(time) <= F.lit(at)), key, time, state).select(key, state)
 
 
 def first_times(df: DataFrame, key: str, time: str, state: str, states: dict[str, int]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.calendar import month_year_date
 from tessera.functions.numeric import percent, round_half_away, trunc_div
 from tessera.operators.coverage import keep_dense, periods_per_entity
+from tessera.operators.extremes import rows_at_max
 from tessera.operators.ranking import top_k, top_per_group
 from tessera.operators.storage import replace_table, table_root
 from tessera.plans.sqltext import pct_sql
@@ -205,10 +206,8 @@ def leader_trend(metrics: DataFrame, interest_map: DataFrame, earlier: int = 2)
     rows = keyed_panel(metrics).where(F.col("index_value") > 0).withColumn(
         "value", F.col("composition") / F.col("index_value")
     )
-    best = rows.groupBy("month_date").agg(
-        F.max_by(F.struct("interest_id", "value"), F.struct("value", -F.col("interest_id"))).alias("b")
-    )
-    leaders = best.select("month_date", F.col("b.interest_id").alias("interest_id"), F.col("b.value").alias("value"))
+    top = rows_at_max(rows.select("month_date", "interest_id", "value"), ["month_date"], "value")
+    leaders = top.groupBy("month_date", "value").agg(F.min("interest_id").alias("interest_id"))
     leaders = leaders.join(names(interest_map), "interest_id", "left")
     w = Window.orderBy("month_date")
     rounded = round_half_away("value", 2)

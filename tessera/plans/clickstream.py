@@ -36,8 +36,13 @@ CHECKOUT_PAGE = "Checkout"
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """One row per (visit_id, sequence_number)."""
-    return events.dropDuplicates(["visit_id", "sequence_number"])
+    """One row per (visit_id, sequence_number).
+
+    Rows sharing that key are copies of one event, so a whole-row distinct
+    removes them; it runs as a hash aggregation (no sort), and the
+    sequence number in the key spreads even a huge visit over many tasks.
+    """
+    return events.distinct()
 
 
 def pages(page_hierarchy: DataFrame) -> DataFrame:

@@ -46,15 +46,14 @@ def _items_on(dates: DataFrame, bought: DataFrame) -> DataFrame:
     """Distinct products each customer bought on the given (customer_id, order_date)."""
     return bought.join(dates, ["customer_id", "order_date"], "left_semi").select(
         "customer_id", "order_date", "product_id", "product_name"
-    ).dropDuplicates(["customer_id", "order_date", "product_id"])
+    ).distinct()
 
 
 def first_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Distinct items bought on each customer's own first purchase date."""
     p = purchases(sales, menu).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    days = p.select("customer_id", "order_date", "product_id", "product_name").dropDuplicates(
-        ["customer_id", "order_date", "product_id"]
-    )
+    # the name depends on the product id, so a full-row distinct is a distinct on ids
+    days = p.select("customer_id", "order_date", "product_id", "product_name").distinct()
     first = days.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
     return _items_on(first, days).select("customer_id", "product_id", "product_name")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import month_start
 from tessera.functions.numeric import percent, trunc_div
-from tessera.operators.history import first_times, moves, state_as_of, with_neighbours
+from tessera.operators.history import first_times, latest_date_state, moves, state_as_of, with_neighbours
 from tessera.plans.sqltext import pct_sql
 from tessera.sources import read_table
 
@@ -173,13 +173,8 @@ def monthly_flows(subs: DataFrame) -> DataFrame:
 
 def current_plans(subs: DataFrame) -> DataFrame:
     """Each customer's latest row by (start_date, plan_id)."""
-    latest = subs.groupBy("customer_id").agg(F.max(F.struct(*ORDER)).alias("_l"))
-    return latest.select(
-        "customer_id",
-        F.col("_l.plan_id").alias("plan_id"),
-        plan_name("_l.plan_id").alias("plan_name"),
-        F.col("_l.start_date").alias("start_date"),
-    )
+    latest = latest_date_state(subs, "customer_id", "start_date", "plan_id")
+    return latest.select("customer_id", "plan_id", plan_name().alias("plan_name"), "start_date")
 
 
 def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
