@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.calendar import minute_number, minutes_crossed
 from tessera.functions.numeric import round_half_away, trunc_div
-from tessera.functions.text import clear_missing, id_list, leading_decimal, leading_integer
+from tessera.functions.text import clear_missing, id_list, is_missing, leading_decimal, leading_integer
 from tessera.operators.storage import replace_table, table_root
 from tessera.sources import read_table
 
@@ -40,14 +40,18 @@ def _no_ids() -> Column:
 # ---------------------------------------------------------------- staging
 
 
-def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
-    """Typed runner rows: NULL for missing tokens, numbers without units, a delivered flag."""
+def typed_runner_rows(runner_orders: DataFrame) -> DataFrame:
+    """Typed runner rows: NULL for missing tokens, numbers without units, a delivered flag.
+
+    Repeated rows are kept; use this where copies cannot change the answer
+    (semi joins, distinct counts, minimum and maximum), which saves a shuffle.
+    """
     pickup = F.trim(clear_missing("pickup_time"))
     pickup_ts = F.when(
         pickup.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), pickup.try_cast("timestamp_ntz")
     )
     cancellation = F.trim(clear_missing("cancellation"))
-    return runner_orders.dropDuplicates().select(
+    return runner_orders.select(
         "order_id",
         "runner_id",
         pickup_ts.alias("pickup_time"),
@@ -58,11 +62,21 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """One typed row per dispatched order (exact repeats removed)."""
+    return typed_runner_rows(runner_orders.dropDuplicates())
+
+
 def delivered(runner_orders: DataFrame) -> DataFrame:
-    """Clean runner rows of delivered orders."""
+    """Clean runner rows of delivered orders, one per order."""
     return clean_deliveries(runner_orders).where("delivered")
 
 
+def delivered_ids(runner_orders: DataFrame) -> DataFrame:
+    """Order ids with a delivered runner row (may repeat; for semi joins)."""
+    return runner_orders.where(is_missing("cancellation")).select("order_id")
+
+
 def order_lines(customer_orders: DataFrame) -> DataFrame:
     """Order lines with topping-id lists and a line number within the order.
 
@@ -170,11 +184,12 @@ def order_counts(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFr
 
 
 def by_runner(runner_orders: DataFrame) -> DataFrame:
-    return delivered(runner_orders).groupBy("runner_id").agg(F.count_distinct("order_id").alias("delivered_orders"))
+    d = runner_orders.where(is_missing("cancellation"))
+    return d.groupBy("runner_id").agg(F.count_distinct("order_id").alias("delivered_orders"))
 
 
 def _delivered_units(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    return customer_orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
+    return customer_orders.join(delivered_ids(runner_orders), "order_id", "left_semi")
 
 
 def by_pizza(customer_orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
@@ -195,7 +210,7 @@ def customer_mix(customer_orders: DataFrame, pizza_recipes: DataFrame) -> DataFr
 
 def largest_order(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Delivered orders with the most units; every tied order appears."""
-    sizes = order_sizes(customer_orders).join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
+    sizes = order_sizes(customer_orders).join(delivered_ids(runner_orders), "order_id", "left_semi")
     top = sizes.agg(F.max("units")).scalar()
     return sizes.where(F.col("units") == top).select("order_id", "units")
 
@@ -255,7 +270,7 @@ def customer_distance(customer_orders: DataFrame, runner_orders: DataFrame) -> D
 
 
 def duration_range(runner_orders: DataFrame) -> DataFrame:
-    d = delivered(runner_orders)
+    d = typed_runner_rows(runner_orders).where("delivered")
     return d.agg(F.max("duration_min").alias("longest_min"), F.min("duration_min").alias("shortest_min")).withColumn(
         "spread_min", F.col("longest_min") - F.col("shortest_min")
     )
@@ -280,7 +295,7 @@ def speed(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
 
 
 def success_rate(runner_orders: DataFrame) -> DataFrame:
-    per = clean_deliveries(runner_orders).groupBy("runner_id").agg(
+    per = typed_runner_rows(runner_orders).groupBy("runner_id").agg(
         F.count_distinct("order_id").alias("dispatched"),
         F.count_distinct(F.when(F.col("delivered"), F.col("order_id"))).alias("delivered"),
     )
@@ -449,7 +464,7 @@ def load_ratings(ratings: DataFrame, root: str, runner_orders: DataFrame) -> Dat
     absent) and returns the whole table.
     """
     spark = ratings.sparkSession
-    typed = ratings.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi").select(
+    typed = ratings.join(delivered_ids(runner_orders), "order_id", "left_semi").select(
         [F.col(f.split()[0]).cast(f.split()[1].lower()).alias(f.split()[0]) for f in RATINGS_SCHEMA.split(", ")]
     )
     spark.createDataFrame([], RATINGS_SCHEMA).write.mode("ignore").parquet(root)

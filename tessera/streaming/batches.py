@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from tessera.operators.storage import shared_root
 
 
+# Bumped whenever a stream's state or sink layout changes, so a new layout
+# never resumes from an incompatible checkpoint.
+LAYOUT_VERSION = "v1"
+
+
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
     """Folder for one stream's checkpoint and sinks, keyed by its source path."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/streams/{name}/{tag}"
+    return f"{shared_root(spark)}/streams/{name}/{LAYOUT_VERSION}/{tag}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
