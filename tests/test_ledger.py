@@ -23,3 +23,35 @@ def test_matches_reference_sql(spark, data_root, name, folder):
     job, sql = CASES[name]
     data_dir = os.path.join(data_root, folder)
     assert_matches(job(spark, data_dir), sql, data_dir)
+
+
+def test_approx_stay_percentiles_within_one_percent_of_rank(spark, data_root):
+    from tests.oracle import duck
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = {r["region_id"]: r for r in ledger.stay_percentiles_approx_job(spark, data_dir).collect()}
+    rows = duck(data_dir).execute(ledger.CLOSED_STAYS_SQL).fetchall()
+    by_region: dict[int, list[int]] = {}
+    for region, days in rows:
+        by_region.setdefault(region, []).append(days)
+    assert set(got) == set(by_region)
+    for region, values in by_region.items():
+        n = len(values)
+        for name, p in (("p50", 0.5), ("p80", 0.8), ("p95", 0.95)):
+            v = got[region][name]
+            assert v in values
+            assert sum(1 for x in values if x < v) / n <= p + 0.01
+            assert sum(1 for x in values if x <= v) / n >= p - 0.01
+
+
+def test_closing_balance_law_last_equals_signed_total(spark, data_root):
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(data_root, "odd")
+    tx = ledger.read_table(spark, data_dir, "customer_transactions")
+    last = ledger.monthly_closing_balances(tx).groupBy("customer_id").agg(
+        F.max_by("closing_balance", "month_start").alias("last")
+    )
+    totals = ledger.signed_transactions(tx).groupBy("customer_id").agg(F.sum("amount").alias("total"))
+    joined = last.join(totals, "customer_id", "full")
+    assert joined.where("last IS NULL OR total IS NULL OR last <> total").count() == 0
