@@ -30,14 +30,42 @@ def basket_combinations(baskets: DataFrame, items: str, size: int) -> DataFrame:
     return baskets.where(n >= size).select(F.explode(build(0, F.lit(0), [])).alias("combo"))
 
 
+def _combination_counts(pairs: DataFrame, basket: str, item: str, size: int) -> DataFrame:
+    baskets = pairs.groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("_items"))
+    combos = basket_combinations(baskets, "_items", size)
+    return combos.groupBy("combo").agg(F.count(F.lit(1)).alias("baskets"))
+
+
 def itemset_counts(pairs: DataFrame, basket: str, item: str, size: int) -> DataFrame:
     """Number of baskets containing each ``size``-item combination.
 
     ``pairs`` holds (basket, item) rows; repeats within a basket count once.
-    Counting is a partial aggregation on the combination key.
+    Counting is a partial aggregation on the combination key. Every basket
+    counts, whatever its size.
     """
-    baskets = pairs.where(F.col(item).isNotNull()).groupBy(basket).agg(
-        F.array_sort(F.collect_set(item)).alias("_items")
-    )
-    combos = basket_combinations(baskets, "_items", size)
-    return combos.groupBy("combo").agg(F.count(F.lit(1)).alias("baskets"))
+    distinct_pairs = pairs.where(F.col(item).isNotNull()).select(basket, item).distinct()
+    return _combination_counts(distinct_pairs, basket, item, size)
+
+
+def top_itemsets(pairs: DataFrame, basket: str, item: str, size: int, small_basket: int = 64) -> DataFrame:
+    """The ``size``-item combination(s) found in the most baskets, with that count; exact.
+
+    A combination's count is at most the basket count of each of its items.
+    When some basket holds more than ``small_basket`` distinct items, the
+    combinations of the small baskets alone give a lower bound L on the best
+    count (true counts can only be higher); items in fewer than L baskets
+    cannot belong to a best combination, so they are removed from every
+    basket before the exact count. Large baskets are thereby never expanded
+    with items that cannot matter, and the result is still exact.
+    """
+    distinct_pairs = pairs.where(F.col(item).isNotNull()).select(basket, item).distinct()
+    sizes = distinct_pairs.groupBy(basket).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest > small_basket:
+        small = distinct_pairs.join(sizes.where(F.col("_n") <= small_basket), basket, "left_semi")
+        bound = _combination_counts(small, basket, item, size).agg(F.max("baskets")).scalar()
+        support = distinct_pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_s"))
+        useful = support.where(F.col("_s") >= F.coalesce(bound, F.lit(1))).select(item)
+        distinct_pairs = distinct_pairs.join(useful, item, "left_semi")
+    counts = _combination_counts(distinct_pairs, basket, item, size)
+    return counts.where(F.col("baskets") == counts.agg(F.max("baskets")).scalar())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import percent, trunc_div
 from tessera.operators.extremes import rows_at_max
-from tessera.operators.itemsets import itemset_counts
+from tessera.operators.itemsets import top_itemsets
 from tessera.operators.percentiles import approx_percentiles
 from tessera.operators.ranking import top_k
 
@@ -147,8 +147,7 @@ def penetration(lines: DataFrame) -> DataFrame:
 
 def top_combination(lines: DataFrame, size: int = 3) -> DataFrame:
     """The most frequent combination(s) of ``size`` distinct products in one transaction."""
-    counts = itemset_counts(lines.select("txn_id", "product"), "txn_id", "product", size)
-    best = rows_at_max(counts, [], "baskets")
+    best = top_itemsets(lines.select("txn_id", "product"), "txn_id", "product", size)
     return best.select(*[F.col("combo")[i].alias(f"product_{i + 1}") for i in range(size)], F.col("baskets").alias("transactions"))
 
 

@@ -78,3 +78,23 @@ def test_basket_combinations_match_itertools(spark):
         got = sorted(tuple(r[0]) for r in basket_combinations(df, "items", size).collect())
         want = sorted(c for b in baskets for c in itertools.combinations(b[0], size))
         assert got == want
+
+
+def test_top_itemsets_pruning_is_exact_with_a_huge_basket(spark):
+    from collections import Counter
+
+    from tessera.operators.itemsets import top_itemsets
+
+    # made-up baskets: many small ones and one basket holding 80 items
+    rows = []
+    for b in range(40):
+        rows += [(b, "a"), (b, "b"), (b, "c" if b % 2 else "d"), (b, f"x{b % 5}")]
+    rows += [(1000, f"y{i}") for i in range(77)] + [(1000, "a"), (1000, "b"), (1000, "c")]
+    pairs = spark.createDataFrame(rows, "basket int, item string")
+    got = sorted((tuple(r["combo"]), r["baskets"]) for r in top_itemsets(pairs, "basket", "item", 3, small_basket=10).collect())
+    baskets: dict[int, set] = {}
+    for b, i in rows:
+        baskets.setdefault(b, set()).add(i)
+    counts = Counter(c for items in baskets.values() for c in itertools.combinations(sorted(items), 3))
+    best = max(counts.values())
+    assert got == sorted((c, n) for c, n in counts.items() if n == best)
