@@ -20,7 +20,7 @@ from tessera.operators.storage import shared_root
 
 # Bumped whenever a stream's state or sink layout changes, so a new layout
 # never resumes from an incompatible checkpoint.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:
@@ -29,9 +29,12 @@ def stream_home(spark: SparkSession, name: str, source: str) -> str:
     return f"{shared_root(spark)}/streams/{name}/{LAYOUT_VERSION}/{tag}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write a micro-batch's output as a fresh attempt of batch ``batch_id``."""
-    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def _complete_attempts(spark: SparkSession, root: str) -> list[str]:
@@ -54,14 +57,19 @@ def _complete_attempts(spark: SparkSession, root: str) -> list[str]:
     return chosen
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All batches written below ``root``, one attempt each, with a ``batch_id`` column."""
+def read_batches(spark: SparkSession, root: str, schema: str, partitions: list[str] | None = None) -> DataFrame:
+    """All batches written below ``root``, one attempt each, with a ``batch_id`` column.
+
+    ``partitions`` names extra partition columns the batches were written
+    with; they are kept so filters on them prune folders.
+    """
+    extra = partitions or []
     paths = _complete_attempts(spark, root)
     if not paths:
-        return spark.createDataFrame([], f"{schema}, batch_id INT")
+        return spark.createDataFrame([], ", ".join([schema, *[f"{p} INT" for p in extra], "batch_id INT"]))
     df = spark.read.option("basePath", root).parquet(*paths)
     names = [f.split()[0] for f in schema.split(", ")]
-    return df.select(*names, F.col("batch_id").cast("int").alias("batch_id"))
+    return df.select(*names, *[F.col(p).cast("int").alias(p) for p in extra], F.col("batch_id").cast("int").alias("batch_id"))
 
 
 def latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:

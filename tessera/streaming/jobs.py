@@ -70,6 +70,13 @@ def balance_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clickstream
 
 EVENT_SCHEMA = SCHEMAS["web_events"]
+# Stored events are split into this many visit buckets, so a micro-batch
+# re-reads only the buckets of the visits it touched.
+VISIT_BUCKETS = 256
+
+
+def visit_bucket(col: str):
+    return F.pmod(F.xxhash64(col), F.lit(VISIT_BUCKETS)).cast("int")
 SUMMARY_SCHEMA = (
     "visit_id STRING, cookie_id STRING, visit_start TIMESTAMP_NTZ, page_views BIGINT, cart_adds BIGINT, "
     "purchase INT, campaign_name STRING, impressions BIGINT, clicks BIGINT, cart_products STRING"
@@ -81,17 +88,21 @@ def maintain_visit_summaries(
 ) -> None:
     """Keep one summary row per visit while events arrive, late and repeated ones included.
 
-    Each micro-batch stores its raw events, then recomputes the summaries of
-    the visits it touched from all their stored events, with the batch
-    summary logic (which already drops repeated events).
+    Each micro-batch stores its raw events by visit bucket, then recomputes
+    the summaries of the visits it touched from all their stored events
+    (reading only the touched buckets), with the batch summary logic, which
+    already drops repeated events. Only the bucket numbers (at most
+    ``VISIT_BUCKETS`` integers) reach the driver.
     """
     events_root, summary_root = f"{home}/events", f"{home}/summaries"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, events_root, batch_id)
-        touched = batch.select("visit_id").distinct()
-        stored = read_batches(spark, events_root, EVENT_SCHEMA).drop("batch_id")
-        events = stored.join(touched, "visit_id", "left_semi")
+        keyed = batch.withColumn("bucket", visit_bucket("visit_id"))
+        write_batch(keyed, events_root, batch_id, partition_by=["bucket"])
+        touched = keyed.select("visit_id", "bucket").distinct()
+        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
+        stored = read_batches(spark, events_root, EVENT_SCHEMA, ["bucket"]).where(F.col("bucket").isin(buckets))
+        events = stored.join(touched, ["bucket", "visit_id"], "left_semi").drop("bucket", "batch_id")
         write_batch(visit_summary(events, page_hierarchy), summary_root, batch_id)
 
     writer = table_stream(spark, data_dir, "web_events", max_files).writeStream.foreachBatch(step)
