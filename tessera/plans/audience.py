@@ -129,6 +129,12 @@ def removal_impact(metrics: DataFrame, min_months: int = MIN_MONTHS) -> DataFram
     return per.where(F.col("removed") > 0).withColumn("percent", percent("removed", "rows"))
 
 
+def sparse_rows(metrics: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
+    """Keyed panel rows and interests that removing sparsely covered interests would drop."""
+    flagged = _with_sparse_flag(metrics, min_months).where("sparse")
+    return flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("interest_id").alias("interests"))
+
+
 def retained(metrics: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
     """Per month, kept interests with a row in that month."""
     return dense_panel(metrics, min_months).groupBy("month_date").agg(
@@ -281,6 +287,10 @@ def removal_impact_job(spark, data_dir):
     return removal_impact(_m(spark, data_dir))
 
 
+def sparse_rows_job(spark, data_dir):
+    return sparse_rows(_m(spark, data_dir))
+
+
 def retained_job(spark, data_dir):
     return retained(_m(spark, data_dir))
 
@@ -446,3 +456,5 @@ FROM (
          lag(label, 2) OVER (ORDER BY month_date) AS two_months_ago, k
   FROM x) WHERE k > 2
 """
+
+SPARSE_ROWS_SQL = f"SELECT COUNT(*) AS rows, COUNT(DISTINCT interest_id) AS interests FROM {_FLAGGED_SQL} f WHERE sparse"

@@ -127,6 +127,11 @@ def region_summary(nodes: DataFrame) -> DataFrame:
     )
 
 
+def node_count(nodes: DataFrame) -> DataFrame:
+    """Distinct node ids across all regions."""
+    return nodes.agg(F.count_distinct("node_id").alias("nodes"))
+
+
 def closed_stays(nodes: DataFrame) -> DataFrame:
     """Days on a node for each closed allocation."""
     return (
@@ -185,6 +190,10 @@ def region_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_summary(read_table(spark, data_dir, "customer_nodes"))
 
 
+def node_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return node_count(read_table(spark, data_dir, "customer_nodes"))
+
+
 def mean_stay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_stay(read_table(spark, data_dir, "customer_nodes"))
 
@@ -271,3 +280,5 @@ SELECT region_id,
        CAST(quantile_disc(days, 0.95) AS INTEGER) AS p95
 FROM ({CLOSED_STAYS_SQL}) GROUP BY 1
 """
+
+NODE_COUNT_SQL = "SELECT COUNT(DISTINCT node_id) AS nodes FROM customer_nodes"

@@ -100,6 +100,16 @@ def after_trial(subs: DataFrame) -> DataFrame:
     )
 
 
+def trial_churn(subs: DataFrame) -> DataFrame:
+    """Customers whose first trial is directly followed by churn, and their share of all customers."""
+    moved = after_trial(subs).agg(
+        F.coalesce(F.sum(F.when(F.col("plan_id") == CHURN, F.col("customers"))), F.lit(0)).alias("customers")
+    )
+    return _with_total_customers(moved, subs).select(
+        "customers", percent("customers", "_all", places=1).alias("percent")
+    )
+
+
 def plan_mix(subs: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Customers holding each plan on ``as_of`` and their share of all customers."""
     held = state_as_of(distinct_changes(subs), "customer_id", ORDER, "plan_id", as_of)
@@ -201,6 +211,10 @@ def after_trial_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return after_trial(_subs(spark, data_dir))
 
 
+def trial_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trial_churn(_subs(spark, data_dir))
+
+
 def plan_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(_subs(spark, data_dir))
 
@@ -322,3 +336,9 @@ SELECT customer_id, plan_id, {_PLAN_NAME_SQL.format(c='plan_id')} AS plan_name,
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date DESC, plan_id DESC) AS r FROM subscriptions)
 WHERE r = 1
 """
+
+TRIAL_CHURN_SQL = f"""
+WITH a AS ({AFTER_TRIAL_SQL}),
+c AS (SELECT CAST(COALESCE(SUM(customers), 0) AS BIGINT) AS customers FROM a WHERE plan_id = 4)
+SELECT customers, {pct_sql('customers', _ALL_CUSTOMERS_SQL, places=1)} AS percent FROM c
+"""

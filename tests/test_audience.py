@@ -6,6 +6,7 @@ from tessera.plans import audience as a
 from tests.oracle import assert_matches
 
 CASES = {
+    "sparse_rows": (a.sparse_rows_job, a.SPARSE_ROWS_SQL),
     "clean_panel": (a.clean_panel_job, a.CLEAN_PANEL_SQL),
     "dense_panel": (a.dense_panel_job, a.DENSE_PANEL_SQL),
     "rows_by_month": (a.rows_by_month_job, a.ROWS_BY_MONTH_SQL),

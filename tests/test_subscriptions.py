@@ -6,6 +6,7 @@ from tessera.plans import subscriptions as s
 from tests.oracle import assert_matches
 
 CASES = {
+    "trial_churn": (s.trial_churn_job, s.TRIAL_CHURN_SQL),
     "journey": (s.journey_job, s.JOURNEY_SQL),
     "churn_overview": (s.churn_overview_job, s.CHURN_OVERVIEW_SQL),
     "trials_by_month": (s.trials_by_month_job, s.TRIALS_BY_MONTH_SQL),
