@@ -92,7 +92,7 @@ def maintain_visit_summaries(
     the summaries of the visits it touched from all their stored events
     (reading only the touched buckets), with the batch summary logic, which
     already drops repeated events. Only the bucket numbers (at most
-    ``VISIT_BUCKETS`` integers) reach the driver.
+    ``VISIT_BUCKETS`` integers) reach the Spark driver.
     """
     events_root, summary_root = f"{home}/events", f"{home}/summaries"
 
