@@ -46,8 +46,10 @@ def unique_events(events: DataFrame) -> DataFrame:
 
 
 def pages(page_hierarchy: DataFrame) -> DataFrame:
-    """The page lookup; fixed and tiny, so it is always broadcast."""
-    return F.broadcast(page_hierarchy)
+    """The page lookup. It is small, so Spark's size-checked automatic
+    broadcast (``spark.sql.autoBroadcastJoinThreshold``) ships it to every
+    task; no hint forces that if a larger lookup is passed."""
+    return page_hierarchy
 
 
 def traffic_overview(events: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def purchase_rate(events: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
     """Share of visits with a purchase, and of checkout visits without one."""
     checkout_ids = page_hierarchy.where(F.col("page_name") == CHECKOUT_PAGE).select("page_id")
     e = unique_events(events).join(
-        F.broadcast(checkout_ids.withColumn("_checkout", F.lit(True))), "page_id", "left"
+        checkout_ids.withColumn("_checkout", F.lit(True)), "page_id", "left"
     )
     per_visit = e.groupBy("visit_id").agg(
         F.max(F.col("event_type") == PURCHASE).alias("p"),

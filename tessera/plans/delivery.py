@@ -11,9 +11,10 @@ Inputs:
 An order is delivered when its runner row has a missing cancellation (NULL,
 or ``''``/``'null'`` in any case after trimming).
 
-The menu tables are fixed-size lookups. They enter the plans as maps built
-once in a scalar subquery (or as broadcast sides), so per-line work stays a
-projection over the large tables instead of a shuffle.
+The menu tables are small lookups. Topping names enter the plans as a map
+built once in a scalar subquery, and the menu joins are left to Spark's
+size-checked automatic broadcast, so per-line work stays a projection over
+the large tables instead of a shuffle.
 """
 
 from __future__ import annotations
@@ -126,7 +127,7 @@ def _names_of(ids: Column, names: str = "_names") -> Column:
 
 
 def _with_menu(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame, how: str) -> DataFrame:
-    menu = F.broadcast(recipes(pizza_recipes))
+    menu = recipes(pizza_recipes)
     return lines.join(menu, "pizza_id", how).withColumn("_names", topping_names(pizza_toppings))
 
 
@@ -196,14 +197,14 @@ def by_pizza(customer_orders: DataFrame, runner_orders: DataFrame, pizza_recipes
     units = _delivered_units(customer_orders, runner_orders).groupBy("pizza_id").agg(
         F.count(F.lit(1)).alias("delivered_units")
     )
-    return F.broadcast(pizza_recipes.select("pizza_id", "pizza_name")).join(units, "pizza_id", "left").select(
+    return pizza_recipes.select("pizza_id", "pizza_name").join(units, "pizza_id", "left").select(
         "pizza_id", "pizza_name", F.coalesce("delivered_units", F.lit(0)).alias("delivered_units")
     )
 
 
 def customer_mix(customer_orders: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
     per = customer_orders.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("units"))
-    return per.join(F.broadcast(pizza_recipes.select("pizza_id", "pizza_name")), "pizza_id").select(
+    return per.join(pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id").select(
         "customer_id", "pizza_id", "pizza_name", "units"
     )
 
@@ -423,7 +424,7 @@ def _price(pizza: Column) -> Column:
 
 def revenue(customer_orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame, extra_fee: int = EXTRA_FEE) -> DataFrame:
     units = unit_lists(_delivered_units(customer_orders, runner_orders)).join(
-        F.broadcast(pizza_recipes.select("pizza_id")), "pizza_id", "left_semi"
+        pizza_recipes.select("pizza_id"), "pizza_id", "left_semi"
     )
     agg = units.agg(
         F.count(F.lit(1)).alias("units"),
