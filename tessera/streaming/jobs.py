@@ -98,7 +98,8 @@ def maintain_visit_summaries(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("bucket", visit_bucket("visit_id"))
-        write_batch(keyed, events_root, batch_id, partition_by=["bucket"])
+        # one writer per bucket keeps a batch to at most VISIT_BUCKETS files
+        write_batch(keyed.repartition("bucket"), events_root, batch_id, partition_by=["bucket"])
         touched = keyed.select("visit_id", "bucket").distinct()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         stored = read_batches(spark, events_root, EVENT_SCHEMA, ["bucket"]).where(F.col("bucket").isin(buckets))
