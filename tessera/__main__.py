@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit -m tessera ledger.closing_balance_job /data/bank /out/balances
+    spark-submit --py-files tessera.zip tessera/__main__.py ledger.closing_balance_job /data/bank /out/balances
     python -m tessera weekly.impact_job /data/retail /out/impact --show 20
 
 The job is named as ``<domain module>.<function>`` from ``tessera.plans``
