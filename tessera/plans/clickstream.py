@@ -52,6 +52,22 @@ def pages(page_hierarchy: DataFrame) -> DataFrame:
     return page_hierarchy
 
 
+def cookies_per_user(users: DataFrame) -> DataFrame:
+    """Users, their distinct cookies and the mean cookies per user.
+
+    ``users`` maps cookies to users (user_id, cookie_id); the event log alone
+    carries no user ids.
+    """
+    per = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count_distinct("cookie_id").alias("_c")
+    )
+    return per.agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("_c").alias("cookies"),
+        (F.sum("_c") / F.count(F.lit(1))).alias("mean_cookies"),
+    )
+
+
 def traffic_overview(events: DataFrame) -> DataFrame:
     """Visits, cookies and events per calendar month of the event time."""
     e = unique_events(events).withColumn("month_start", month_start("event_time"))

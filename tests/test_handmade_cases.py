@@ -185,3 +185,11 @@ def test_audience_coverage_and_leaders(spark):
     assert (D(2023, 9, 1), 1, 4.0, 1) in top and (D(2023, 9, 1), 2, 4.0, 1) in top
     assert all(r[1] != 3 for r in top)  # the zero-index row is left out
     assert _rows(audience.rows_by_month(m))[0][:2] == (None, 1)
+
+
+def test_cookies_per_user(spark):
+    # made-up cookie-to-user mapping
+    users = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (1, "b"), (2, "c"), (3, "d"), (3, "e"), (3, "f"), (None, "g")], "user_id int, cookie_id string"
+    )
+    assert _rows(clickstream.cookies_per_user(users)) == [(3, 6, 2.0)]
