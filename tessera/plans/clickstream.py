@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import month_start
-from tessera.functions.numeric import percent, ratio_round, round_half_away
-from tessera.operators.funnel import item_funnel, visit_flags
+from tessera.functions.numeric import percent, round_half_away
+from tessera.operators.funnel import item_funnel
 from tessera.operators.intervals import interval_label
 from tessera.operators.ranking import top_k
 from tessera.operators.storage import replace_table, table_root

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.calendar import minute_number, minutes_crossed
+from tessera.functions.calendar import minutes_crossed
 from tessera.functions.numeric import round_half_away, trunc_div
 from tessera.functions.text import clear_missing, id_list, is_missing, leading_decimal, leading_integer
 from tessera.operators.storage import replace_table, table_root

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import day_first_date, week_of_year_sunday
-from tessera.functions.numeric import percent, ratio_round
+from tessera.functions.numeric import ratio_round
 from tessera.operators.before_after import window_sums, with_change
 from tessera.operators.shares import share_of_total
 from tessera.operators.storage import replace_table, table_root

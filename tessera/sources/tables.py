@@ -11,50 +11,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
     # delivery
-    "customer_orders": ("order_id BIGINT, customer_id BIGINT, pizza_id INT, exclusions STRING, "
+    "customer_orders": (
+        "order_id BIGINT, customer_id BIGINT, pizza_id INT, exclusions STRING, "
         "extras STRING, order_time TIMESTAMP_NTZ"
     ),
-    "runner_orders": ("order_id BIGINT, runner_id BIGINT, pickup_time STRING, distance STRING, "
+    "runner_orders": (
+        "order_id BIGINT, runner_id BIGINT, pickup_time STRING, distance STRING, "
         "duration STRING, cancellation STRING"
     ),
-    "pizza_recipes": ("pizza_id INT, pizza_name STRING, toppings STRING"),
-    "pizza_toppings": ("topping_id INT, topping_name STRING"),
+    "pizza_recipes": "pizza_id INT, pizza_name STRING, toppings STRING",
+    "pizza_toppings": "topping_id INT, topping_name STRING",
     # subscriptions
-    "subscriptions": ("customer_id BIGINT, plan_id INT, start_date DATE"),
+    "subscriptions": "customer_id BIGINT, plan_id INT, start_date DATE",
     # ledger
-    "customer_nodes": ("customer_id BIGINT, region_id INT, node_id INT, start_date DATE, end_date DATE"
-    ),
-    "customer_transactions": ("customer_id BIGINT, txn_date DATE, txn_type STRING, txn_amount INT"
-    ),
+    "customer_nodes": "customer_id BIGINT, region_id INT, node_id INT, start_date DATE, end_date DATE",
+    "customer_transactions": "customer_id BIGINT, txn_date DATE, txn_type STRING, txn_amount INT",
     # weekly sales
-    "weekly_sales": ("week_date STRING, region STRING, platform STRING, segment STRING, "
+    "weekly_sales": (
+        "week_date STRING, region STRING, platform STRING, segment STRING, "
         "customer_type STRING, transactions INT, sales INT"
     ),
     # clickstream
-    "web_events": ("visit_id STRING, cookie_id STRING, page_id INT, event_type INT, "
+    "web_events": (
+        "visit_id STRING, cookie_id STRING, page_id INT, event_type INT, "
         "sequence_number INT, event_time TIMESTAMP_NTZ"
     ),
-    "page_hierarchy": ("page_id INT, page_name STRING, product_category STRING, product_id INT"
-    ),
+    "page_hierarchy": "page_id INT, page_name STRING, product_category STRING, product_id INT",
     # audience panel
-    "interest_metrics": ("_month INT, _year INT, month_year STRING, interest_id BIGINT, composition DOUBLE, "
-        "index_value DOUBLE, ranking INT, percentile_ranking DOUBLE"
+    "interest_metrics": (
+        "_month INT, _year INT, month_year STRING, interest_id BIGINT, "
+        "composition DOUBLE, index_value DOUBLE, ranking INT, percentile_ranking DOUBLE"
     ),
-    "interest_map": ("id BIGINT, interest_name STRING, interest_summary STRING, "
+    "interest_map": (
+        "id BIGINT, interest_name STRING, interest_summary STRING, "
         "created_at TIMESTAMP_NTZ, last_modified TIMESTAMP_NTZ"
     ),
     # order-entry tables used to stand in for purchase logs
-    "lineitem": ("l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT, "
+    "lineitem": (
+        "l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT, "
         "l_quantity DOUBLE, l_extendedprice DOUBLE, l_discount DOUBLE, l_tax DOUBLE, "
         "l_returnflag STRING, l_linestatus STRING, l_shipdate TIMESTAMP_NTZ"
     ),
-    "orders": ("o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
+    "orders": (
+        "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
         "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING"
     ),
-    "part": ("p_partkey BIGINT, p_name STRING, p_brand STRING, p_type STRING, p_size INT, "
+    "part": (
+        "p_partkey BIGINT, p_name STRING, p_brand STRING, p_type STRING, p_size INT, "
         "p_retailprice DOUBLE"
     ),
-    "customer": ("c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING"
+    "customer": (
+        "c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, "
+        "c_mktsegment STRING"
     ),
 }
 

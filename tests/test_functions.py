@@ -6,7 +6,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tessera.functions.calendar import minutes_crossed, month_year_date
 from tessera.functions.numeric import percent, ratio_round, round_half_away, trunc_div
