@@ -1,32 +1,29 @@
 """Item funnels over event logs: views, cart adds, and adds in converting visits.
 
 Visits are groups of events; a visit converts when it holds any purchase
-event, before or after its adds. All steps are partial aggregations, so a
-very large visit contributes one partial row per task, never a whole group
-to a single task.
+event, before or after its adds. Events are first combined per (visit,
+item) with a partial aggregation, so a very large visit contributes one
+partial row per task and item, never its raw events to a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def visit_flags(events: DataFrame, visit: str, kind: str, purchase) -> DataFrame:
-    """One row per visit with boolean ``purchased``."""
-    return events.groupBy(visit).agg(F.max(F.col(kind) == purchase).alias("purchased"))
-
-
 def item_funnel(
     events: DataFrame, visit: str, item: str, kind: str, view, add, purchase
 ) -> DataFrame:
     """Per item: views, cart_adds, purchased adds and abandoned adds."""
-    per_visit_item = (
-        events.where(F.col(kind).isin(view, add))
-        .groupBy(visit, item)
-        .agg(F.count_if(F.col(kind) == view).alias("v"), F.count_if(F.col(kind) == add).alias("a"))
+    per_visit_item = events.groupBy(visit, item).agg(
+        F.count_if(F.col(kind) == view).alias("v"),
+        F.count_if(F.col(kind) == add).alias("a"),
+        F.max(F.col(kind) == purchase).alias("p"),
     )
-    flagged = per_visit_item.join(visit_flags(events, visit, kind, purchase), visit)
+    # one pass over the events: the visit's purchase flag is a window over
+    # its per-item rows, at most one per item, so the window stays small
+    flagged = per_visit_item.withColumn("purchased", F.max("p").over(Window.partitionBy(visit)))
     return flagged.groupBy(item).agg(
         F.sum("v").alias("views"),
         F.sum("a").alias("cart_adds"),
