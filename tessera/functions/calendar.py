@@ -29,14 +29,30 @@ def month_year_date(text: Column | str) -> Column:
     return F.when(t.rlike(r"^[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(F.concat(F.lit("01-"), t), "dd-M-yyyy"))
 
 
-def week_of_year_sunday(date: Column | str) -> Column:
-    """Week number where week 1 holds 1 January and weeks start on Sunday."""
+def week_of_year(date: Column | str, week_start: str = "sunday") -> Column:
+    """Week number of the year where week 1 holds 1 January.
+
+    ``week_start`` is ``"sunday"`` or ``"monday"`` (calendar weeks that begin
+    on that day) or ``"blocks"`` (plain 7-day blocks counted from 1 January).
+    """
     d = _col(date)
     jan1 = F.trunc(d, "year")
-    offset = F.dayofweek(jan1) - 1
+    if week_start == "sunday":
+        offset = F.dayofweek(jan1) - 1
+    elif week_start == "monday":
+        offset = F.weekday(jan1)
+    elif week_start == "blocks":
+        offset = F.lit(0)
+    else:
+        raise ValueError(f"unknown week_start {week_start!r}")
     return (F.call_function("div", F.dayofyear(d) - 1 + offset, F.lit(7)) + 1).cast("int")
 
 
+def week_of_year_sunday(date: Column | str) -> Column:
+    """Week number where week 1 holds 1 January and weeks start on Sunday."""
+    return week_of_year(date, "sunday")
+
+
 def week_start_monday(date: Column | str) -> Column:
     """The Monday on or before ``date``."""
     d = _col(date)

@@ -142,9 +142,17 @@ def retained(metrics: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
     )
 
 
-def composition_extremes(metrics: DataFrame, interest_map: DataFrame, k: int = 10, min_months: int = MIN_MONTHS) -> DataFrame:
-    """The k highest and k lowest composition rows of the dense panel."""
+def composition_extremes(
+    metrics: DataFrame, interest_map: DataFrame, k: int = 10, min_months: int = MIN_MONTHS, peak_only: bool = False
+) -> DataFrame:
+    """The k highest and k lowest composition rows of the dense panel.
+
+    ``peak_only`` first keeps each interest's rows at its own largest
+    composition, so an interest appears with its peak month(s) only.
+    """
     dense = dense_panel(metrics, min_months)
+    if peak_only:
+        dense = rows_at_max(dense, ["interest_id"], "composition")
     ties = [F.asc("interest_id"), F.asc("month_date")]
     top = top_k(dense, [F.desc("composition"), *ties], k).withColumn("side", F.lit("top"))
     bottom = top_k(dense, [F.asc("composition"), *ties], k).withColumn("side", F.lit("bottom"))

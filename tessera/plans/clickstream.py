@@ -119,8 +119,12 @@ def purchase_rate(events: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
     )
 
 
-def top_pages(events: DataFrame, page_hierarchy: DataFrame, k: int = 3) -> DataFrame:
-    per = unique_events(events).groupBy("page_id").agg(F.count(F.lit(1)).alias("events"))
+def top_pages(events: DataFrame, page_hierarchy: DataFrame, k: int = 3, event_types: tuple[int, ...] | None = None) -> DataFrame:
+    """The k pages with the most events (of ``event_types``, default all types)."""
+    e = unique_events(events)
+    if event_types:
+        e = e.where(F.col("event_type").isin(*event_types))
+    per = e.groupBy("page_id").agg(F.count(F.lit(1)).alias("events"))
     known = per.join(pages(page_hierarchy).select("page_id", "page_name"), "page_id")
     return top_k(known, [F.desc("events"), F.asc("page_id")], k).select(
         F.col("rank").cast("int").alias("rank"), "page_id", "page_name", "events"

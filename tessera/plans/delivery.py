@@ -260,10 +260,15 @@ def prep_by_size(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFr
     return per.withColumn("mean_minutes_per_unit", F.col("mean_prep_minutes") / F.col("size"))
 
 
-def customer_distance(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Mean delivered distance per customer, each order weighted by its units."""
+def customer_distance(customer_orders: DataFrame, runner_orders: DataFrame, grain: str = "unit") -> DataFrame:
+    """Mean delivered distance per customer, each order weighted by its units
+    (``grain="order"``: each order once)."""
     d = delivered(runner_orders).where(F.col("distance_km").isNotNull()).select("order_id", "distance_km")
     lines = customer_orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("units"))
+    if grain == "order":
+        lines = lines.withColumn("units", F.lit(1).cast("long"))
+    elif grain != "unit":
+        raise ValueError(f"unknown grain {grain!r}")
     per = lines.join(d, "order_id")
     return per.groupBy("customer_id").agg(
         (F.sum(F.col("distance_km") * F.col("units")) / F.sum("units")).alias("mean_km")

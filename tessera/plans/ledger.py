@@ -99,17 +99,20 @@ def deposit_profile(transactions: DataFrame) -> DataFrame:
 
 
 def active_customers(
-    transactions: DataFrame, min_deposits: int = 2, purchases: int = 1, withdrawals: int = 1
+    transactions: DataFrame, min_deposits: int = 2, purchases: int = 1, withdrawals: int = 1, at_least: bool = False
 ) -> DataFrame:
     """Customers per month with at least ``min_deposits`` deposits and exactly one
-    purchase or exactly one withdrawal."""
+    purchase or exactly one withdrawal (``at_least=True``: that many or more)."""
     t = normalised_type()
     per = transactions.groupBy("customer_id", month_start("txn_date").alias("month_start")).agg(
         F.count_if(t == "deposit").alias("d"),
         F.count_if(t == "purchase").alias("p"),
         F.count_if(t == "withdrawal").alias("w"),
     )
-    ok = (F.col("d") >= min_deposits) & ((F.col("p") == purchases) | (F.col("w") == withdrawals))
+    if at_least:
+        ok = (F.col("d") >= min_deposits) & ((F.col("p") >= purchases) | (F.col("w") >= withdrawals))
+    else:
+        ok = (F.col("d") >= min_deposits) & ((F.col("p") == purchases) | (F.col("w") == withdrawals))
     return per.where(ok).groupBy("month_start").agg(F.count(F.lit(1)).alias("customers"))
 
 

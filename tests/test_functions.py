@@ -97,3 +97,15 @@ def test_top_itemsets_pruning_is_exact_with_a_huge_basket(spark):
     counts = Counter(c for items in baskets.values() for c in itertools.combinations(sorted(items), 3))
     best = max(counts.values())
     assert got == sorted((c, n) for c, n in counts.items() if n == best)
+
+
+def test_week_numbers_by_week_start(spark):
+    import datetime as dt
+
+    from tessera.functions.calendar import week_of_year
+
+    # 2021-01-01 is a Friday; 2021-01-03 a Sunday; 2021-01-04 a Monday
+    dates = [(dt.date(2021, 1, 1),), (dt.date(2021, 1, 3),), (dt.date(2021, 1, 4),), (dt.date(2021, 1, 8),)]
+    df = spark.createDataFrame(dates, "d date")
+    out = [tuple(r) for r in df.select(*(week_of_year("d", m) for m in ("sunday", "monday", "blocks"))).collect()]
+    assert out == [(1, 1, 1), (2, 1, 1), (2, 2, 1), (2, 2, 2)]

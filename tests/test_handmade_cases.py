@@ -193,3 +193,17 @@ def test_cookies_per_user(spark):
         [(1, "a"), (1, "b"), (1, "b"), (2, "c"), (3, "d"), (3, "e"), (3, "f"), (None, "g")], "user_id int, cookie_id string"
     )
     assert _rows(clickstream.cookies_per_user(users)) == [(3, 6, 2.0)]
+
+
+def test_parameter_variants(spark):
+    tx = _txns(spark)
+    more = spark.createDataFrame(
+        [(9, D(2024, 10, 1), "deposit", 5), (9, D(2024, 10, 2), "deposit", 5), (9, D(2024, 10, 3), "purchase", 1),
+         (9, D(2024, 10, 4), "purchase", 1)],
+        "customer_id bigint, txn_date date, txn_type string, txn_amount int",
+    )
+    assert _rows(ledger.active_customers(tx.unionByName(more))) == [(D(2024, 10, 1), 1)]
+    assert _rows(ledger.active_customers(tx.unionByName(more), at_least=True)) == [(D(2024, 10, 1), 2)]
+    m, imap = _panel(spark)
+    peaks = _rows(audience.composition_extremes(m, imap, k=3, peak_only=True).where("side = 'top'"))
+    assert [r[3] for r in peaks] == [1]
