@@ -26,6 +26,8 @@ CASES = {
 def test_matches_reference_sql(spark, data_root, name, folder):
     job, sql = CASES[name]
     data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} dataset under TEST_DATA_DIR")
     assert_matches(job(spark, data_dir), sql, data_dir)
 
 
@@ -41,6 +43,6 @@ def test_daily_cookies_within_five_percent(spark, data_root):
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-def test_funnel_law_purchased_plus_abandoned_is_adds(spark, data_root):
-    f = c.product_funnel_job(spark, os.path.join(data_root, "odd")).collect()
+def test_funnel_law_purchased_plus_abandoned_is_adds(spark, edge_dir):
+    f = c.product_funnel_job(spark, edge_dir).collect()
     assert all(r["purchased"] + r["abandoned"] == r["cart_adds"] for r in f)

@@ -23,6 +23,8 @@ CASES = {
 def test_matches_reference_sql(spark, data_root, name, folder):
     job, sql = CASES[name]
     data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} dataset under TEST_DATA_DIR")
     assert_matches(job(spark, data_dir), sql, data_dir)
 
 
@@ -45,10 +47,10 @@ def test_approx_stay_percentiles_within_one_percent_of_rank(spark, data_root):
             assert sum(1 for x in values if x <= v) / n >= p - 0.01
 
 
-def test_closing_balance_law_last_equals_signed_total(spark, data_root):
+def test_closing_balance_law_last_equals_signed_total(spark, edge_dir):
     from pyspark.sql import functions as F
 
-    data_dir = os.path.join(data_root, "odd")
+    data_dir = edge_dir
     tx = ledger.read_table(spark, data_dir, "customer_transactions")
     last = ledger.monthly_closing_balances(tx).groupBy("customer_id").agg(
         F.max_by("closing_balance", "month_start").alias("last")

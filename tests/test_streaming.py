@@ -61,8 +61,8 @@ def test_visit_summaries_ignore_repeated_events(spark, data_root):
     assert _same(jobs.current_visit_summaries(spark, home), clickstream.visit_summary_job(spark, src_dir))
 
 
-def test_current_plan_upsert_is_idempotent_and_order_free(spark, data_root):
-    src_dir = os.path.join(data_root, "odd")
+def test_current_plan_upsert_is_idempotent_and_order_free(spark, edge_dir):
+    src_dir = edge_dir
     subs = read_table(spark, src_dir, "subscriptions")
     expected = subscriptions.current_plans(subs)
     root = os.path.join(tempfile.mkdtemp(prefix="plans-"), "current")
