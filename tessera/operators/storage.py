@@ -62,13 +62,18 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the new current version of the table at ``root``; return it read back."""
+    """Write ``df`` as the new current version of the table at ``root``; return it read back.
+
+    ``partition_by`` names columns to lay the table out by (such as a year or
+    month), so later filters on them skip whole folders. The result keeps
+    ``df``'s column order and types.
+    """
     path = f"{root.rstrip('/')}/{new_version()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

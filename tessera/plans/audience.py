@@ -255,12 +255,12 @@ def _map(spark, data_dir):
 
 def clean_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed panel as a new version and return it."""
-    return replace_table(typed_panel(_m(spark, data_dir)), table_root(spark, "interest_panel"))
+    return replace_table(typed_panel(_m(spark, data_dir)), table_root(spark, "interest_panel"), partition_by=["month_date"])
 
 
 def dense_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dense panel as a new version and return it."""
-    return replace_table(dense_panel(_m(spark, data_dir)), table_root(spark, "interest_panel_dense"))
+    return replace_table(dense_panel(_m(spark, data_dir)), table_root(spark, "interest_panel_dense"), partition_by=["month_date"])
 
 
 def rows_by_month_job(spark, data_dir):

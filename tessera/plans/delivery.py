@@ -516,8 +516,7 @@ def clean_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_bridges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the recipe, exclusion and extra bridges (one folder per kind) and return them."""
     out = component_bridges(_co(spark, data_dir), _pr(spark, data_dir), _pt(spark, data_dir))
-    stored = replace_table(out, table_root(spark, "topping_bridges"), partition_by=["kind"])
-    return stored.select("kind", "pizza_id", "order_id", "line_no", "topping_id", "topping_name")
+    return replace_table(out, table_root(spark, "topping_bridges"), partition_by=["kind"])
 
 
 def recipes_job(spark, data_dir):

@@ -180,7 +180,8 @@ def _ws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean weekly table as a new stored version and return it."""
-    return replace_table(clean_weekly(_ws(spark, data_dir)), table_root(spark, "clean_weekly_sales"))
+    clean = clean_weekly(_ws(spark, data_dir))
+    return replace_table(clean, table_root(spark, "clean_weekly_sales"), partition_by=["calendar_year"])
 
 
 def calendar_checks_job(spark, data_dir):
