@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.calendar import month_start
 from tessera.functions.numeric import percent, round_half_away
 from tessera.operators.funnel import item_funnel
-from tessera.operators.intervals import interval_label
+from tessera.operators.intervals import interval_join, interval_label
 from tessera.operators.ranking import top_k
 from tessera.operators.storage import replace_table, table_root
 from tessera.plans.sqltext import pct_sql
@@ -191,7 +191,12 @@ def mean_conversion(funnel: DataFrame) -> DataFrame:
 
 
 def visit_summary(events: DataFrame, page_hierarchy: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
-    """One row per visit: start, activity counts, purchase flag, campaign, ads and cart."""
+    """One row per visit: start, activity counts, purchase flag, campaign, ads and cart.
+
+    ``campaigns`` is a list of (name, first moment, last moment), applied as a
+    CASE expression, or a DataFrame (campaign_name, start_date, end_date) of
+    any size, applied with a day-bucketed interval join.
+    """
     names = pages(page_hierarchy).select("page_id", F.col("page_name").alias("_cart_page"))
     e = unique_events(events).join(names, "page_id", "left").withColumn(
         "_cart_item", F.when(F.col("event_type") == ADD_TO_CART, F.col("_cart_page"))
@@ -206,6 +211,14 @@ def visit_summary(events: DataFrame, page_hierarchy: DataFrame, campaigns=CAMPAI
         F.count_if(F.col("event_type") == AD_CLICK).alias("clicks"),
         F.expr("listagg(_cart_item, ', ') WITHIN GROUP (ORDER BY sequence_number)").alias("cart_products"),
     )
+    if isinstance(campaigns, DataFrame):
+        named = interval_join(
+            v, "visit_id", "visit_start", campaigns, name="campaign_name", start="start_date", end="end_date"
+        )
+        v = v.join(named, "visit_id", "left")
+        campaign = F.col("campaign_name")
+    else:
+        campaign = interval_label(F.col("visit_start"), campaigns)
     return v.select(
         "visit_id",
         "cookie_id",
@@ -213,7 +226,7 @@ def visit_summary(events: DataFrame, page_hierarchy: DataFrame, campaigns=CAMPAI
         "page_views",
         "cart_adds",
         "purchase",
-        interval_label(F.col("visit_start"), campaigns).alias("campaign_name"),
+        campaign.alias("campaign_name"),
         "impressions",
         "clicks",
         "cart_products",

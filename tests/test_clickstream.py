@@ -46,3 +46,16 @@ def test_daily_cookies_within_five_percent(spark, data_root):
 def test_funnel_law_purchased_plus_abandoned_is_adds(spark, edge_dir):
     f = c.product_funnel_job(spark, edge_dir).collect()
     assert all(r["purchased"] + r["abandoned"] == r["cart_adds"] for r in f)
+
+
+def test_campaign_table_join_matches_parameter_list(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    table = spark.createDataFrame(
+        c.CAMPAIGNS, "campaign_name string, start_date timestamp_ntz, end_date timestamp_ntz"
+    )
+    events, pages = c._ev(spark, data_dir), c._ph(spark, data_dir)
+    by_list = c.visit_summary(events, pages)
+    by_table = c.visit_summary(events, pages, campaigns=table)
+    assert by_list.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_list).count() == 0
+    plan = by_table._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
