@@ -109,3 +109,44 @@ def test_week_numbers_by_week_start(spark):
     df = spark.createDataFrame(dates, "d date")
     out = [tuple(r) for r in df.select(*(week_of_year("d", m) for m in ("sunday", "monday", "blocks"))).collect()]
     assert out == [(1, 1, 1), (2, 1, 1), (2, 2, 1), (2, 2, 2)]
+
+
+def _py_day_first(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", text.strip(" "))
+    if not m:
+        return None
+    d, mo, yy = (int(g) for g in m.groups())
+    try:
+        return dt.date(2000 + yy if yy < 50 else 1900 + yy, mo, d)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 32), st.integers(0, 13), st.integers(0, 99), st.sampled_from(["", " ", "0"])), min_size=1, max_size=25))
+def test_day_first_dates_match_python(spark, parts):
+    from tessera.functions.calendar import day_first_date
+
+    texts = [f"{pad}{d}/{m}/{yy:02d} " if pad != "0" else f"{d:02d}/{m:02d}/{yy:02d}" for d, m, yy, pad in parts]
+    got = [r[0] for r in _one(spark, [(t,) for t in texts], "t string", day_first_date("t"))]
+    assert got == [_py_day_first(t) for t in texts]
+
+
+def _py_ids(text):
+    if text is None or text.strip(" ").lower() in ("", "null"):
+        return None
+    pieces = [p.strip(" ") for p in text.split(",")]
+    # ids beyond the 32-bit range are not topping ids and are dropped
+    ids = sorted({int(p) for p in pieces if p.isdigit() and p.isascii() and int(p) < 2**31})
+    return ids or None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789, nulNUL", max_size=12)), min_size=1, max_size=25))
+def test_id_lists_match_python(spark, texts):
+    got = [r[0] for r in _one(spark, [(t,) for t in texts], "t string", id_list(clear_missing("t")))]
+    assert got == [_py_ids(t) for t in texts]
