@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.extremes import rows_at_max, rows_at_min
+from tessera.operators.asof import nearest_events
+from tessera.operators.extremes import rows_at_max
 
 RATE = 10
 BONUS_ITEM = "red widget"
@@ -85,20 +86,16 @@ def _member_purchases(sales: DataFrame, menu: DataFrame, members: DataFrame) ->
 
 def join_neighbours(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Items bought on the first date on/after joining and on the last date before it."""
-    m = _member_purchases(sales, menu, members)
-    after = rows_at_min(
-        m.where(F.col("order_date") >= F.col("join_date")).select("customer_id", "order_date").distinct(),
-        ["customer_id"], "order_date",
-    )
-    before = rows_at_max(
-        m.where(F.col("order_date") < F.col("join_date")).select("customer_id", "order_date").distinct(),
-        ["customer_id"], "order_date",
-    )
-    out = []
-    for side, dates in (("first_after", after), ("last_before", before)):
-        out.append(_items_on(dates, m).select(
-            "customer_id", F.lit(side).alias("side"), "order_date", "product_id", "product_name"
-        ))
+    p = purchases(sales, menu).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    anchors = members.select("customer_id", "join_date")
+    sides = {
+        "first_after": nearest_events(p, anchors, "customer_id", "order_date", "join_date", "forward", True),
+        "last_before": nearest_events(p, anchors, "customer_id", "order_date", "join_date", "backward", False),
+    }
+    out = [
+        rows.select("customer_id", F.lit(side).alias("side"), "order_date", "product_id", "product_name").distinct()
+        for side, rows in sides.items()
+    ]
     return out[0].unionByName(out[1])
 
 

@@ -150,3 +150,23 @@ def _py_ids(text):
 def test_id_lists_match_python(spark, texts):
     got = [r[0] for r in _one(spark, [(t,) for t in texts], "t string", id_list(clear_missing("t")))]
     assert got == [_py_ids(t) for t in texts]
+
+
+def test_nearest_events_directions_and_ties(spark):
+    from tessera.operators.asof import nearest_events
+
+    d = dt.date
+    events = spark.createDataFrame(
+        [(1, d(2024, 1, 1), "a"), (1, d(2024, 1, 5), "b"), (1, d(2024, 1, 5), "c"), (1, d(2024, 1, 9), "d"), (2, d(2024, 1, 1), "e")],
+        "k int, t date, v string",
+    )
+    anchors = spark.createDataFrame([(1, d(2024, 1, 5)), (3, d(2024, 1, 1))], "k int, at date")
+
+    def got(direction, inclusive):
+        out = nearest_events(events, anchors, "k", "t", "at", direction, inclusive)
+        return sorted(r["v"] for r in out.collect())
+
+    assert got("forward", True) == ["b", "c"]
+    assert got("forward", False) == ["d"]
+    assert got("backward", True) == ["b", "c"]
+    assert got("backward", False) == ["a"]
