@@ -20,7 +20,7 @@ from tessera.operators.storage import shared_root
 
 # Bumped whenever a stream's state or sink layout changes, so a new layout
 # never resumes from an incompatible checkpoint.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def stream_home(spark: SparkSession, name: str, source: str) -> str:

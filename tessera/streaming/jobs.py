@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.storage import read_current, replace_table, complete_versions
+from tessera.operators.storage import read_bucketed, replace_buckets
 from tessera.plans.clickstream import visit_summary
 from tessera.plans.ledger import signed_transactions
 from tessera.plans.subscriptions import current_plans
@@ -123,19 +123,43 @@ def visit_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- subscriptions
 
 CURRENT_PLAN_SCHEMA = "customer_id BIGINT, plan_id INT, plan_name STRING, start_date DATE"
+# The current-plan table is split into this many customer buckets; a merge
+# rewrites only the buckets its rows fall in.
+CUSTOMER_BUCKETS = 64
+
+
+def _customer_bucket(col: str = "customer_id"):
+    return F.pmod(F.xxhash64(col), F.lit(CUSTOMER_BUCKETS)).cast("int")
+
+
+def read_current_plans(spark: SparkSession, root: str) -> DataFrame:
+    """The current-plan table (empty when nothing was merged yet)."""
+    table = read_bucketed(spark, root, CURRENT_PLAN_SCHEMA)
+    if table is None:
+        return spark.createDataFrame([], CURRENT_PLAN_SCHEMA)
+    return table.drop("bucket")
 
 
 def upsert_current_plans(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
     """Merge subscription ``rows`` into the current-plan table at ``root``.
 
     The merge keeps each customer's latest (start_date, plan_id), so it is
-    idempotent and independent of batch order; each merge writes a new
-    table version.
+    idempotent and independent of batch order. Only the customer buckets the
+    rows touch are read and rewritten (as a new version); the bucket numbers,
+    at most ``CUSTOMER_BUCKETS`` integers, are the only values that reach
+    the Spark driver.
     """
-    incoming = rows.select("customer_id", "plan_id", "start_date")
-    if complete_versions(spark, root):
-        incoming = incoming.unionByName(read_current(spark, root).select("customer_id", "plan_id", "start_date"))
-    return replace_table(current_plans(incoming), root)
+    incoming = rows.select("customer_id", "plan_id", "start_date").withColumn("bucket", _customer_bucket())
+    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+    if touched:
+        current = read_bucketed(spark, root, CURRENT_PLAN_SCHEMA)
+        merged_input = incoming.drop("bucket")
+        if current is not None:
+            merged_input = merged_input.unionByName(
+                current.where(F.col("bucket").isin(touched)).select("customer_id", "plan_id", "start_date")
+            )
+        replace_buckets(current_plans(merged_input).withColumn("bucket", _customer_bucket()), root)
+    return read_current_plans(spark, root)
 
 
 def maintain_current_plans(spark: SparkSession, data_dir: str, home: str, max_files: int | None = None) -> None:
@@ -149,7 +173,4 @@ def maintain_current_plans(spark: SparkSession, data_dir: str, home: str, max_fi
 def current_plan_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     home = stream_home(spark, "current_plans", data_dir)
     maintain_current_plans(spark, data_dir, home)
-    root = f"{home}/current_plans"
-    if not complete_versions(spark, root):
-        return spark.createDataFrame([], CURRENT_PLAN_SCHEMA)
-    return read_current(spark, root)
+    return read_current_plans(spark, f"{home}/current_plans")

@@ -80,7 +80,20 @@ def test_current_plan_stream_matches_batch(spark, data_root):
     for i, c in enumerate(_chunks(os.path.join(src_dir, "subscriptions.parquet"), 3, reverse=True)):
         _write(folder, "subscriptions", i, c)
     jobs.maintain_current_plans(spark, folder, home, max_files=1)
-    from tessera.operators.storage import read_current
-
-    got = read_current(spark, os.path.join(home, "current_plans"))
+    got = jobs.read_current_plans(spark, os.path.join(home, "current_plans"))
     assert _same(got, subscriptions.current_plans(read_table(spark, src_dir, "subscriptions")))
+
+
+def test_merge_rewrites_only_touched_buckets(spark, edge_dir):
+    from tessera.operators.storage import complete_versions
+
+    subs = read_table(spark, edge_dir, "subscriptions")
+    root = os.path.join(tempfile.mkdtemp(prefix="plans-"), "current")
+    jobs.upsert_current_plans(spark, root, subs)
+    one = subs.orderBy("customer_id").limit(1)
+    after = jobs.upsert_current_plans(spark, root, one)
+    versions = complete_versions(spark, root)
+    newest = os.path.join(root, versions[-1])
+    assert len(versions) == 2
+    assert len([d for d in os.listdir(newest) if d.startswith("bucket=")]) == 1
+    assert after.count() == subs.select("customer_id").distinct().count()
