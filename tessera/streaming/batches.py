@@ -37,39 +37,84 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def _complete_attempts(spark: SparkSession, root: str) -> list[str]:
+def _list_dirs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    jroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jroot):
-        return []
-    chosen = []
-    for b in fs.listStatus(jroot):
-        if not (b.isDirectory() and b.getPath().getName().startswith("batch_id=")):
-            continue
-        attempts = sorted(
-            a.getPath().toString()
-            for a in fs.listStatus(b.getPath())
-            if a.isDirectory() and a.getPath().getName().startswith("attempt=") and fs.exists(a.getPath().suffix("/_SUCCESS"))
-        )
-        if attempts:
-            chosen.append(attempts[0])
-    return chosen
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return fs, []
+    return fs, [st for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
+def _first_complete(spark: SparkSession, folder) -> str | None:
+    fs, attempts = _list_dirs(spark, folder.toString())
+    done = sorted(
+        a.getPath().toString()
+        for a in attempts
+        if a.getPath().getName().startswith("attempt=") and fs.exists(a.getPath().suffix("/_SUCCESS"))
+    )
+    return done[0] if done else None
+
+
+def _sources(spark: SparkSession, root: str) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+    """The newest complete base (through, path) and the complete batches after it."""
+    _, dirs = _list_dirs(spark, root)
+    bases, batches = [], []
+    for d in dirs:
+        name = d.getPath().getName()
+        if name.startswith("base=") or name.startswith("batch_id="):
+            path = _first_complete(spark, d.getPath())
+            if path:
+                (bases if name.startswith("base=") else batches).append((int(name.split("=", 1)[1]), path))
+    base = max(bases) if bases else None
+    after = sorted(b for b in batches if base is None or b[0] > base[0])
+    return base, after
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, partitions: list[str] | None = None) -> DataFrame:
-    """All batches written below ``root``, one attempt each, with a ``batch_id`` column.
+    """All output below ``root``, one attempt per batch, with a ``batch_id`` column.
 
-    ``partitions`` names extra partition columns the batches were written
-    with; they are kept so filters on them prune folders.
+    A compacted base stands in for every batch it covers (its rows carry the
+    base's last batch id). ``partitions`` names extra partition columns the
+    batches were written with; filters on them prune folders.
     """
     extra = partitions or []
-    paths = _complete_attempts(spark, root)
-    if not paths:
-        return spark.createDataFrame([], ", ".join([schema, *[f"{p} INT" for p in extra], "batch_id INT"]))
-    df = spark.read.option("basePath", root).parquet(*paths)
     names = [f.split()[0] for f in schema.split(", ")]
-    return df.select(*names, *[F.col(p).cast("int").alias(p) for p in extra], F.col("batch_id").cast("int").alias("batch_id"))
+    base, after = _sources(spark, root)
+    parts = []
+    for batch_id, path in ([base] if base else []) + after:
+        df = spark.read.schema(", ".join([schema, *[f"{p} INT" for p in extra]])).option("basePath", path).parquet(path)
+        parts.append(df.select(*names, *[F.col(p).cast("int").alias(p) for p in extra], F.lit(batch_id).alias("batch_id")))
+    if not parts:
+        return spark.createDataFrame([], ", ".join([schema, *[f"{p} INT" for p in extra], "batch_id INT"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact(
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    through: int,
+    key: list[str] | None = None,
+    partitions: list[str] | None = None,
+) -> None:
+    """Fold all output up to batch ``through`` into one base folder.
+
+    With ``key`` the base keeps each key's latest row (for sinks that hold
+    current values); without it, all rows. Readers switch to the base once
+    it is complete; the folded batch folders are left in place.
+    """
+    rows = read_batches(spark, root, schema, partitions).where(F.col("batch_id") <= through)
+    if key:
+        rows = latest_per_key(rows, key)
+    rows = rows.select(*[c for c in rows.columns if c != "batch_id"])
+    writer = (rows.repartition(*partitions) if partitions else rows).write.mode("errorifexists")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(f"{root}/base={through}/attempt={uuid.uuid4().hex}")
 
 
 def latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:

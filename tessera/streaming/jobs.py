@@ -17,9 +17,15 @@ from tessera.plans.clickstream import visit_summary
 from tessera.plans.ledger import signed_transactions
 from tessera.plans.subscriptions import current_plans
 from tessera.sources import SCHEMAS, read_table
-from tessera.streaming.batches import latest_per_key, read_batches, stream_home, write_batch
+from tessera.streaming.batches import compact, latest_per_key, read_batches, stream_home, write_batch
 
 MONTHLY_NET_SCHEMA = "customer_id BIGINT, month_start DATE, net_change BIGINT"
+# Every this many micro-batches, a sink's batch folders are folded into a base.
+COMPACT_EVERY = 50
+
+
+def _due(batch_id: int) -> bool:
+    return batch_id % COMPACT_EVERY == COMPACT_EVERY - 1
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -50,7 +56,13 @@ def maintain_monthly_nets(spark: SparkSession, data_dir: str, home: str, max_fil
         .agg(F.sum("amount").alias("net_change"))
     )
     sink = f"{home}/monthly_net"
-    writer = nets.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, sink, i))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, sink, batch_id)
+        if _due(batch_id):
+            compact(spark, sink, MONTHLY_NET_SCHEMA, batch_id, key=["customer_id", "month_start"])
+
+    writer = nets.writeStream.outputMode("update").foreachBatch(step)
     _run(writer, f"{home}/checkpoint")
 
 
@@ -105,6 +117,9 @@ def maintain_visit_summaries(
         stored = read_batches(spark, events_root, EVENT_SCHEMA, ["bucket"]).where(F.col("bucket").isin(buckets))
         events = stored.join(touched, ["bucket", "visit_id"], "left_semi").drop("bucket", "batch_id")
         write_batch(visit_summary(events, page_hierarchy), summary_root, batch_id)
+        if _due(batch_id):
+            compact(spark, events_root, EVENT_SCHEMA, batch_id, partitions=["bucket"])
+            compact(spark, summary_root, SUMMARY_SCHEMA, batch_id, key=["visit_id"])
 
     writer = table_stream(spark, data_dir, "web_events", max_files).writeStream.foreachBatch(step)
     _run(writer, f"{home}/checkpoint")

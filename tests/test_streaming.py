@@ -97,3 +97,24 @@ def test_merge_rewrites_only_touched_buckets(spark, edge_dir):
     assert len(versions) == 2
     assert len([d for d in os.listdir(newest) if d.startswith("bucket=")]) == 1
     assert after.count() == subs.select("customer_id").distinct().count()
+
+
+def test_compaction_keeps_results_and_later_batches(spark, data_root, monkeypatch):
+    src_dir = os.path.join(data_root, "sf0.01")
+    folder, home = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="home-")
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    for i, c in enumerate(_chunks(os.path.join(src_dir, "customer_transactions.parquet"), 5)):
+        _write(folder, "customer_transactions", i, c)
+    jobs.maintain_monthly_nets(spark, folder, home, max_files=1)
+    assert any(d.startswith("base=") for d in os.listdir(os.path.join(home, "monthly_net")))
+    assert _same(jobs.current_balances(spark, home), ledger.closing_balance_job(spark, src_dir))
+
+    events_home = tempfile.mkdtemp(prefix="home-")
+    ev_folder = tempfile.mkdtemp(prefix="src-")
+    for i, c in enumerate(_chunks(os.path.join(src_dir, "web_events.parquet"), 3)):
+        _write(ev_folder, "web_events", i, c)
+    _write(ev_folder, "web_events", 3, pq.read_table(os.path.join(src_dir, "web_events.parquet")).slice(0, 300))
+    pages = read_table(spark, src_dir, "page_hierarchy")
+    jobs.maintain_visit_summaries(spark, ev_folder, pages, events_home, max_files=1)
+    assert any(d.startswith("base=") for d in os.listdir(os.path.join(events_home, "events")))
+    assert _same(jobs.current_visit_summaries(spark, events_home), clickstream.visit_summary_job(spark, src_dir))
