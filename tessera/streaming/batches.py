@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.extremes import rows_at_max
 from tessera.operators.storage import shared_root
 
 
@@ -118,7 +119,10 @@ def compact(
 
 
 def latest_per_key(df: DataFrame, key: list[str]) -> DataFrame:
-    """For each key, the row written by the latest batch."""
+    """For each key, the row written by the latest batch (one row per key and batch).
+
+    The latest batch id per key is a hash aggregation joined back, so no
+    per-key sort is needed.
+    """
     cols = [c for c in df.columns if c not in key and c != "batch_id"]
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    return rows_at_max(df, key, "batch_id").select(*key, *cols)
