@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.calendar import minutes_crossed
+from tessera.functions.calendar import minutes_crossed, week_start_monday
 from tessera.functions.numeric import round_half_away, trunc_div
 from tessera.functions.text import clear_missing, id_list, is_missing, leading_decimal, leading_integer
 from tessera.operators.storage import replace_table, table_root
@@ -217,7 +217,7 @@ def largest_order(customer_orders: DataFrame, runner_orders: DataFrame) -> DataF
 
 
 def changed_lines(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    lines = unit_lists(_delivered_units(customer_orders, runner_orders), )
+    lines = unit_lists(_delivered_units(customer_orders, runner_orders))
     has_x, has_e = F.col("exclusions").isNotNull(), F.col("extras").isNotNull()
     return lines.groupBy("customer_id").agg(
         F.count_if(has_x | has_e).alias("changed_units"),
@@ -480,8 +480,9 @@ def load_ratings(ratings: DataFrame, root: str, runner_orders: DataFrame) -> Dat
 
 def signups_per_week(runners: DataFrame) -> DataFrame:
     """Runner registrations per week, weeks starting on Monday."""
-    week = F.date_sub(F.col("registration_date"), F.weekday("registration_date"))
-    return runners.groupBy(week.alias("week_start")).agg(F.count(F.lit(1)).alias("runners"))
+    return runners.groupBy(week_start_monday("registration_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("runners")
+    )
 
 
 # ---------------------------------------------------------------- jobs

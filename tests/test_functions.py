@@ -170,3 +170,18 @@ def test_nearest_events_directions_and_ties(spark):
     assert got("forward", False) == ["d"]
     assert got("backward", True) == ["b", "c"]
     assert got("backward", False) == ["a"]
+
+
+def test_itemset_counts_match_brute_force(spark):
+    from collections import Counter
+
+    from tessera.operators.itemsets import itemset_counts
+
+    # made-up baskets with a repeated item and a basket too small for pairs
+    rows = [(1, "a"), (1, "b"), (1, "b"), (1, "c"), (2, "a"), (2, "c"), (3, "a"), (4, "b"), (4, "c"), (4, None)]
+    got = {tuple(r["combo"]): r["baskets"] for r in itemset_counts(spark.createDataFrame(rows, "basket int, item string"), "basket", "item", 2).collect()}
+    baskets: dict[int, set] = {}
+    for b, i in rows:
+        if i is not None:
+            baskets.setdefault(b, set()).add(i)
+    assert got == dict(Counter(c for items in baskets.values() for c in itertools.combinations(sorted(items), 2)))
