@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,7 +68,7 @@ def minute_number(ts: Column | str) -> Column:
     The difference of two minute numbers counts the minute boundaries crossed
     between them, independent of the session time zone.
     """
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     t = _col(ts).cast("timestamp_ntz")
     secs = F.timestamp_diff("SECOND", epoch, t)
     return F.floor(secs / F.lit(60)).cast("long")

@@ -22,7 +22,10 @@ def interval_label(
     ordered = sorted(intervals, key=lambda iv: (-iv[1].timestamp(), iv[0]))
     expr = None
     for name, start, end in ordered:
-        hit = (point >= F.lit(start).cast("timestamp_ntz")) & (point <= F.lit(end).cast("timestamp_ntz"))
+        # literals from text, so the bounds do not depend on any time zone
+        lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+        hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+        hit = (point >= lo) & (point <= hi)
         expr = (F.when if expr is None else expr.when)(hit, F.lit(name))
     return expr if expr is not None else F.lit(None).cast("string")
 

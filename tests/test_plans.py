@@ -29,3 +29,19 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, data_root):
     assert "PushedFilters: [IsNotNull(plan_id), IsNotNull(start_date), EqualTo(plan_id,3)" in text
     text = weekly.yearly_transactions_job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<week_date:string,transactions:int>" in text
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from tessera.plans import delivery
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    jobs = [clickstream.visit_summary_job, clickstream.traffic_overview_job, delivery.pickup_minutes_job, delivery.order_report_job]
+    before = {j.__name__: j(spark, data_dir).collect() for j in jobs}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        after = {j.__name__: j(spark, data_dir).collect() for j in jobs}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for name in before:
+        assert sorted(map(tuple, before[name]), key=str) == sorted(map(tuple, after[name]), key=str), name
