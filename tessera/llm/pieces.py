@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import slices
 
 SPACE, OWN_SPACE = "▁", "\udc81"  # the second, never part of a text, stands for a text's own U+2581
-#: Code points in a chunk, and words whose paths a task remembers.
-CHUNK, REMEMBERED = 16384, 1_000_000
+LETTER = "[A-Za-z\u00c0-\u024f]"
+#: Code points in a chunk, and cells whose paths a Python worker remembers.
+CHUNK, REMEMBERED = 16384, 400_000
 
 
 def load_vocabulary(path: str) -> dict:
@@ -50,59 +52,100 @@ def load_vocabulary(path: str) -> dict:
 
 
 class Paths(dict):
-    """Best paths; as a mapping, from a word with its leading spaces to its ids."""
+    """Best paths; as a mapping, from a cell to its ids. A cell is a stretch of text that no piece crosses."""
 
     def __init__(self, vocabulary: dict):
         super().__init__()
-        self.pieces, self.bytes = vocabulary["pieces"], vocabulary["bytes"]
-        self.reach = max(map(len, self.pieces))
-        self.starts = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
-        self.unknown = min(score for _, score in self.pieces.values()) - 10
-        # No piece may join a space to what precedes it, or words would depend on each other.
-        crossing = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
-        self.words = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.S)
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        self[word] = ids = tuple(self.ids(word, 0, len(word), len(word)))
-        return ids
-
-    def forward(self, text: str, start: int, stop: int) -> tuple[list[float], list[int]]:
-        """Best score from ``start`` to each position, and where its last piece began; pieces begin before ``stop``."""
-        best, last = [-math.inf] * (len(text) + 1), [0] * (len(text) + 1)
+        pieces, self.bytes = vocabulary["pieces"], vocabulary["bytes"]
+        self.reach = max(map(len, pieces))
+        # Pieces and all their beginnings, which have no score of their own.
+        self.table = {p[:n]: (-1, -math.inf) for p in pieces for n in range(1, len(p) + 1)} | pieces
+        self.endings = {p[n:]: (-1, -math.inf) for p in pieces for n in range(len(p))} | pieces
+        self.unknown = min(score for _, score in pieces.values()) - 10
+        self.crossing = any(SPACE in p.lstrip(SPACE) for p in pieces)
+        self.run = re.compile(f"[^{SPACE}]{SPACE}")
+        # Line ends that no piece has stand alone; signs that no piece has after a Latin letter begin a cell there.
+        alone = "".join(c for c in "\n\r\t" if not any(c in p for p in pieces))
+        after = {b for p in pieces for a, b in zip(p, p[1:]) if re.match(LETTER, a)}
+        sign = re.escape("".join(c for c in string.punctuation if c not in after)) or "\0"
+        plain = f"[^{SPACE}{sign}{alone}]*"
+        cells = f"[{alone or chr(0)}]|(?:{SPACE}+|[{sign}])?{plain}(?:(?<!{LETTER})[{sign}]{plain})*"
+        self.cells = re.compile("(?s:.+)" if self.crossing else cells)
+
+    def learn(self, cells: set[str]) -> None:
+        """Find the paths of new cells; in sorted order, each takes over what it shares with the one before."""
+        none, endings, reach, unknown = -math.inf, self.endings, self.reach, self.unknown
+        before, best, last = "", [0.0], [(0, -1)]
+        for cell in sorted(cells):
+            same = 0
+            for a, b in zip(before, cell):
+                if a != b:
+                    break
+                same += 1
+            del best[same + 1 :], last[same + 1 :]
+            for j in range(same + 1, len(cell) + 1):
+                top, at = none, (0, -1)
+                if endings.get(cell[j - 1], (-1,))[0] < 0:
+                    top, at = best[j - 1] + unknown, (j - 1, -1)
+                for i in range(j - 1, max(j - reach, 0) - 1, -1):
+                    found = endings.get(cell[i:j])
+                    if found is None:
+                        break
+                    if best[i] + found[1] >= top:
+                        top, at = best[i] + found[1], (i, found[0])
+                best.append(top)
+                last.append(at)
+            self[cell] = tuple(self.spell(cell, 0, len(cell), last))
+            before = cell
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of whole texts."""
+        cells = [self.cells.findall(SPACE + marked(t)) if t else [] for t in texts]
+        self.learn(set().union(*cells).difference(self))
+        return [np.fromiter(chain.from_iterable(map(self.__getitem__, found)), np.int32) for found in cells]
+
+    def forward(self, text: str, start: int, stop: int) -> tuple[list[float], list[tuple[int, int]]]:
+        """Best score from ``start`` to each position, and where its last piece began, with its id; pieces begin before ``stop``."""
+        size, none, table, reach = len(text), -math.inf, self.table, self.reach
+        best, last = [none] * (size + 1), [(0, -1)] * (size + 1)
         best[start] = 0.0
-        pieces, starts = self.pieces, self.starts
         for i in range(start, stop):
             here = best[i]
-            if here == -math.inf:
+            if here == none:
                 continue
-            if text[i] not in pieces and here + self.unknown > best[i + 1]:
-                best[i + 1], last[i + 1] = here + self.unknown, i
-            for j in range(i + 1, min(i + self.reach, len(text)) + 1):
-                piece = text[i:j]
-                if piece not in starts:
+            for j in range(i + 1, min(i + reach, size) + 1):
+                found = table.get(text[i:j])
+                if found is None:
                     break
-                if (found := pieces.get(piece)) and here + found[1] > best[j]:
-                    best[j], last[j] = here + found[1], i
+                if here + found[1] > best[j]:
+                    best[j], last[j] = here + found[1], (i, found[0])
+            if table.get(text[i], (-1,))[0] < 0 and here + self.unknown > best[i + 1]:
+                best[i + 1], last[i + 1] = here + self.unknown, (i, -1)
         return best, last
 
     def ids(self, text: str, start: int, stop: int, end: int) -> list[int]:
         """Ids of the best path from ``start`` to ``end`` whose pieces begin before ``stop``."""
-        _, last = self.forward(text[:end], start, min(stop, end))
+        return self.spell(text, start, end, self.forward(text[:end], start, min(stop, end))[1])
+
+    def spell(self, text: str, start: int, end: int, last: list[tuple[int, int]]) -> list[int]:
         out = []
         while end > start:
-            piece = text[last[end] : end]
-            if piece in self.pieces:
-                out.append(self.pieces[piece][0])
+            begin, piece = last[end]
+            if piece >= 0:
+                out.append(piece)
             else:
-                out.extend(self.bytes[b] for b in reversed(piece.replace(OWN_SPACE, SPACE).encode()))
-            end = last[end]
+                out.extend(self.bytes[b] for b in reversed(text[begin:end].replace(OWN_SPACE, SPACE).encode()))
+            end = begin
         return out[::-1]
 
     def cuts(self, text: str, stop: int) -> tuple[int, int] | None:
         """The first and last place between ``reach`` and ``stop`` at which every path has to begin a piece."""
-        found = [m.start() for m in self.words.finditer(text, 0, stop) if m.start() >= self.reach]
-        # A run of spaces that began before is one word with what follows it, so it is no place to cut.
-        return (found[0], found[-1]) if found else None
+        if self.crossing or not (first := self.run.search(text, self.reach - 1, stop)):
+            return None
+        last = text.rfind(SPACE, 0, stop)
+        while text[last - 1] == SPACE:
+            last -= 1
+        return first.start() + 1, last
 
     def transfer(self, text: str, stop: int) -> np.ndarray:
         """Best score from each overhang at the start to each overhang past ``stop``, up to a common constant."""
@@ -118,7 +161,8 @@ class Paths(dict):
         """Ids of a chunk entered at ``start`` and left ``over`` code points past ``stop``."""
         if not (cut := self.cuts(text, stop)):
             return self.ids(text, start, stop, stop + over)
-        between = self.words.findall(text[cut[0] : cut[1]])
+        between = self.cells.findall(text[cut[0] : cut[1]])
+        self.learn(set(between) - self.keys())
         return [*self.ids(text, start, cut[0], cut[0]), *chain.from_iterable(map(self.__getitem__, between)), *self.ids(text[cut[1] :], 0, stop - cut[1], stop + over - cut[1])]
 
 
@@ -153,13 +197,12 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
     length = F.coalesce(F.char_length("text"), F.lit(0))
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = Paths(shared.value)
+        # Kept with the vocabulary, so that the worker's next tasks know these paths too.
+        paths = shared.value.setdefault("paths", None) or Paths(shared.value)
+        shared.value["paths"] = paths
         for b in slices(batches, "text"):
             texts = b.column("text").to_pylist()
-            found = [
-                np.fromiter(chain.from_iterable(map(paths.__getitem__, paths.words.findall(SPACE + marked(t)))), np.int32) if t else np.zeros(0, np.int32)
-                for t in texts
-            ]
+            found = paths.encode(texts)
             ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)), mask=pa.array([t is None for t in texts]))
             yield pa.RecordBatch.from_arrays([b.column("id"), ids], ["id", "ids"])
