@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, fingerprints, html_text, licenses, near_duplicates, pieces, quality, secrets, sharding
+from tessera.operators.storage import shared_root
 from tessera.sources.tables import table_path
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table; the session has a checkpoint folder from then on."""
+    shared_root(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
