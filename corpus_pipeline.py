@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, jobs, near_duplicates, quality, secrets
+from tessera.operators.storage import shared_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = quality.train(docs, jobs.read(spark, sf_dir, "labels"))
-    scored = quality.score(docs.withColumn("kept", F.struct(*docs.columns)).select("kept", "text"), model)
-    return scored.where("score >= 0.3").select("kept.*")
+    scored = quality.score(docs, model, score_col="quality of the text")
+    return scored.where(F.col("quality of the text") >= 0.3).select(*docs.columns)
 
 
 def keep_one_of_a_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; their results stay in a new folder below the checkpoint folder."""
     docs = jobs.read(spark, sf_dir, "documents")
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4()}"
+    folder = f"{shared_root(spark)}/corpus-{uuid.uuid4()}"
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")

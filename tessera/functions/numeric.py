@@ -27,8 +27,9 @@ def ratio_round(num: Column | str, den: Column | str, places: int = 2, scale: in
     ``num`` and ``den`` must be integral. The result is a double, NULL when
     ``den`` is 0 or either side is NULL.
     """
-    n = _col(num).cast("long") * F.lit(scale)
-    d = _col(den).cast("long")
+    # Decimals hold the products of sums near the 64-bit limit.
+    n = _col(num).cast("decimal(20,0)") * F.lit(scale)
+    d = _col(den).cast("decimal(20,0)")
     unit = 10**places
     q = F.call_function("div", F.abs(n) * (2 * unit) + F.abs(d), F.abs(d) * 2)
     signed = F.when(F.signum(n) * F.signum(d) < 0, -q).otherwise(q)

@@ -47,25 +47,19 @@ def itemset_counts(pairs: DataFrame, basket: str, item: str, size: int) -> DataF
     return _combination_counts(distinct_pairs, basket, item, size)
 
 
-def top_itemsets(pairs: DataFrame, basket: str, item: str, size: int, small_basket: int = 64) -> DataFrame:
+def top_itemsets(pairs: DataFrame, basket: str, item: str, size: int, leaders: int = 20) -> DataFrame:
     """The ``size``-item combination(s) found in the most baskets, with that count; exact.
 
     A combination's count is at most the basket count of each of its items.
-    When some basket holds more than ``small_basket`` distinct items, the
-    combinations of the small baskets alone give a lower bound L on the best
-    count (true counts can only be higher); items in fewer than L baskets
-    cannot belong to a best combination, so they are removed from every
-    basket before the exact count. Large baskets are thereby never expanded
-    with items that cannot matter, and the result is still exact.
+    The best combination among the ``leaders`` most frequent items gives a
+    lower bound on the best count, at a cost that no basket can exceed; items
+    in fewer baskets than that cannot belong to a best combination, so the
+    exact count leaves them out.
     """
     distinct_pairs = pairs.where(F.col(item).isNotNull()).select(basket, item).distinct()
-    sizes = distinct_pairs.groupBy(basket).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest > small_basket:
-        small = distinct_pairs.join(sizes.where(F.col("_n") <= small_basket), basket, "left_semi")
-        bound = _combination_counts(small, basket, item, size).agg(F.max("baskets")).scalar()
-        support = distinct_pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_s"))
-        useful = support.where(F.col("_s") >= F.coalesce(bound, F.lit(1))).select(item)
-        distinct_pairs = distinct_pairs.join(useful, item, "left_semi")
-    counts = _combination_counts(distinct_pairs, basket, item, size)
+    support = distinct_pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_s"))
+    first = support.orderBy(F.desc("_s"), item).limit(leaders).select(item)
+    bound = _combination_counts(distinct_pairs.join(first, item, "left_semi"), basket, item, size).agg(F.max("baskets")).scalar()
+    useful = support.where(F.col("_s") >= F.coalesce(bound, F.lit(1))).select(item)
+    counts = _combination_counts(distinct_pairs.join(useful, item, "left_semi"), basket, item, size)
     return counts.where(F.col("baskets") == counts.agg(F.max("baskets")).scalar())

@@ -9,6 +9,8 @@ operator's retention policy.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
@@ -21,11 +23,15 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for stored tables and checkpoints.
 
     It is the ``spark.checkpoint.dir`` setting of the session (or the folder
-    already given to ``SparkContext.setCheckpointDir``).
+    already given to ``SparkContext.setCheckpointDir``). Only a session that
+    runs on one machine may do without; it gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; stored tables need a shared folder")
     return root.rstrip("/")

@@ -39,24 +39,17 @@ def unique_events(events: DataFrame) -> DataFrame:
     """One row per (visit_id, sequence_number).
 
     Rows sharing that key are copies of one event, so a whole-row distinct
-    removes them; it runs as a hash aggregation (no sort), and the
-    sequence number in the key spreads even a huge visit over many tasks.
+    removes them; it runs as a hash aggregation (no sort). Events are dealt
+    out by visit, so what follows per visit needs no further shuffle.
     """
-    return events.distinct()
-
-
-def pages(page_hierarchy: DataFrame) -> DataFrame:
-    """The page lookup. It is small, so Spark's size-checked automatic
-    broadcast (``spark.sql.autoBroadcastJoinThreshold``) ships it to every
-    task; no hint forces that if a larger lookup is passed."""
-    return page_hierarchy
+    return events.repartition("visit_id").distinct()
 
 
 def cookies_per_user(users: DataFrame) -> DataFrame:
     """Users, their distinct cookies and the mean cookies per user.
 
-    ``users`` maps cookies to users (user_id, cookie_id); the event log alone
-    carries no user ids.
+    ``users`` maps cookies to users (user_id, cookie_id); a cookie that passed
+    to another user counts for both.
     """
     per = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count_distinct("cookie_id").alias("_c")
@@ -68,6 +61,18 @@ def cookies_per_user(users: DataFrame) -> DataFrame:
     )
 
 
+COOKIES_PER_USER_SQL = """
+SELECT count(DISTINCT user_id) AS users,
+       count(DISTINCT (user_id, cookie_id)) AS cookies,
+       count(DISTINCT (user_id, cookie_id)) / count(DISTINCT user_id) AS mean_cookies
+FROM users WHERE user_id IS NOT NULL AND cookie_id IS NOT NULL
+"""
+
+
+def cookies_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cookies_per_user(read_table(spark, data_dir, "users"))
+
+
 def traffic_overview(events: DataFrame) -> DataFrame:
     """Visits, cookies and events per calendar month of the event time."""
     e = unique_events(events).withColumn("month_start", month_start("event_time"))
@@ -97,7 +102,8 @@ def event_counts(events: DataFrame) -> DataFrame:
 def purchase_rate(events: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
     """Share of visits with a purchase, and of checkout visits without one."""
     checkout_ids = page_hierarchy.where(F.col("page_name") == CHECKOUT_PAGE).select("page_id")
-    e = unique_events(events).join(
+    # Repeated events cannot change what a visit has.
+    e = events.join(
         checkout_ids.withColumn("_checkout", F.lit(True)), "page_id", "left"
     )
     per_visit = e.groupBy("visit_id").agg(
@@ -125,14 +131,14 @@ def top_pages(events: DataFrame, page_hierarchy: DataFrame, k: int = 3, event_ty
     if event_types:
         e = e.where(F.col("event_type").isin(*event_types))
     per = e.groupBy("page_id").agg(F.count(F.lit(1)).alias("events"))
-    known = per.join(pages(page_hierarchy).select("page_id", "page_name"), "page_id")
+    known = per.join(page_hierarchy.select("page_id", "page_name"), "page_id")
     return top_k(known, [F.desc("events"), F.asc("page_id")], k).select(
         F.col("rank").cast("int").alias("rank"), "page_id", "page_name", "events"
     )
 
 
 def category_activity(events: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
-    cats = pages(page_hierarchy).where(F.col("product_category").isNotNull()).select("page_id", "product_category")
+    cats = page_hierarchy.where(F.col("product_category").isNotNull()).select("page_id", "product_category")
     e = unique_events(events).join(cats, "page_id")
     return e.groupBy("product_category").agg(
         F.count_if(F.col("event_type") == PAGE_VIEW).alias("page_views"),
@@ -143,7 +149,7 @@ def category_activity(events: DataFrame, page_hierarchy: DataFrame) -> DataFrame
 def product_funnel(events: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
     """Views, cart adds, purchased and abandoned adds per product page (zeros kept)."""
     f = item_funnel(unique_events(events), "visit_id", "page_id", "event_type", PAGE_VIEW, ADD_TO_CART, PURCHASE)
-    products = pages(page_hierarchy).where(F.col("product_id").isNotNull())
+    products = page_hierarchy.where(F.col("product_id").isNotNull())
     joined = products.join(f, "page_id", "left")
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("views", "cart_adds", "purchased", "abandoned")]
     return joined.select("product_id", "page_name", "product_category", *counts)
@@ -197,7 +203,7 @@ def visit_summary(events: DataFrame, page_hierarchy: DataFrame, campaigns=CAMPAI
     CASE expression, or a DataFrame (campaign_name, start_date, end_date) of
     any size, applied with a day-bucketed interval join.
     """
-    names = pages(page_hierarchy).select("page_id", F.col("page_name").alias("_cart_page"))
+    names = page_hierarchy.select("page_id", F.col("page_name").alias("_cart_page"))
     e = unique_events(events).join(names, "page_id", "left").withColumn(
         "_cart_item", F.when(F.col("event_type") == ADD_TO_CART, F.col("_cart_page"))
     )

@@ -36,6 +36,7 @@ SCHEMAS: dict[str, str] = {
         "visit_id STRING, cookie_id STRING, page_id INT, event_type INT, "
         "sequence_number INT, event_time TIMESTAMP_NTZ"
     ),
+    "users": "user_id BIGINT, cookie_id STRING, start_date DATE",
     "page_hierarchy": "page_id INT, page_name STRING, product_category STRING, product_id INT",
     # audience panel
     "interest_metrics": (

@@ -21,13 +21,50 @@ from tessera.operators.storage import shared_root
 
 # Bumped whenever a stream's state or sink layout changes, so a new layout
 # never resumes from an incompatible checkpoint.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 
-def stream_home(spark: SparkSession, name: str, source: str) -> str:
-    """Folder for one stream's checkpoint and sinks, keyed by its source path."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/streams/{name}/{LAYOUT_VERSION}/{tag}"
+def source_pattern(data_dir: str, table: str) -> str:
+    """Path pattern of a table's files or folders."""
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def _source_files(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Length and modification time of every file the pattern leads to."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for top in fs.globStatus(jpath) or []:
+        files = fs.listFiles(top.getPath(), True)
+        while files.hasNext():
+            f = files.next()
+            if not f.getPath().getName().startswith(("_", ".")):
+                found[f.getPath().toString()] = f"{f.getLen()}-{f.getModificationTime()}"
+    return found
+
+
+def stream_home(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
+    """Folder for one stream's checkpoint and sinks, keyed by its source path.
+
+    The files seen so far are noted there. If one of them has been replaced or
+    removed, what was derived from it no longer holds, so the stream starts
+    again in a new folder; added files continue the old one.
+    """
+    tag = hashlib.sha1(f"{data_dir} {table}".encode()).hexdigest()[:12]
+    base = f"{shared_root(spark)}/streams/{name}/{LAYOUT_VERSION}/{tag}"
+    _, runs = _list_dirs(spark, base)
+    run = max((int(r.getPath().getName().removeprefix("run=")) for r in runs), default=0)
+    noted = {}
+    if runs:
+        notes = spark.read.schema("path STRING, version STRING").option("recursiveFileLookup", "true")
+        noted = {r["path"]: r["version"] for r in notes.parquet(f"{base}/run={run}/files").collect()}
+    now = _source_files(spark, source_pattern(data_dir, table))
+    if any(now.get(path) != version for path, version in noted.items()):
+        run, noted = run + 1, {}
+    home = f"{base}/run={run}"
+    if added := [(path, version) for path, version in now.items() if path not in noted]:
+        spark.createDataFrame(added, "path STRING, version STRING").coalesce(1).write.parquet(f"{home}/files/{uuid.uuid4().hex}")
+    return home
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -17,7 +17,7 @@ from tessera.plans.clickstream import visit_summary
 from tessera.plans.ledger import signed_transactions
 from tessera.plans.subscriptions import current_plans
 from tessera.sources import SCHEMAS, read_table
-from tessera.streaming.batches import compact, latest_per_key, read_batches, stream_home, write_batch
+from tessera.streaming.batches import compact, latest_per_key, read_batches, source_pattern, stream_home, write_batch
 
 MONTHLY_NET_SCHEMA = "customer_id BIGINT, month_start DATE, net_change BIGINT"
 # Every this many micro-batches, a sink's batch folders are folded into a base.
@@ -29,11 +29,14 @@ def _due(batch_id: int) -> bool:
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Read raw table ``table`` files in ``data_dir`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Read raw table ``table`` in ``data_dir`` as a stream with the declared schema.
+
+    The table can be one file, several numbered ones, or a folder of part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(source_pattern(data_dir, table))
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -74,7 +77,7 @@ def current_balances(spark: SparkSession, home: str) -> DataFrame:
 
 
 def balance_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    home = stream_home(spark, "monthly_balances", data_dir)
+    home = stream_home(spark, "monthly_balances", data_dir, "customer_transactions")
     maintain_monthly_nets(spark, data_dir, home)
     return current_balances(spark, home)
 
@@ -130,7 +133,7 @@ def current_visit_summaries(spark: SparkSession, home: str) -> DataFrame:
 
 
 def visit_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    home = stream_home(spark, "visit_summaries", data_dir)
+    home = stream_home(spark, "visit_summaries", data_dir, "web_events")
     maintain_visit_summaries(spark, data_dir, read_table(spark, data_dir, "page_hierarchy"), home)
     return current_visit_summaries(spark, home)
 
@@ -186,6 +189,6 @@ def maintain_current_plans(spark: SparkSession, data_dir: str, home: str, max_fi
 
 
 def current_plan_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    home = stream_home(spark, "current_plans", data_dir)
+    home = stream_home(spark, "current_plans", data_dir, "subscriptions")
     maintain_current_plans(spark, data_dir, home)
     return read_current_plans(spark, f"{home}/current_plans")

@@ -11,7 +11,7 @@ import duckdb
 
 RAW_TABLES = (
     "customer_orders runner_orders pizza_recipes pizza_toppings subscriptions customer_nodes "
-    "customer_transactions weekly_sales web_events page_hierarchy interest_metrics interest_map "
+    "customer_transactions weekly_sales web_events users page_hierarchy interest_metrics interest_map "
     "lineitem orders part customer"
 ).split()
 

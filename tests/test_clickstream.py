@@ -7,6 +7,7 @@ from tests.oracle import assert_matches, duck
 
 CASES = {
     "traffic_overview": (c.traffic_overview_job, c.TRAFFIC_OVERVIEW_SQL),
+    "cookies_per_user": (c.cookies_per_user_job, c.COOKIES_PER_USER_SQL),
     "event_counts": (c.event_counts_job, c.EVENT_COUNTS_SQL),
     "purchase_rate": (c.purchase_rate_job, c.PURCHASE_RATE_SQL),
     "top_pages": (c.top_pages_job, c.TOP_PAGES_SQL),

@@ -90,7 +90,7 @@ def test_top_itemsets_pruning_is_exact_with_a_huge_basket(spark):
         rows += [(b, "a"), (b, "b"), (b, "c" if b % 2 else "d"), (b, f"x{b % 5}")]
     rows += [(1000, f"y{i}") for i in range(77)] + [(1000, "a"), (1000, "b"), (1000, "c")]
     pairs = spark.createDataFrame(rows, "basket int, item string")
-    got = sorted((tuple(r["combo"]), r["baskets"]) for r in top_itemsets(pairs, "basket", "item", 3, small_basket=10).collect())
+    got = sorted((tuple(r["combo"]), r["baskets"]) for r in top_itemsets(pairs, "basket", "item", 3, leaders=5).collect())
     baskets: dict[int, set] = {}
     for b, i in rows:
         baskets.setdefault(b, set()).add(i)
@@ -185,3 +185,12 @@ def test_itemset_counts_match_brute_force(spark):
         if i is not None:
             baskets.setdefault(b, set()).add(i)
     assert got == dict(Counter(c for items in baskets.values() for c in itertools.combinations(sorted(items), 2)))
+
+
+def test_percent_is_exact_for_huge_sums(spark):
+    from tessera.functions.numeric import percent, ratio_round
+
+    huge = spark.createDataFrame([(5 * 10**17, 10**18), (10**18, 3), (-(10**18), 10**18)], "a long, b long")
+    rows = huge.limit(1).select(percent("a", "b").alias("p"), ratio_round("b", "a").alias("r")).collect()
+    assert [tuple(r) for r in rows] == [(50.0, 2.0)]
+    assert huge.where("a < 0").select(percent("a", "b")).first()[0] == -100.0

@@ -118,3 +118,28 @@ def test_compaction_keeps_results_and_later_batches(spark, data_root, monkeypatc
     jobs.maintain_visit_summaries(spark, ev_folder, pages, events_home, max_files=1)
     assert any(d.startswith("base=") for d in os.listdir(os.path.join(events_home, "events")))
     assert _same(jobs.current_visit_summaries(spark, events_home), clickstream.visit_summary_job(spark, src_dir))
+
+
+STREAMED = [
+    ("customer_transactions", jobs.balance_stream_job, ledger.closing_balance_job),
+    ("web_events", jobs.visit_summary_stream_job, clickstream.visit_summary_job),
+    ("subscriptions", jobs.current_plan_upsert_job, lambda s, d: subscriptions.current_plans(read_table(s, d, "subscriptions"))),
+]
+
+
+@pytest.mark.parametrize("table, stream, batch", STREAMED)
+def test_streams_read_folders_and_notice_replaced_files(spark, data_root, table, stream, batch):
+    folder = tempfile.mkdtemp(prefix="src-")
+    small = os.path.join(data_root, "sf0.001")
+    if table == "web_events":
+        pq.write_table(pq.read_table(os.path.join(small, "page_hierarchy.parquet")), os.path.join(folder, "page_hierarchy.parquet"))
+    rows = pq.read_table(os.path.join(small, f"{table}.parquet"))
+    parts = os.path.join(folder, f"{table}.parquet")
+    os.mkdir(parts)
+    half = rows.num_rows // 2
+    pq.write_table(rows.slice(0, half), os.path.join(parts, "part-0.parquet"))
+    pq.write_table(rows.slice(half), os.path.join(parts, "part-1.parquet"))
+    found = stream(spark, folder)
+    assert found.count() > 0 and _same(found, batch(spark, folder))
+    pq.write_table(rows.slice(half, half // 2), os.path.join(parts, "part-1.parquet"))
+    assert _same(stream(spark, folder), batch(spark, folder))
