@@ -72,8 +72,11 @@ class Paths(dict):
         cells = f"[{alone or chr(0)}]|(?:{SPACE}+|[{sign}])?{plain}(?:(?<!{LETTER})[{sign}]{plain})*"
         self.cells = re.compile("(?s:.+)" if self.crossing else cells)
 
-    def learn(self, cells: set[str]) -> None:
+    def learn(self, cells: Iterable[str]) -> None:
         """Find the paths of new cells; in sorted order, each takes over what it shares with the one before."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        cells = set(cells).difference(self)
         none, endings, reach, unknown = -math.inf, self.endings, self.reach, self.unknown
         before, best, last = "", [0.0], [(0, -1)]
         for cell in sorted(cells):
@@ -101,7 +104,7 @@ class Paths(dict):
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts."""
         cells = [self.cells.findall(SPACE + marked(t)) if t else [] for t in texts]
-        self.learn(set().union(*cells).difference(self))
+        self.learn(set().union(*cells))
         return [np.fromiter(chain.from_iterable(map(self.__getitem__, found)), np.int32) for found in cells]
 
     def forward(self, text: str, start: int, stop: int) -> tuple[list[float], list[tuple[int, int]]]:
@@ -162,10 +165,17 @@ class Paths(dict):
         if not (cut := self.cuts(text, stop)):
             return self.ids(text, start, stop, stop + over)
         between = self.cells.findall(text[cut[0] : cut[1]])
-        self.learn(set(between) - self.keys())
+        self.learn(between)
         return [*self.ids(text, start, cut[0], cut[0]), *chain.from_iterable(map(self.__getitem__, between)), *self.ids(text[cut[1] :], 0, stop - cut[1], stop + over - cut[1])]
 
 
+def remembered(vocabulary: dict) -> Paths:
+    """The paths kept with a worker's copy of the vocabulary, so that its next tasks know them too."""
+    if "paths" not in vocabulary:
+        vocabulary["paths"] = Paths(vocabulary)
+    return vocabulary["paths"]
+
+
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product of two matrices."""
     return (a[:, :, None] + b[None]).max(axis=1)
@@ -197,17 +207,13 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
     length = F.coalesce(F.char_length("text"), F.lit(0))
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Kept with the vocabulary, so that the worker's next tasks know these paths too.
-        paths = shared.value.setdefault("paths", None) or Paths(shared.value)
-        shared.value["paths"] = paths
+        paths = remembered(shared.value)
         for b in slices(batches, "text"):
             texts = b.column("text").to_pylist()
             found = paths.encode(texts)
             ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)), mask=pa.array([t is None for t in texts]))
             yield pa.RecordBatch.from_arrays([b.column("id"), ids], ["id", "ids"])
-            if len(paths) > REMEMBERED:
-                paths.clear()
 
     short = rows.where(length <= chunk).mapInArrow(whole, f"id {kind}, ids array<int>")
 
@@ -223,7 +229,7 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
             yield text, min(len(text), chunk + (n == 0))
 
     def transfer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = Paths(shared.value)
+        paths = remembered(shared.value)
         for b in slices(batches, "text"):
             matrices = pa.array([paths.transfer(*x).ravel() for x in prepared(b)], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([b.column("row"), b.column("n"), matrices], ["row", "n", "matrix"])
@@ -234,7 +240,7 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
         return pd.DataFrame({"row": parts["row"], "n": parts["n"], "enter": over[:-1], "leave": over[1:]})
 
     def path(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = Paths(shared.value)
+        paths = remembered(shared.value)
         for b in slices(batches, "text"):
             found = [paths.chunk(*x, enter, leave) for x, enter, leave in zip(prepared(b), b.column("enter").to_pylist(), b.column("leave").to_pylist())]
             yield pa.RecordBatch.from_arrays([b.column("id"), b.column("row"), b.column("n"), pa.array(found, pa.list_(pa.int32()))], ["id", "row", "n", "ids"])
