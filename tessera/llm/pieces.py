@@ -18,11 +18,11 @@ import math
 import re
 import string
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +51,24 @@ def load_vocabulary(path: str) -> dict:
     return {"pieces": {piece: (i, score) for i, piece, score in normal}, "bytes": [of_bytes[b] for b in range(256)]}
 
 
+class Reader(dict):
+    """From the next character to the reader after it and the pieces that end there, found when first needed."""
+
+    def __init__(self, paths: Paths, text: str):
+        super().__init__()
+        self.paths, self.text = paths, text
+
+    def __missing__(self, character: str) -> tuple[Reader, list[tuple[int, float, bytes]]]:
+        text = self.text + character
+        if self.text and text not in self.paths.table:
+            self[character] = self.paths.reader(self.text[1:])[character]
+        else:
+            self[character] = self.paths.reader(text), self.paths.ending(text)
+        return self[character]
+
+
 class Paths(dict):
-    """Best paths; as a mapping, from a cell to its ids. A cell is a stretch of text that no piece crosses."""
+    """Best paths; as a mapping, from a cell to its ids as 32-bit numbers. A cell is a stretch of text that no piece crosses."""
 
     def __init__(self, vocabulary: dict):
         super().__init__()
@@ -60,7 +76,7 @@ class Paths(dict):
         self.reach = max(map(len, pieces))
         # Pieces and all their beginnings, which have no score of their own.
         self.table = {p[:n]: (-1, -math.inf) for p in pieces for n in range(1, len(p) + 1)} | pieces
-        self.endings = {p[n:]: (-1, -math.inf) for p in pieces for n in range(len(p))} | pieces
+        self.readers: dict[str, Reader] = {}
         self.unknown = min(score for _, score in pieces.values()) - 10
         self.crossing = any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.run = re.compile(f"[^{SPACE}]{SPACE}")
@@ -77,35 +93,50 @@ class Paths(dict):
         if len(self) > REMEMBERED:
             self.clear()
         cells = set(cells).difference(self)
-        none, endings, reach, unknown = -math.inf, self.endings, self.reach, self.unknown
-        before, best, last = "", [0.0], [(0, -1)]
+        before, best, paths, readers = "", [0.0], [b""], [self.reader("")]
         for cell in sorted(cells):
             same = 0
             for a, b in zip(before, cell):
                 if a != b:
                     break
                 same += 1
-            del best[same + 1 :], last[same + 1 :]
-            for j in range(same + 1, len(cell) + 1):
-                top, at = none, (0, -1)
-                if endings.get(cell[j - 1], (-1,))[0] < 0:
-                    top, at = best[j - 1] + unknown, (j - 1, -1)
-                for i in range(j - 1, max(j - reach, 0) - 1, -1):
-                    found = endings.get(cell[i:j])
-                    if found is None:
-                        break
-                    if best[i] + found[1] >= top:
-                        top, at = best[i] + found[1], (i, found[0])
+            del best[same + 1 :], paths[same + 1 :], readers[same + 1 :]
+            reader = readers[same]
+            for end, character in enumerate(cell[same:], same + 1):
+                reader, pieces = reader[character]
+                top = -math.inf
+                for size, score, ids in pieces:
+                    if best[end - size] + score >= top:
+                        top, begin, last = best[end - size] + score, end - size, ids
                 best.append(top)
-                last.append(at)
-            self[cell] = tuple(self.spell(cell, 0, len(cell), last))
+                paths.append(paths[begin] + last)
+                readers.append(reader)
+            self[cell] = paths[-1]
             before = cell
 
+    def reader(self, text: str) -> Reader:
+        """Where one stands after ``text``: only its longest end that begins a piece matters."""
+        while text and text not in self.table:
+            text = text[1:]
+        if text not in self.readers:
+            self.readers[text] = Reader(self, text)
+        return self.readers[text]
+
+    def ending(self, text: str) -> list[tuple[int, float, bytes]]:
+        """Size, score and ids of the pieces at the end of ``text``, short ones first; its last character can always stand alone."""
+        ends = [(n, *self.table.get(text[-n:], (-1, 0.0))) for n in range(1, len(text) + 1)]
+        found = [(n, score, coded([i])) for n, i, score in ends if i >= 0]
+        return found if ends[0][1] >= 0 else [(1, self.unknown, self.spelt(text[-1])), *found]
+
+    def spelt(self, character: str) -> bytes:
+        """A character outside the vocabulary as the ids of its bytes."""
+        return coded([self.bytes[b] for b in character.replace(OWN_SPACE, SPACE).encode()])
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of whole texts."""
         cells = [self.cells.findall(SPACE + marked(t)) if t else [] for t in texts]
         self.learn(set().union(*cells))
-        return [np.fromiter(chain.from_iterable(map(self.__getitem__, found)), np.int32) for found in cells]
+        return [np.frombuffer(b"".join(map(self.__getitem__, found)), np.int32) for found in cells]
 
     def forward(self, text: str, start: int, stop: int) -> tuple[list[float], list[tuple[int, int]]]:
         """Best score from ``start`` to each position, and where its last piece began, with its id; pieces begin before ``stop``."""
@@ -160,13 +191,27 @@ class Paths(dict):
             out[i, : len(best)] = best[: self.reach]
         return out
 
-    def chunk(self, text: str, stop: int, start: int, over: int) -> list[int]:
-        """Ids of a chunk entered at ``start`` and left ``over`` code points past ``stop``."""
-        if not (cut := self.cuts(text, stop)):
-            return self.ids(text, start, stop, stop + over)
-        between = self.cells.findall(text[cut[0] : cut[1]])
-        self.learn(between)
-        return [*self.ids(text, start, cut[0], cut[0]), *chain.from_iterable(map(self.__getitem__, between)), *self.ids(text[cut[1] :], 0, stop - cut[1], stop + over - cut[1])]
+    def chunks(self, parts: list[tuple[str, int, int, int]]) -> list[np.ndarray]:
+        """Ids of chunks (text, stop, start, over), each entered at ``start`` and left ``over`` code points past ``stop``."""
+        cuts = [self.cuts(text, stop) for text, stop, *_ in parts]
+        cells = [self.cells.findall(text[cut[0] : cut[1]]) if cut else [] for (text, *_), cut in zip(parts, cuts)]
+        self.learn(set().union(*cells))
+        out = []
+        for (text, stop, start, over), cut, between in zip(parts, cuts, cells):
+            first, last = cut or (stop, stop)
+            ends = [self.ids(text, start, first, first if cut else stop + over), self.ids(text[last:], 0, stop - last, stop + over - last) if cut else []]
+            out.append(np.frombuffer(b"".join((coded(ends[0]), *map(self.__getitem__, between), coded(ends[1]))), np.int32))
+        return out
+
+
+def coded(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
+def lists(arrays: list[np.ndarray], missing: list[bool] | None = None) -> pa.ListArray:
+    """Arrow lists of ids, null where ``missing``."""
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)), mask=None if missing is None else pa.array(missing))
 
 
 def remembered(vocabulary: dict) -> Paths:
@@ -210,9 +255,7 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
         paths = remembered(shared.value)
         for b in slices(batches, "text"):
             texts = b.column("text").to_pylist()
-            found = paths.encode(texts)
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)), mask=pa.array([t is None for t in texts]))
+            ids = lists(paths.encode(texts), [t is None for t in texts])
             yield pa.RecordBatch.from_arrays([b.column("id"), ids], ["id", "ids"])
 
     short = rows.where(length <= chunk).mapInArrow(whole, f"id {kind}, ids array<int>")
@@ -242,8 +285,8 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
     def path(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = remembered(shared.value)
         for b in slices(batches, "text"):
-            found = [paths.chunk(*x, enter, leave) for x, enter, leave in zip(prepared(b), b.column("enter").to_pylist(), b.column("leave").to_pylist())]
-            yield pa.RecordBatch.from_arrays([b.column("id"), b.column("row"), b.column("n"), pa.array(found, pa.list_(pa.int32()))], ["id", "row", "n", "ids"])
+            found = paths.chunks([(*x, enter, leave) for x, enter, leave in zip(prepared(b), b.column("enter").to_pylist(), b.column("leave").to_pylist())])
+            yield pa.RecordBatch.from_arrays([b.column("id"), b.column("row"), b.column("n"), lists(found)], ["id", "row", "n", "ids"])
 
     matrices = chunks.select("row", "n", "text").mapInArrow(transfer, "row long, n int, matrix array<double>")
     states = matrices.groupBy("row").applyInPandas(join, "row long, n int, enter int, leave int")
@@ -261,11 +304,15 @@ def decode(encoded: DataFrame, vocabulary: dict, ids_col: str = "ids", text_col:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelt = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in shared.value["pieces"].items()}
         spelt |= {i: bytes([b]) for b, i in enumerate(shared.value["bytes"])}
+        table = pa.array([spelt.get(i) for i in range(max(spelt) + 1)], pa.large_binary())
         for b in batches:
             column = b.column(ids_col)
-            flat, ends = column.flatten().to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-            texts = [b"".join(map(spelt.__getitem__, flat[i:j].tolist())).decode()[1:] for i, j in zip(ends, ends[1:])]
-            texts = pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
+            ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
+            # The bytes of the pieces lie one after another, so a text is what lies between its first and last piece.
+            pieces = table.take(column.flatten())
+            at = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1][ends]
+            spaced = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(at), pieces.buffers()[2]])
+            texts = pc.if_else(column.is_valid(), pc.utf8_slice_codeunits(spaced.cast(pa.large_string()), 1), None).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in others), texts], [*others, text_col])
 
     return encoded.select(*others).mapInArrow(run, encoded.select(*others).schema.add(text_col, "string"))
