@@ -31,7 +31,7 @@ from tessera.llm.texts import slices
 SPACE, OWN_SPACE = "▁", "\udc81"  # the second, never part of a text, stands for a text's own U+2581
 LETTER = "[A-Za-z\u00c0-\u024f]"
 #: Code points in a chunk, and cells whose paths a Python worker remembers.
-CHUNK, REMEMBERED = 16384, 400_000
+CHUNK, REMEMBERED = 16384, 150_000
 
 
 def load_vocabulary(path: str) -> dict:
@@ -305,7 +305,7 @@ def decode(encoded: DataFrame, vocabulary: dict, ids_col: str = "ids", text_col:
         spelt = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in shared.value["pieces"].items()}
         spelt |= {i: bytes([b]) for b, i in enumerate(shared.value["bytes"])}
         table = pa.array([spelt.get(i) for i in range(max(spelt) + 1)], pa.large_binary())
-        for b in batches:
+        for b in slices(batches, ids_col):
             column = b.column(ids_col)
             ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
             # The bytes of the pieces lie one after another, so a text is what lies between its first and last piece.

@@ -23,11 +23,12 @@ INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes of text, so memory follows the longest text, not the batch."""
+    """The same rows in batches of about ``most`` bytes of text (or list items), so memory follows the longest one, not the batch."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch.schema.field(column).type) else pc.binary_length
+        sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         parts = np.cumsum(sizes, dtype=np.int64) // most
         starts = np.flatnonzero(np.diff(parts, prepend=-1))
         for a, b in zip(starts, [*starts[1:], batch.num_rows]):
