@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.extremes import rows_at_max, rows_at_min
-
 
 def nearest_events(
     events: DataFrame,
@@ -22,9 +20,9 @@ def nearest_events(
     ``direction="forward"`` takes the earliest event time on or after the
     anchor (after it, when not ``inclusive``); ``"backward"`` the latest
     time before it (on or before, when ``inclusive``). Every event at that
-    time is returned. The nearest time per key comes from an aggregation over
-    distinct (key, time) pairs and is matched back with an equi-join, so a
-    key with a very large history is never sorted within one task.
+    time is returned once. The nearest time per key is an aggregate matched
+    back with an equi-join, so a key with a very large history is never
+    sorted within one task.
     """
     a = F.col(anchor_time)
     t = F.col(time)
@@ -34,7 +32,6 @@ def nearest_events(
         cond = t <= a if inclusive else t < a
     else:
         raise ValueError(f"unknown direction {direction!r}")
-    candidates = events.join(anchors.select(key, anchor_time), key).where(cond).drop(anchor_time)
-    times = candidates.select(key, time).distinct()
-    nearest = rows_at_min(times, [key], time) if direction == "forward" else rows_at_max(times, [key], time)
-    return candidates.join(nearest, [key, time], "left_semi")
+    nearest = F.min if direction == "forward" else F.max
+    times = events.join(anchors.select(key, anchor_time), key).where(cond).groupBy(key).agg(nearest(time).alias(time))
+    return events.join(times, [key, time], "left_semi")
