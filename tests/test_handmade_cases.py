@@ -112,7 +112,7 @@ T = dt.datetime
 
 def _click(spark):
     pages = spark.createDataFrame(
-        [(1, "Home", None, None), (3, "Salmon", "Fish", 1), (4, "Kingfish", "Fish", 2), (5, "Tuna", "Fish", 3),
+        [(1, "Home", None, None), (3, "Tin Kettle", "Camp Gear", 1), (4, "Rope Ladder", "Camp Gear", 2), (5, "Oil Lamp", "Camp Gear", 3),
          (12, "Checkout", None, None), (13, "Confirmation", None, None)],
         "page_id int, page_name string, product_category string, product_id int",
     )
@@ -136,9 +136,9 @@ def _click(spark):
 def test_clickstream_funnel_and_visits(spark):
     events, pages = _click(spark)
     funnel = _rows(clickstream.product_funnel(events, pages))
-    assert funnel == [(1, "Salmon", "Fish", 1, 1, 1, 0), (2, "Kingfish", "Fish", 1, 2, 1, 1), (3, "Tuna", "Fish", 0, 0, 0, 0)]
+    assert funnel == [(1, "Tin Kettle", "Camp Gear", 1, 1, 1, 0), (2, "Rope Ladder", "Camp Gear", 1, 2, 1, 1), (3, "Oil Lamp", "Camp Gear", 0, 0, 0, 0)]
     visits = {r.visit_id: r for r in clickstream.visit_summary(events, pages).collect()}
-    assert (visits["v1"].campaign_name, visits["v1"].purchase, visits["v1"].cart_products) == ("Trail Season", 1, "Salmon, Kingfish")
+    assert (visits["v1"].campaign_name, visits["v1"].purchase, visits["v1"].cart_products) == ("Trail Season", 1, "Tin Kettle, Rope Ladder")
     assert (visits["v2"].campaign_name, visits["v2"].purchase, visits["v2"].impressions) == ("New Year Trails", 0, 1)
     assert (visits["v3"].campaign_name, visits["v3"].cart_products, visits["v3"].page_views) == (None, None, 1)
     rate = clickstream.purchase_rate(events, pages).first()

@@ -91,10 +91,10 @@ def test_retail_questions(spark):
 
 def test_flat_product_dimension_skips_orphans(spark):
     tree = spark.createDataFrame(
-        [(1, None, "Womens", "Category"), (2, 1, "Jeans", "Segment"), (3, 2, "Navy Oversized", "Style"), (9, 99, "Lost", "Style")],
+        [(1, None, "Garden", "Category"), (2, 1, "Chairs", "Segment"), (3, 2, "Folding Oak", "Style"), (9, 99, "Lost", "Style")],
         "id bigint, parent_id bigint, level_text string, level_name string",
     )
     prices = spark.createDataFrame([(3, 501, 40), (9, 509, 10)], "id bigint, product_id bigint, price bigint")
     assert _rows(retail.flatten_hierarchy(tree, prices)) == [
-        (501, 40, "Navy Oversized Jeans - Womens", 1, 2, 3, "Womens", "Jeans", "Navy Oversized")
+        (501, 40, "Folding Oak Chairs - Garden", 1, 2, 3, "Garden", "Chairs", "Folding Oak")
     ]
