@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graphs import components
@@ -124,23 +124,10 @@ class Sampler:
         return mix(drawn)
 
 
-def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
-    """(id, class_id, copies) of every row.
+def sign(keyed: DataFrame, idf: np.ndarray) -> DataFrame:
+    """(id, node, bands) of every row: the hashes of its bands of samples, none for a text without words."""
 
-    ``class_id`` is the least id of the row's class and ``copies`` the number
-    of rows with its text. Equal texts always share a class; null and empty
-    texts are equal. Rows without an id are classed like others.
-
-    Texts are told apart by 64-bit hashes. They move only to be compared: each
-    candidate first with one other text of its bands, then with the rest of
-    those from which it is still apart, so a large group of copies costs one
-    comparison a text.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    idf = document_frequencies(rows)
-    kind = dict(rows.dtypes)["id"]
-
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(BANDS * ROWS)
         for b in slices(batches, "text"):
             bands = []
@@ -152,13 +139,31 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
                 bands.append(key.view(np.int64))
             yield pa.RecordBatch.from_arrays([b.column("id"), b.column("node"), pa.array(bands, pa.list_(pa.int64()))], ["id", "node", "bands"])
 
+    return keyed.mapInArrow(run, f"id {dict(keyed.dtypes)['id']}, node long, bands array<long>")
+
+
+def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
+    """(id, class_id, copies) of every row.
+
+    ``class_id`` is the least id of the row's class and ``copies`` the number
+    of rows with its text. Equal texts always share a class; null and empty
+    texts are equal. Rows without an id are classed like others.
+
+    Texts are told apart by 64-bit hashes. They move only to be compared: each
+    candidate first with one other text of its bands, then with up to three
+    more from which it is still apart, so a large group of copies costs one
+    comparison a text. What bands of many texts leave open after that goes
+    through an exact filter (``between_classes``), so no candidate is skipped.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    idf = document_frequencies(rows)
     keyed = rows.withColumn("node", F.xxhash64("text"))
-    signed = keyed.mapInArrow(sign, f"id {kind}, node long, bands array<long>").checkpoint()
+    signed = sign(keyed, idf).checkpoint()
 
     banded = signed.select("node", F.explode("bands").alias("band")).distinct()
     orders = [F.col("node").bitwiseXOR(F.col("band")).bitwiseXOR(F.lit(m)) for m in MASKS]
     ends = [f(o).bitwiseXOR(F.col("band")).bitwiseXOR(F.lit(m)) for o, m in zip(orders, MASKS) for f in (F.min, F.max)]
-    pivots = banded.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(*ends)).alias("pivots")).where("n > 1")
+    pivots = banded.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(*ends)).alias("pivots")).where("n > 1").checkpoint()
     pairs = (
         banded.join(pivots, "band")
         .select("node", F.explode("pivots").alias("pivot"))
@@ -178,7 +183,14 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
         .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
         .select("a", "b")
     )
-    roots = components(found.union(compare(keyed, left, idf, threshold)))
+    found = found.union(compare(keyed, left, idf, threshold))
+    roots = components(found)
+    # Pivots have met every text of their bands; in larger bands the others may still miss a link to each other.
+    met = banded.join(pivots.where("n > size(pivots) + 1"), "band").where("not array_contains(pivots, node)")
+    met = met.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    apart = met.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    unsure = met.join(apart, "band", "left_semi").select("node", "root").distinct().checkpoint()
+    roots = components(found.union(compare(keyed, between_classes(keyed, unsure, idf, threshold), idf, threshold)))
 
     texts = signed.groupBy("node").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     texts = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -204,6 +216,40 @@ def only(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
     return keyed.mapInArrow(run, keyed.schema)
 
 
+def between_classes(keyed: DataFrame, unsure: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """The pairs (a, b) among ``unsure`` (node, root) with different roots whose texts can be similar enough.
+
+    Prefix filter: put the shingles of every text in one order, rare ones
+    first. The first shingle that two similar texts share has, in each of them,
+    at least ``threshold`` of the weight from there on, and both rests must
+    hold the overlap that the similarity needs. Only texts outside the most
+    frequent class of a shingle look for partners, so a large class is never
+    joined with itself.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text"):
+            sets = [(shingles.view(np.int64), weights(shingles, counts, idf)) for shingles, counts in shingle_sets(b.column("text"))]
+            columns = [pa.array([x[i] for x in sets], pa.list_(kind)) for i, kind in enumerate((pa.int64(), pa.float64()))]
+            totals = pa.array([float(weight.sum()) for _, weight in sets], pa.float64())
+            yield pa.RecordBatch.from_arrays([b.column("node"), totals, *columns], ["node", "total", "shingle", "weight"])
+
+    texts = only(keyed.select("node", "text"), unsure).join(unsure.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    sets = texts.mapInArrow(run, "node long, total double, shingle array<long>, weight array<double>").checkpoint()
+    items = sets.select("node", "total", F.inline(F.arrays_zip("shingle", "weight")))
+    shared = items.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    onward = Window.partitionBy("node").orderBy("n", "shingle").rowsBetween(0, Window.unboundedFollowing)
+    prefix = items.join(shared, "shingle").withColumn("rest", F.sum("weight").over(onward)).where(F.col("rest") >= F.col("total") * threshold - 1e-6)
+    prefix = prefix.join(unsure, "node").select("shingle", "node", "root", "total", "rest").checkpoint()
+
+    most = prefix.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("most"))
+    asks = prefix.join(most.where("roots > 1"), "shingle").where("root != most").drop("roots", "most")
+    x, y = asks.alias("x"), prefix.alias("y")
+    enough = F.least("x.rest", "y.rest") >= (F.col("x.total") + F.col("y.total")) * (threshold / (1 + threshold)) - 1e-6
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & enough)
+    return pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct().checkpoint()
+
+
 def compare(keyed: DataFrame, pairs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are similar enough.
 

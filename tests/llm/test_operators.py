@@ -227,6 +227,32 @@ def test_near_duplicates_against_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.classes(no_docs).count() == 0
 
 
+def test_large_bands_lose_no_link(spark):
+    """Many pairs of near copies that all share a long passage, so that most bands hold texts of many classes."""
+    shared = words(110, 7)
+    texts = [f"{shared} {words(70, 500 + k)} {end}" for k in range(60) for end in ("first", "second")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    of = {x["doc_id"]: x["class_id"] for x in near_duplicates.classes(docs).collect()}
+    assert of == {i: i - i % 2 for i in range(120)}
+
+
+def test_filter_between_classes_keeps_every_similar_pair(spark):
+    r, texts = random.Random(4), []
+    for k in range(12):
+        base = words(60, 900 + k % 4).split()
+        for _ in range(5):
+            texts.append(" ".join("changed" if r.random() < 0.02 else w for w in base))
+    texts = sorted(set(texts))
+    idf = np.ones(near_duplicates.COUNTERS)
+    keyed = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    roots = {i: i % 7 for i in range(len(texts))}
+    unsure = spark.createDataFrame(list(roots.items()), "node long, root long")
+    got = {tuple(x) for x in near_duplicates.between_classes(keyed, unsure, idf, 0.8).collect()}
+    sets = [(s, near_duplicates.weights(s, n, idf)) for s, n in near_duplicates.shingle_sets(pa.array(texts))]
+    want = {(a, b) for a in roots for b in range(a) if roots[a] != roots[b] and near_duplicates.similarity(sets[a], sets[b]) >= 0.8}
+    assert want and want <= got and all(roots[a] != roots[b] for a, b in got)
+
+
 def test_benchmark_passages(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(i, words(20 + i, 50 + i)) for i in range(8)] + [(8, None), (9, "")], "item_id long, text string")
     item = items.where("item_id = 5").first()["text"]
