@@ -69,8 +69,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """License notices in every document."""
-    return licenses.scan(read(spark, data_dir, "documents"), licenses.notices(spark))
+    """License notices and full license texts in every document."""
+    return licenses.scan(read(spark, data_dir, "documents"), licenses.templates(spark))
 
 
 def vocabulary(path: str | None = None) -> dict:

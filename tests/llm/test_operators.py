@@ -206,6 +206,19 @@ def test_license_notices(spark, odd_docs, no_docs):
     assert licenses.scan(docs, licenses.notices(spark).limit(0)).count() == 0
 
 
+def test_short_notices_and_full_license_texts(spark):
+    """Made-up documents around real license wordings."""
+    full = {r["license"]: r["text"] for r in licenses.templates(spark).collect() if len(r["text"]) > 600}
+    wanted = ["all-rights-reserved", "MIT", "BSD-3-Clause", "CC-BY-SA-4.0", "LGPL-2.1", "AGPL-3.0"]
+    lines = ["All rights reserved.", "Released under the MIT License.", "Licensed under the BSD 3-Clause License.", "Licensed under CC BY-SA 4.0.", "licensed under the GNU Lesser General Public License, version 2.1.", "licensed under the GNU Affero General Public License, version 3."]
+    # Many surroundings, so that winnowing would discard the only shingle of three words in some.
+    rows = [(name, f"{words(5, 10 * k + i)} {line} {words(5, 999 - k - i)}") for i, (name, line) in enumerate(zip(wanted, lines)) for k in range(12)]
+    rows += [(name, f"{words(5, 1)} {full[name]} {words(5, 2)}") for name in ("MIT", "BSD-2-Clause", "Apache-2.0", "GPL-2.0")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["license"]) for r in licenses.scan(docs, licenses.templates(spark)).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_near_duplicates_against_brute_force(spark, odd_docs, no_docs):
     r, texts = random.Random(8), []
     for k in range(25):
