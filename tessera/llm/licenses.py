@@ -6,7 +6,7 @@ least is kept. An inverted index leads from fingerprints to templates. Notices
 are short, and winnowing could discard all that a text shares with them, so they
 are looked up by every shingle. Where a text has as many fingerprints of a
 template as a match must have, the two are aligned; coverage is the share of
-the template that matches.
+matched words among those of the template and the unmatched ones between them.
 """
 
 from __future__ import annotations
@@ -167,7 +167,7 @@ class Index:
             matched, first, last = align(own, part)
             passage = part[first : last + 1]
             if (
-                matched >= self.coverage * len(own)
+                matched >= self.coverage * (len(own) + len(passage) - matched)
                 and np.isin(self.numbers[t], passage).all()
                 and (np.isin(self.elements, passage) == np.isin(self.elements, own)).all()
             ):
@@ -187,7 +187,7 @@ class Index:
         for t in np.flatnonzero(np.bincount(owner, minlength=len(self.names)) >= self.least).tolist():
             for matched, first, last in self.passages(t, text, places[source[owner == t]]):
                 missed = len(self.words[t]) + last - first + 1 - 2 * matched
-                found.append((missed - matched, t, matched / len(self.words[t]), first, last))
+                found.append((missed - matched, t, matched / (matched + missed), first, last))
         free, kept = np.ones(len(text), bool), []
         for _, t, share, first, last in sorted(found):
             if free[first : last + 1].all():

@@ -219,6 +219,17 @@ def test_short_notices_and_full_license_texts(spark):
     assert got == [(i, name) for i, (name, _) in enumerate(rows)]
 
 
+def test_licenses_with_similar_names_are_told_apart(spark):
+    lesser = "licensed under the GNU Lesser General Public License, version 3."
+    texts = [lesser, lesser.replace("Lesser", "Affero"), lesser.replace("Lesser ", ""), "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 7.0."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r["doc_id"], r["license"]) for r in licenses.scan(docs, licenses.templates(spark)).collect())
+    assert got == [(0, "LGPL-3.0"), (1, "AGPL-3.0"), (2, "GPL-3.0"), (3, "CC-BY-NC-4.0")]
+    general = licenses.templates(spark).where("license in ('GPL-3.0', 'CC-BY-4.0')")
+    got = {(r["doc_id"], r["license"]): r["coverage"] for r in licenses.scan(docs, general).collect()}
+    assert got[2, "GPL-3.0"] == 1 and got[0, "GPL-3.0"] < 1 and (3, "CC-BY-4.0") not in got
+
+
 def test_near_duplicates_against_brute_force(spark, odd_docs, no_docs):
     r, texts = random.Random(8), []
     for k in range(25):
