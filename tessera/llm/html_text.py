@@ -1,11 +1,11 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that each block element becomes one line. Text lengths
-are summed over a sliding window of lines; text surges where the sum passes a
-threshold and dives where it falls to nothing, and what lies between is kept.
-Lines of menus, page headers and footers, sidebars, notices, adverts, forms
-and reader comments count as empty, as do lines outside the article where the
-page marks one, and link text adds no length elsewhere.
+Markup is stripped so that each block element becomes one line. Lines of
+menus, page headers and footers, sidebars, notices, adverts, forms and reader
+comments are left out, as are lines outside the article where the page marks
+one. Elsewhere text lengths without links are summed over a sliding window of
+lines: text surges where the sum passes a threshold and dives where it falls to
+nothing, and every line from the first surge's stretch to the last one's is kept.
 """
 
 from __future__ import annotations
@@ -108,23 +108,22 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
 def main_text(page: str | None) -> str:
     """Blocks of the article joined by an empty line; white space inside a block is one space."""
     found = lines(page or "")
-    marked = any(within and not aside for _, _, within, aside in found)
-    if marked:
-        weights = [len(text) * (within and not aside) for text, _, within, aside in found]
-    else:
-        weights = [(len(text) - linked) * (not aside) for text, linked, _, aside in found]
+    if any(within and not aside for _, _, within, aside in found):
+        return "\n\n".join(text for text, _, within, aside in found if within and not aside)
+    found = [x for x in found if not x[3]]
+    weights = [len(text) - linked for text, linked, _, _ in found]
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
-    surge = 1 if marked else min(SURGE, max(sums, default=0) / 2)
-    spans, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if start is None and total and total >= surge:
-            start = i
-        elif start is not None and not total:
-            spans.append((start, i))
-            start = None
-    most = max((sum(weights[a:b]) for a, b in spans), default=0)
-    kept = [i for a, b in spans if marked or 4 * sum(weights[a:b]) >= most for i in range(a, b) if weights[i]]
-    return "\n\n".join(found[i][0] for i in kept)
+    surge = min(SURGE, max(sums, default=0) / 2)
+    surges = [i for i, total in enumerate(sums) if total and total >= surge]
+    if not surges:
+        return ""
+    first, end = surges[0], surges[-1] + 1
+    while any(weights[max(0, first - WINDOW) : first]):
+        first -= 1
+    while any(weights[end : end + WINDOW]):
+        end += 1
+    filled = [i for i in range(first, end) if weights[i]]
+    return "\n\n".join(x[0] for x in found[filled[0] : filled[-1] + 1])
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -83,6 +83,17 @@ def test_main_text(spark):
     assert html_text.extract(pages.limit(0)).count() == 0
 
 
+def test_main_text_without_an_article_element_is_whole():
+    long = f"{words(120, 5)}."
+    story = ["Heading", "By A. Writer", "Monday", long, "A linked line", long, "Short.", "The closing words."]
+    blocks = [f"<p>{x}</p>" for x in story]
+    blocks[4] = f"<p><a href=x>{story[4]}</a></p>"
+    between = "<div class=ad>Buy this</div>" * 4 + "<form><p>Name</p><p>Address</p></form><nav><p>Menu</p></nav>"
+    menu = "<ul><li><a href=a>One</a></li><li><a href=b>Two</a></li><li><a href=c>Three</a></li></ul>"
+    page = f"<body>{menu}<div>{''.join(blocks[:6])}{between}{''.join(blocks[6:])}</div>{menu}</body>"
+    assert html_text.main_text(page) == "\n\n".join(story)
+
+
 def test_archive_derivatives_link_to_their_source(spark, tmp_path):
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>caf\xe9</p><p>x</p>"
     rows = [("<urn:uuid:1>", "http://a.example", "2026-01-01T00:00:00Z", block), ("<urn:uuid:2>", None, None, None), ("<urn:uuid:3>", "u", "d", b"HTTP/1.1 404 No\r\n\r\nx")]
