@@ -4,7 +4,8 @@ Input rows are WARC ``response`` records: ``record_id``, ``target_uri``,
 ``date`` (as in the record's headers) and ``block``, the HTTP message as
 bytes. Each gives a ``metadata`` record about the response and, if it is a
 successful HTML or text response, a ``conversion`` record with its plain text.
-Both keep the source's address and date and refer to its record id.
+Both keep the source's address and date and refer to its record id; the metadata
+holds all HTTP headers. Text is taken from the body with its codings undone.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -30,28 +32,80 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def parse_http(block: bytes) -> tuple[int, dict[str, str], bytes]:
-    """Status (0 if unreadable), headers by lower-case name, and body of an HTTP message."""
+def parse_http(block: bytes) -> tuple[int, list[tuple[str, str]], bytes]:
+    """Status (0 if unreadable), headers in order with lower-case names, and body of an HTTP message."""
     head, _, body = block.partition(b"\r\n\r\n")
-    first, *rest = head.decode("latin-1").split("\r\n")
+    first, *rest = re.sub(r"\r\n[ \t]+", " ", head.decode("latin-1")).split("\r\n")
     status = re.match(r"HTTP/\S+ (\d{3})", first)
     if not status:
-        return 0, {}, block
+        return 0, [], block
     pairs = (x.partition(":") for x in rest if ":" in x)
-    return int(status[1]), {k.strip().lower(): v.strip() for k, _, v in pairs}, body
+    return int(status[1]), [(k.strip().lower(), " ".join(v.split())) for k, _, v in pairs], body
+
+
+def join_chunks(data: bytes) -> bytes:
+    """The body sent in chunks; what does not start with a chunk was joined before it was archived."""
+    out, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n").match(data, at):
+        at = size.end() + int(size[1], 16)
+        out.append(data[size.end() : at])
+        if not out[-1]:
+            break
+        at += 2
+    return b"".join(out) if out else data
+
+
+def decompress(data: bytes, coding: str) -> bytes | None:
+    """The data before a content coding was applied, as far as it goes if cut off; null if it cannot be read."""
+    if coding in ("", "identity") or not data:
+        return data
+    out = []
+    try:
+        if coding in ("gzip", "x-gzip"):
+            while data.startswith(b"\x1f\x8b"):
+                part = zlib.decompressobj(31)
+                out.append(part.decompress(data))
+                data = part.unused_data
+            return b"".join(out) if out else data  # without the mark it was archived as plain data
+        if coding == "deflate":
+            # Some servers leave out the zlib header.
+            wrapped = data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0
+            return zlib.decompressobj(15 if wrapped else -15).decompress(data)
+        if coding in ("br", "zstd"):
+            with pa.CompressedInputStream(pa.BufferReader(data), {"br": "brotli"}.get(coding, coding)) as stream:
+                while part := stream.read(1 << 16):
+                    out.append(part)
+            return b"".join(out)
+    except (zlib.error, OSError):
+        return b"".join(out) or None
+    return None
+
+
+def decoded(http: dict[str, str], body: bytes) -> bytes | None:
+    """The body with transfer and content codings undone, the last applied first."""
+    codings = [c.strip().lower() for name in ("content-encoding", "transfer-encoding") for c in http.get(name, "").split(",")]
+    for coding in reversed(codings):
+        body = join_chunks(body) if coding == "chunked" else decompress(body, coding)
+        if body is None:
+            return None
+    return body
 
 
 def derive_one(record_id: str, target_uri: str | None, date: str | None, block: bytes | None) -> list[tuple]:
     """The derived records of one response. Their ids follow from the source's, so a repeated run gives the same."""
     block = block or b""
-    status, http, body = parse_http(block)
+    status, fields, body = parse_http(block)
+    http: dict[str, str] = {}
+    for k, v in fields:
+        http[k] = f"{http[k]}, {v}" if k in http and k.endswith("-encoding") else v
     source = {"WARC-Refers-To": record_id, "WARC-Target-URI": target_uri, "WARC-Date": date}
     kind = http.get("content-type", "")
     charset = re.search(r"charset=[\"']?([\w-]+)", kind, re.I)
     about = {"http-status": str(status), "content-type": kind, "payload-length": str(len(body)), "payload-digest": digest(body), "block-digest": digest(block)}
-    about |= {f"http-{k}": v for k, v in http.items() if k in ("content-language", "last-modified", "server", "location")}
-    texts = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in about.items()))]
-    if 200 <= status < 300 and re.match(r"text/|application/xhtml", kind, re.I):
+    described = [*about.items(), *((f"http-{k}", v) for k, v in fields)]
+    texts = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in described))]
+    readable = 200 <= status < 300 and re.match(r"text/|application/xhtml", kind, re.I)
+    if readable and (body := decoded(http, body)) is not None:
         try:
             page = body.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:

@@ -3,9 +3,11 @@
 All texts, pages and credentials here are made up for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +109,21 @@ def test_archive_derivatives_link_to_their_source(spark, tmp_path):
     assert spark.read.option("wholetext", "true").text(str(tmp_path / "warc")).where("value like 'WARC/1.0%'").count() > 0
 
 
+def test_archive_keeps_all_headers_and_undoes_codings():
+    page = "<p>café</p>".encode() * 50
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(x), x) for x in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    bodies = {"Content-Encoding: gzip\r\nTransfer-Encoding: chunked": chunks, "Content-Encoding: deflate": zlib.compress(page), "Content-Encoding: gzip": page}
+    bodies["Content-Encoding: br"] = pa.compress(page, "brotli", asbytes=True)
+    for headers, body in bodies.items():
+        block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Own: 1\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n{headers}\r\n\r\n".encode() + body
+        about, text = (r[-1] for r in warc.derive_one("<urn:uuid:1>", None, None, block))
+        assert text == "\n".join(["café"] * 50)
+        for line in ("x-own: 1", "set-cookie: a", "set-cookie: b", *headers.split("\r\n")):
+            assert f"http-{line.lower()}\r\n" in about
+    assert len(warc.derive_one("<urn:uuid:1>", None, None, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: unknown\r\n\r\nx")) == 1
+
+
 def test_fingerprints_follow_edits(spark, odd_docs, no_docs):
     made = spark.createDataFrame([(i * 3, words(i % 50, i)) for i in range(300)], "doc_id long, text string")
     for docs in (made, odd_docs):
