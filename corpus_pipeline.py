@@ -24,20 +24,28 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("quality of the text") >= 0.3).select(*docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``, stored so that it stays the same: ids can be null or repeated."""
+    path = f"{shared_root(spark)}/rows-{uuid.uuid4()}"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_a_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate class; of equal rows with that id, one."""
-    ids = near_duplicates.classes(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.min("class_id").alias("least")).checkpoint()
-    copies = ids.where("least < doc_id").select("doc_id")
-    repeated = ids.where("n > 1 and not coalesce(least < doc_id, false)").select(F.col("doc_id").alias("again"))
-    same = F.col("doc_id").eqNullSafe(F.col("again"))
-    kept = docs.join(copies, "doc_id", "left_anti")
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").distinct())
+    """The document with the least id of each near-duplicate class; those without an id come last."""
+    rows = with_row_keys(spark, docs)
+    classes = near_duplicates.classes(rows, id_col="row_key").select("row_key", "class_id")
+    known = classes.join(rows.select("row_key", "doc_id"), "row_key").checkpoint()
+    first = known.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key"))
+    copies = known.select("row_key").join(first, "row_key", "left_anti")
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontamination.find(docs, jobs.read(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = with_row_keys(spark, docs)
+    found = decontamination.find(rows, jobs.read(spark, sf_dir, "benchmark"), id_col="row_key")
+    return rows.join(found.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

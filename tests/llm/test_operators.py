@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import decontamination, fingerprints, html_text, jobs, licenses, near_duplicates, pieces, quality, secrets, sharding, warc
 from tessera.llm.texts import shingle_hashes, word_hashes
 
@@ -317,3 +318,15 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert (got[0, 5]["first_word"], got[0, 5]["n_words"]) == (300, 25) and got[0, 5]["similarity"] == pytest.approx(1)
     assert decontamination.find(odd_docs, items).count() == decontamination.find(no_docs, items).count() == 0
     assert decontamination.find(docs, items.limit(0)).count() == 0
+
+
+def test_pipeline_judges_rows_without_or_with_repeated_ids_by_their_own_text(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    item = jobs.read(spark, folder, "benchmark").where("length(text) > 100").first()["text"]
+    clean, other = words(60, 71), words(60, 72)
+    docs = spark.createDataFrame([(None, item), (1, item), (1, clean), (None, other)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, folder).collect()
+    assert {tuple(r) for r in kept} == {(1, clean), (None, other)} and len(kept) == 2
+    docs = spark.createDataFrame([(None, clean), (3, clean), (2, clean), (3, other), (3, other), (None, item)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_a_kind(spark, docs, folder).collect()
+    assert {tuple(r) for r in kept} == {(2, clean), (3, other), (None, item)} and len(kept) == 3
