@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, fingerprints, html_text, licenses, near_duplicates, pieces, quality, secrets, sharding
+from tessera.llm import alignment, decontamination, fingerprints, html_text, licenses, near_duplicates, pieces, quality, search, secrets, sharding, shingle_join
 from tessera.operators.storage import shared_root
 from tessera.sources.tables import table_path
 
@@ -90,3 +90,19 @@ def encode_texts(docs: DataFrame, vocab: dict) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as vocabulary ids, decoded again as a proof."""
     return encode_texts(read(spark, data_dir, "documents"), vocabulary())
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item: where its subject is covered, copied or not."""
+    return search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level vocabulary of 50,000 entries and that of 32,000 pieces cut every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align(read(spark, data_dir, "documents"), *files)
+
+
+def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of every document over links between texts that share 85 percent of their runs of four words."""
+    return shingle_join.link(read(spark, data_dir, "documents"))

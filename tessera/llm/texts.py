@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 #: Rows of a query set (benchmark items, templates) that go to every task in one pass.
 AT_ONCE = 5000
+#: Bytes between words, and bytes with A to Z in lower case.
+SPACES = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
+LOWER = np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -54,25 +57,30 @@ def word_hashes(texts: pa.Array, marks: bool = False) -> tuple[np.ndarray, np.nd
     """Word hashes of all texts in a row, and the offsets of each text's words (null: none).
 
     With ``marks``, case counts and runs of other signs than letters and digits are words of their own.
+    """
+    texts = pc.fill_null(texts, "")
+    return run_hashes(pc.replace_substring_regex(texts, r"([^\p{L}\p{M}\p{N}\s]+)", r" \1 ") if marks else pc.utf8_lower(texts))
+
 
-    A word's hash is a polynomial of its bytes, read off running sums over the
+def run_hashes(texts: pa.Array, apart: np.ndarray = SPACES, fold: np.ndarray = np.arange(256)) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of bytes that are not ``apart``, read as ``fold`` maps them, and the offsets of each text's runs (null: none).
+
+    A run's hash is a polynomial of its bytes, read off running sums over the
     bytes of all texts, so no word becomes a Python object.
     """
-    texts = pc.fill_null(texts, "")
-    texts = pc.replace_substring_regex(texts, r"([^\p{L}\p{M}\p{N}\s]+)", r" \1 ") if marks else pc.utf8_lower(texts)
-    texts = texts.cast(pa.large_string())
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or ends[-1] == ends[0]:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    inside = ~apart[data]
     cut = np.zeros(len(data) + 1, bool)  # a text or a space ends before this byte
     cut[ends] = True
     first = np.flatnonzero(inside & (cut[:-1] | np.concatenate(([True], ~inside[:-1]))))
     last = np.flatnonzero(inside & (cut[1:] | np.concatenate((~inside[1:], [True])))) + 1
     powers = np.cumprod(np.full(len(data), MULTIPLIER))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * powers)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[fold][data] * powers)))
     unshift = np.cumprod(np.full(len(data), INVERSE))
     return mix((sums[last] - sums[first]) * unshift[first]), np.searchsorted(first, ends)
 
