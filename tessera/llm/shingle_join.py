@@ -6,7 +6,7 @@ or through others, form a component. The join is exact: no link is missed.
 
 * Most texts share too few n-grams with the rest of the corpus for any link.
   Counting a quarter of all n-grams, chosen by hash, shows which (``linkable``).
-* The n-grams of the others get one order, frequent ones first. Sets of linked
+* The n-grams of the others get one order, the most frequent ones first. Sets of linked
   texts share one of their rarest n-grams, so each set meets the least one with
   which it shares any of these, and the sets that meet are joined through a
   tree in which equal beginnings are stored once (``Tree``).
@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from tessera.llm.graphs import components
 from tessera.llm.texts import LOWER, SPACES, mix, run_hashes, shingle_hashes, slices
 
-#: Bits of an n-gram's hash below its frequency class, and n-grams of sets that are joined in one tree.
-HASH_BITS, TREE = 58, 1 << 16
+#: Bits of an n-gram's hash; its frequency class stands above them.
+HASH_BITS = 58
+HASH = np.int64((1 << HASH_BITS) - 1)
+#: Sets that hold an n-gram from which on its frequency is told, and n-grams of sets that are joined in one tree.
+OFTEN, TREE = 16, 1 << 16
 
 
 def ngram_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -64,23 +67,30 @@ def linkable(signed: DataFrame, percent: int) -> DataFrame:
     return sets.join(missing, "node", "left").where(can).select("key", "node", "n")
 
 
+def small(table: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A stored table of a few numbers a row, sent to every task if it has at most ``most`` rows and joined by a shuffle if not."""
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def ordered_sets(rows: DataFrame, some: DataFrame, width: int) -> DataFrame:
-    """(node, n, ngrams) of the chosen sets: the n-grams that others of them hold too, frequent ones first."""
+    """(node, n, ngrams) of the chosen sets, with the n-grams in one order: the higher their class of frequency, the earlier."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for b in slices(batches, "text"):
             fresh = [i for i, node in enumerate(b.column("node").to_pylist()) if node not in seen and not seen.add(node)]
             b = b.take(pa.array(fresh, pa.int64()))
-            yield pa.RecordBatch.from_arrays([b.column("node"), b.column("n"), pa.array(ngram_sets(b.column("text"), width), pa.list_(pa.int64()))], ["node", "n", "ngrams"])
+            sets = [np.unique(s & HASH) for s in ngram_sets(b.column("text"), width)]
+            yield pa.RecordBatch.from_arrays([b.column("node"), b.column("n"), pa.array(sets, pa.list_(pa.int64()))], ["node", "n", "ngrams"])
 
-    texts = rows.select("key", "text").join(some, "key").select("node", "n", "text")
+    texts = rows.select("key", "text").join(small(some), "key").select("node", "n", "text")
     sets = texts.mapInArrow(run, "node long, n long, ngrams array<long>").dropDuplicates(["node"]).checkpoint()
-    items = sets.select("node", "n", F.explode("ngrams").alias("ngram"))
-    shared = items.groupBy("ngram").agg(F.count("*").alias("sets")).where("sets > 1")
-    rank = F.expr(f"shiftleft(cast(least(floor(log2(sets)), 31) as bigint), {HASH_BITS}) | (ngram & {(1 << HASH_BITS) - 1}L)")
-    ranked = items.join(shared, "ngram").select("node", "n", rank.alias("ngram"))
-    return ranked.groupBy("node", "n").agg(F.sort_array(F.collect_list("ngram"), asc=False).alias("ngrams"))
+    items = sets.select("node", F.explode("ngrams").alias("ngram"))
+    often = items.groupBy("ngram").agg(F.count("*").alias("sets")).where(F.col("sets") >= OFTEN).checkpoint()
+    ranked = F.expr(f"shiftleft(cast(least(floor(log2(sets)), 31) as bigint), {HASH_BITS}) | ngram")
+    known = items.join(small(often), "ngram").groupBy("node").agg(F.collect_list("ngram").alias("plain"), F.collect_list(ranked).alias("ranked"))
+    others = F.when(F.col("plain").isNull(), F.col("ngrams")).otherwise(F.concat(F.array_except("ngrams", "plain"), "ranked"))
+    return sets.join(known, "node", "left").select("node", "n", F.sort_array(others, asc=False).alias("ngrams"))
 
 
 def can_link(a: Column, b: Column, overlap: Column, percent: int) -> Column:
@@ -202,9 +212,9 @@ def link(docs: DataFrame, width: int = 4, percent: int = 85, id_col: str = "doc_
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
     signed = sign(rows, width).checkpoint()
-    sets = ordered_sets(rows, linkable(signed, percent), width).checkpoint()
+    sets = ordered_sets(rows, linkable(signed, percent).checkpoint(), width).checkpoint()
 
-    # The rarest n-grams of a set: one more than it can lack. Those that no other set holds are left out already.
+    # The rarest n-grams of a set: one more than it can lack.
     rare = F.expr(f"size(ngrams) - cast(ceil(n * {percent} / 100) as int) + 1")
     rarest = sets.where(rare > 0).select("node", "n", F.posexplode("ngrams").alias("at", "ngram"), F.size("ngrams").alias("held"), rare.alias("rare"))
     rarest = rarest.where("at >= held - rare").select("ngram", "node", "n", (F.col("at") + 1).alias("rest"))
