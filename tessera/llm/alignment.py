@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -27,6 +26,8 @@ from tessera.llm.texts import slices
 #: A pair is one number: A's id, then B's in the lower half.
 SHIFT, MASK_B = 32, (1 << 32) - 1
 ID_B = f"pair & {MASK_B}L"
+#: How byte-level vocabularies cut a text before they merge.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair with more than this share of all pair links goes to every task; there are at most as many such pairs as its inverse.
 OFTEN = 1 / (1 << 17)
 ENCODED = "id {id}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, same array<int>, times array<int>, pairs array<long>, pair_times array<int>"
@@ -48,12 +49,17 @@ class Vocabularies:
 
     @cached_property
     def a(self):
-        from tokenizers import Tokenizer
+        """An encoder that merges in the order of the ids, which for this kind of vocabulary is the order of its merges."""
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(self.byte_level)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        with open(self.byte_level, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        ids = [model["vocab"]["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")] for pair in model["merges"]]
+        if ids != sorted(ids):
+            raise ValueError(f"the ids in {self.byte_level} are not in the order of its merges")
+        single = set(byte_of_sign())
+        ranks = {self.bytes_a[i]: i for i in ids} | {self.bytes_a[i]: i for entry, i in model["vocab"].items() if entry in single}
+        return tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def b(self):
@@ -135,13 +141,13 @@ def encode(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id"
         for batch in slices(batches, "text"):
             texts = batch.column("text").to_pylist()
             full = [t for t in texts if t]
-            ids = zip(v.a.encode_batch_fast([f" {t}" for t in full], add_special_tokens=False), v.b.encode(full, num_threads=1))
+            ids = zip((v.a.encode_to_numpy(f" {t}") for t in full), v.b.encode(full, num_threads=1))
             out = []
             for t in texts:
                 got = None
                 if t:
                     a, b = next(ids)
-                    got = v.align(t, np.array(a.ids, np.int64), np.array(b, np.int64))
+                    got = v.align(t, a.astype(np.int64), np.array(b, np.int64))
                 out.append(got or NOTHING)
             kinds = (*[pa.int64()] * 4, pa.string(), *[pa.list_(k) for k in (pa.int32(), pa.int32(), pa.int64(), pa.int32())])
             columns = [pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)]
