@@ -105,8 +105,8 @@ def parts(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray, n_docs: int
         return Part(*(np.concatenate(x) for x in (docs, terms, factors))), pa.concat_arrays(ids)
 
     size = 0
-    for b in slices(batches, "text"):
-        for b in (b.slice(i, PART) for i in range(0, b.num_rows, PART)):
+    for some in slices(batches, "text"):
+        for b in [some.slice(i, PART) for i in range(0, some.num_rows, PART)]:
             if size + b.num_rows > PART:
                 yield flush()
                 ids, docs, terms, factors, size = [], [], [], [], 0
