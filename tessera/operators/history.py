@@ -77,3 +77,17 @@ def first_times(df: DataFrame, key: str, time: str, state: str, states: dict[str
     return df.groupBy(key).agg(
         *[F.min(F.when(F.col(state) == v, F.col(time))).alias(name) for name, v in states.items()]
     )
+
+
+def version_at(events: DataFrame, versions: DataFrame, key: str, time: str, since: str) -> DataFrame:
+    """Each event with the columns of its key's version that was valid at ``time``.
+
+    A version holds from ``since`` (inclusive) until the key's next version;
+    repeated version rows change nothing. Events before the first version, or
+    whose key has none, are left out. Turning versions into periods first means
+    that an event meets one version only, so nothing is regrouped after the join.
+    """
+    following = Window.partitionBy(key).orderBy(since)
+    periods = versions.distinct().withColumn("_until", F.lead(since).over(following))
+    valid = (F.col(time) >= F.col(since)) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
+    return events.join(periods, key).where(valid).drop("_until", since)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.calendar import month_start
 from tessera.functions.numeric import percent, round_half_away
 from tessera.operators.funnel import item_funnel
+from tessera.operators.history import version_at
 from tessera.operators.intervals import interval_join, interval_label
 from tessera.operators.ranking import top_k
 from tessera.operators.storage import replace_table, table_root
@@ -239,6 +240,81 @@ def visit_summary(events: DataFrame, page_hierarchy: DataFrame, campaigns=CAMPAI
     )
 
 
+def user_profiles(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Visits and purchases of every user across their cookies, and the visits it took to the first purchase.
+
+    A visit belongs to whoever had its cookie on the day it started. Users
+    without visits have zeros; ``visits_to_purchase`` counts the visits up to
+    and including the first that purchased, NULL if none did.
+    """
+    visits = events.groupBy("visit_id").agg(
+        F.min("event_time").alias("start"),
+        F.array_min(F.collect_set("cookie_id")).alias("cookie_id"),
+        F.max(F.col("event_type") == PURCHASE).alias("purchased"),
+    )
+    owned = version_at(visits.withColumn("day", F.to_date("start")), users, "cookie_id", "day", "start_date")
+    owned = owned.select("user_id", "start", "purchased")
+    totals = owned.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if("purchased").alias("purchases"),
+        F.min("start").alias("first_visit"),
+        F.min(F.when(F.col("purchased"), F.col("start"))).alias("first_purchase"),
+    )
+    until = totals.where(F.col("first_purchase").isNotNull()).select("user_id", "first_purchase")
+    leading = owned.join(until, "user_id").where(F.col("start") <= F.col("first_purchase"))
+    leading = leading.groupBy("user_id").agg(F.count(F.lit(1)).alias("visits_to_purchase"))
+    every = users.select("user_id").distinct().join(totals, "user_id", "left").join(leading, "user_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("visits", "purchases")]
+    return every.select("user_id", *counts, "first_visit", "first_purchase", "visits_to_purchase")
+
+
+USER_PROFILES_SQL = """
+WITH v AS (SELECT visit_id, min(event_time) AS start, min(cookie_id) AS cookie_id, bool_or(event_type = 3) AS p FROM web_events GROUP BY 1),
+o AS (SELECT v.visit_id, any_value(v.start) AS start, any_value(p) AS p, max(struct_pack(d := u.start_date, u := u.user_id)).u AS user_id
+      FROM v JOIN users u ON u.cookie_id = v.cookie_id AND u.start_date <= CAST(v.start AS DATE) GROUP BY 1),
+f AS (SELECT user_id, min(start) AS first_purchase FROM o WHERE p GROUP BY 1)
+SELECT u.user_id, count(o.visit_id) AS visits, count(*) FILTER (o.p) AS purchases, min(o.start) AS first_visit, any_value(f.first_purchase) AS first_purchase,
+       CASE WHEN any_value(f.first_purchase) IS NOT NULL THEN count(*) FILTER (o.start <= f.first_purchase) END AS visits_to_purchase
+FROM (SELECT DISTINCT user_id FROM users) u LEFT JOIN o ON o.user_id = u.user_id LEFT JOIN f ON f.user_id = u.user_id GROUP BY 1
+"""
+
+
+def page_flow(events: DataFrame, page_hierarchy: DataFrame, stretch: int = 4096) -> DataFrame:
+    """Moves from each page to the next one viewed; NULL stands for the outside of a visit.
+
+    Views are linked within stretches of sequence numbers, then the ends of
+    neighbouring stretches with each other, so one crawler's endless visit is
+    spread over many tasks.
+    """
+    views = unique_events(events).where(F.col("event_type") == PAGE_VIEW)
+    views = views.select("visit_id", "sequence_number", "page_id", F.floor(F.col("sequence_number") / stretch).alias("stretch"))
+    onward = Window.partitionBy("visit_id", "stretch").orderBy("sequence_number")
+    inside = views.select(F.col("page_id").alias("from_page"), F.lead("page_id").over(onward).alias("to_page"), F.lead("sequence_number").over(onward).alias("next"))
+    inside = inside.where(F.col("next").isNotNull()).select("from_page", "to_page")
+    ends = views.groupBy("visit_id", "stretch").agg(
+        F.min_by("page_id", "sequence_number").alias("first"), F.max_by("page_id", "sequence_number").alias("last")
+    )
+    order = Window.partitionBy("visit_id").orderBy("stretch")
+    arrivals = ends.select(F.lag("last").over(order).alias("from_page"), F.col("first").alias("to_page"))
+    departures = ends.select(F.col("last").alias("from_page"), F.lead("first").over(order).alias("to_page"), F.lead("stretch").over(order).alias("more"))
+    departures = departures.where(F.col("more").isNull()).select("from_page", "to_page")
+    moves = inside.unionByName(arrivals).unionByName(departures).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+    share = 100 * F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page"))
+    names = [page_hierarchy.select(F.col("page_id").alias(f"{side}_page"), F.col("page_name").alias(f"{side}_name")) for side in ("from", "to")]
+    named = moves.withColumn("percent", share).join(names[0], "from_page", "left").join(names[1], "to_page", "left")
+    return named.select("from_page", "to_page", "from_name", "to_name", "moves", "percent")
+
+
+PAGE_FLOW_SQL = """
+WITH v AS (SELECT DISTINCT visit_id, sequence_number, page_id FROM web_events WHERE event_type = 1),
+m AS (SELECT page_id AS from_page, lead(page_id) OVER (PARTITION BY visit_id ORDER BY sequence_number) AS to_page FROM v
+      UNION ALL SELECT NULL, arg_min(page_id, sequence_number) FROM v GROUP BY visit_id),
+c AS (SELECT from_page, to_page, count(*) AS moves FROM m GROUP BY ALL)
+SELECT from_page, to_page, a.page_name AS from_name, b.page_name AS to_name, moves, 100.0 * moves / sum(moves) OVER (PARTITION BY from_page) AS percent
+FROM c LEFT JOIN page_hierarchy a ON a.page_id = from_page LEFT JOIN page_hierarchy b ON b.page_id = to_page
+"""
+
+
 def campaign_performance(summary: DataFrame) -> DataFrame:
     """Per campaign: visits, ad reach, and purchase rates with and without impressions."""
     imp = F.col("impressions") > 0
@@ -442,3 +518,11 @@ SELECT campaign_name, visits, impression_visits, click_visits, {pct_sql('p', 'vi
        {pct_sql('pi', 'impression_visits')} AS impression_purchase_percent,
        {pct_sql('po', 'visits - impression_visits')} AS other_purchase_percent FROM a
 """
+
+
+def user_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_profiles(read_table(spark, data_dir, "web_events"), read_table(spark, data_dir, "users"))
+
+
+def page_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_flow(read_table(spark, data_dir, "web_events"), read_table(spark, data_dir, "page_hierarchy"))

@@ -26,6 +26,7 @@ from tessera.functions.calendar import minutes_crossed, week_start_monday
 from tessera.functions.numeric import round_half_away, trunc_div
 from tessera.functions.text import clear_missing, id_list, is_missing, leading_decimal, leading_integer
 from tessera.operators.storage import replace_table, table_root
+from tessera.operators.sweep import daily_peaks
 from tessera.sources import read_table
 
 # Price per pizza: the first pizza costs more, every other menu pizza the base.
@@ -478,6 +479,34 @@ def load_ratings(ratings: DataFrame, root: str, runner_orders: DataFrame) -> Dat
     return spark.read.schema(RATINGS_SCHEMA).parquet(root)
 
 
+def peak_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """Per day, orders on the road and the largest number of them at one moment.
+
+    An order is on the road from pickup until its duration has passed; delivered
+    orders without a readable pickup time or duration are left out.
+    """
+    on_road = delivered(runner_orders).where(F.col("pickup_time").isNotNull() & F.col("duration_min").isNotNull())
+    on_road = on_road.withColumn("back", F.col("pickup_time") + F.make_dt_interval(mins="duration_min"))
+    peaks = daily_peaks(on_road, "pickup_time", "back")
+    return peaks.select("day", F.col("spans").alias("orders"), "peak", "peak_start")
+
+
+PEAK_DELIVERIES_SQL = r"""
+WITH typed AS (
+  SELECT order_id, try_strptime(trim(pickup_time), '%Y-%m-%d %H:%M:%S') AS pickup,
+         TRY_CAST(nullif(regexp_extract(trim(duration), '^([0-9]+)', 1), '') AS INT) AS minutes
+  FROM (SELECT DISTINCT * FROM runner_orders)
+  WHERE cancellation IS NULL OR lower(trim(cancellation)) IN ('', 'null')),
+road AS (SELECT pickup AS a, pickup + to_minutes(minutes) AS b FROM typed WHERE pickup IS NOT NULL AND minutes > 0),
+cut AS (SELECT d AS day, greatest(a, d) AS a, least(b, d + INTERVAL 1 DAY) AS b
+        FROM (SELECT a, b, unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d FROM road)),
+open AS (SELECT m.day, m.a, (SELECT count(*) FROM cut c WHERE c.day = m.day AND c.a <= m.a AND m.a < c.b) AS n
+         FROM (SELECT DISTINCT day, a FROM cut) m),
+best AS (SELECT day, max(n) AS peak, min(struct_pack(k := -n, a := a)).a AS peak_start FROM open GROUP BY day)
+SELECT CAST(best.day AS DATE) AS day, (SELECT count(*) FROM cut WHERE cut.day = best.day) AS orders, peak, CAST(peak_start AS TIMESTAMP) AS peak_start FROM best
+"""
+
+
 def signups_per_week(runners: DataFrame) -> DataFrame:
     """Runner registrations per week, weeks starting on Monday."""
     return runners.groupBy(week_start_monday("registration_date").alias("week_start")).agg(
@@ -829,3 +858,7 @@ UNION ALL
 SELECT 7, 'Everything', '1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16'
 WHERE NOT EXISTS (SELECT 1 FROM pizza_recipes WHERE pizza_id = 7)
 """
+
+
+def peak_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peak_deliveries(_ro(spark, data_dir))

@@ -28,18 +28,20 @@ def normalised_type(col: str = "txn_type"):
     return F.lower(F.trim(F.col(col)))
 
 
+def signed_amount():
+    """What a transaction adds to its customer's balance; NULL if its type is unknown or its amount missing."""
+    t = normalised_type()
+    return F.when(t == "deposit", 1).when(t.isin("purchase", "withdrawal"), -1) * F.col("txn_amount").cast("long")
+
+
 def signed_transactions(transactions: DataFrame) -> DataFrame:
     """Counted transactions with a signed amount and their month.
 
     Known types only, non-NULL amounts only; identical rows stay separate.
     """
-    t = normalised_type()
-    sign = F.when(t == "deposit", 1).when(t.isin("purchase", "withdrawal"), -1)
-    return transactions.select(
-        "customer_id",
-        month_start("txn_date").alias("month_start"),
-        (sign * F.col("txn_amount").cast("long")).alias("amount"),
-    ).where(F.col("amount").isNotNull())
+    return transactions.select("customer_id", month_start("txn_date").alias("month_start"), signed_amount().alias("amount")).where(
+        F.col("amount").isNotNull()
+    )
 
 
 def monthly_closing_balances(transactions: DataFrame) -> DataFrame:
@@ -58,6 +60,48 @@ def monthly_closing_balances(transactions: DataFrame) -> DataFrame:
     )
 
 
+def daily_balances(transactions: DataFrame) -> DataFrame:
+    """Lowest, highest, mean and closing daily balance of every customer and month, months without activity included.
+
+    A balance holds until the customer's next transaction date, so each one is
+    weighted by its days in the month instead of being repeated for every day.
+    Months run from the customer's first counted transaction to the month of
+    the latest one of any customer.
+    """
+    counted = transactions.select("customer_id", "txn_date", signed_amount().alias("amount")).where(F.col("amount").isNotNull())
+    daily = counted.groupBy("customer_id", "txn_date").agg(F.sum("amount").alias("amount"))
+    end = counted.agg(F.last_day(F.max("txn_date"))).scalar()
+    order = Window.partitionBy("customer_id").orderBy("txn_date")
+    held = daily.select(
+        "customer_id",
+        F.col("txn_date").alias("since"),
+        F.coalesce(F.date_sub(F.lead("txn_date").over(order), 1), end).alias("until"),
+        F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("balance"),
+    )
+    months = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
+    parts = held.withColumn("month_start", F.explode(months)).withColumn("month_end", F.last_day("month_start"))
+    parts = parts.withColumn("days", F.datediff(F.least("until", "month_end"), F.greatest("since", "month_start")) + 1)
+    return parts.groupBy("customer_id", "month_start").agg(
+        F.sum("days").cast("int").alias("days"),
+        F.min("balance").alias("min_balance"),
+        F.max("balance").alias("max_balance"),
+        (F.sum(F.col("balance") * F.col("days")) / F.sum("days")).alias("mean_balance"),
+        F.sum(F.when(F.col("until") >= F.col("month_end"), F.col("balance"))).alias("closing_balance"),
+    )
+
+
+DAILY_BALANCES_SQL = """
+WITH t AS (SELECT customer_id, txn_date, CASE lower(trim(txn_type)) WHEN 'deposit' THEN 1 WHEN 'purchase' THEN -1 WHEN 'withdrawal' THEN -1 END * CAST(txn_amount AS BIGINT) AS a
+           FROM customer_transactions),
+c AS (SELECT * FROM t WHERE a IS NOT NULL),
+d AS (SELECT customer_id, CAST(unnest(generate_series(min(txn_date), (SELECT last_day(max(txn_date)) FROM c), INTERVAL 1 DAY)) AS DATE) AS day FROM c GROUP BY 1),
+s AS (SELECT customer_id, txn_date AS day, sum(a) AS a FROM c GROUP BY ALL),
+b AS (SELECT d.customer_id, d.day, sum(s.a) OVER (PARTITION BY d.customer_id ORDER BY d.day) AS b FROM d LEFT JOIN s USING (customer_id, day))
+SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month_start, CAST(count(*) AS INT) AS days, CAST(min(b) AS BIGINT) AS min_balance,
+       CAST(max(b) AS BIGINT) AS max_balance, avg(b) AS mean_balance, CAST(arg_max(b, day) AS BIGINT) AS closing_balance FROM b GROUP BY 1, 2
+"""
+
+
 def balance_growth(balances: DataFrame, threshold_percent: int = 5) -> DataFrame:
     """Share of customers whose last closing balance beats the first by the threshold.
 
@@ -285,3 +329,7 @@ FROM ({CLOSED_STAYS_SQL}) GROUP BY 1
 """
 
 NODE_COUNT_SQL = "SELECT COUNT(DISTINCT node_id) AS nodes FROM customer_nodes"
+
+
+def daily_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_balances(read_table(spark, data_dir, "customer_transactions"))

@@ -19,8 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import trunc_div
 from tessera.operators.asof import nearest_events
 from tessera.operators.extremes import rows_at_max
+from tessera.operators.positions import value_positions
 
 RATE = 10
 BONUS_ITEM = "red widget"
@@ -43,6 +45,33 @@ def customer_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def value_segments(sales: DataFrame, menu: DataFrame, grades: int = 5) -> DataFrame:
+    """Grades of every customer, 1 to ``grades``, for how recently, how often and for how much they bought.
+
+    The best grade goes to customers with more than (grades - 1) / grades of all
+    customers strictly worse than them; equal values get equal grades.
+    """
+    p = purchases(sales, menu).where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("price").isNotNull()
+    )
+    latest = p.agg(F.max("order_date")).scalar()
+    per = p.groupBy("customer_id").agg(
+        F.datediff(latest, F.max("order_date")).alias("days_since"),
+        F.count_distinct("order_date").alias("visit_days"),
+        F.sum("price").alias("total_spend"),
+    )
+    every = per.agg(F.count(F.lit(1))).scalar()
+    out = per
+    for value, score, worse in (
+        ("days_since", "recency_score", every - F.col("below") - F.col("rows")),
+        ("visit_days", "frequency_score", F.col("below")),
+        ("total_spend", "spend_score", F.col("below")),
+    ):
+        grade = (1 + trunc_div(grades * worse, every)).cast("int").alias(score)
+        out = out.join(value_positions(per, value).select(value, grade), value)
+    return out.select("customer_id", "days_since", "visit_days", "total_spend", "recency_score", "frequency_score", "spend_score")
+
+
 def _items_on(dates: DataFrame, bought: DataFrame) -> DataFrame:
     """Distinct products each customer bought on the given (customer_id, order_date)."""
     return bought.join(dates, ["customer_id", "order_date"], "left_semi").select(

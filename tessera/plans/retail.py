@@ -21,6 +21,7 @@ from tessera.functions.numeric import percent, trunc_div
 from tessera.operators.extremes import rows_at_max
 from tessera.operators.itemsets import top_itemsets
 from tessera.operators.percentiles import approx_percentiles
+from tessera.operators.positions import interpolated_percentiles
 from tessera.operators.ranking import top_k
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -53,13 +54,8 @@ def transaction_revenue(lines: DataFrame) -> DataFrame:
 
 
 def revenue_quartiles(lines: DataFrame) -> DataFrame:
-    """Exact interpolated quartiles of revenue per transaction.
-
-    Spark's exact percentile keeps one counter per distinct value, so memory
-    follows the number of distinct revenues, not of transactions.
-    """
-    q = transaction_revenue(lines).agg(F.percentile("revenue", list(QUARTILES.values())).alias("q"))
-    return q.select(*[F.col("q")[i].alias(n) for i, n in enumerate(QUARTILES)])
+    """Exact interpolated quartiles of revenue per transaction."""
+    return interpolated_percentiles(transaction_revenue(lines), "revenue", QUARTILES)
 
 
 def revenue_quartiles_approx(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -8,14 +8,17 @@ start_date, then plan_id, so two changes on one day still have an order.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import month_start
 from tessera.functions.numeric import percent, trunc_div
-from tessera.operators.history import first_times, latest_date_state, moves, state_as_of, with_neighbours
+from tessera.operators.history import date_state_key, decode_date_state, first_times, latest_date_state, moves, state_as_of, with_neighbours
+from tessera.operators.storage import replace_table, table_root
 from tessera.plans.sqltext import pct_sql
 from tessera.sources import read_table
 
@@ -23,6 +26,9 @@ from tessera.sources import read_table
 PLAN_NAMES = {0: "trial", 1: "basic monthly", 2: "pro monthly", 3: "pro annual", 4: "churn"}
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
 ORDER = ["start_date", "plan_id"]
+# Price of each paid plan and the months it covers.
+PRICES = {BASIC: (Decimal("9.90"), 1), PRO: (Decimal("19.90"), 1), ANNUAL: (Decimal("199.00"), 12)}
+LAST_DAY = dt.date(2025, 12, 31)
 
 
 def plan_name(col: str = "plan_id"):
@@ -181,6 +187,129 @@ def monthly_flows(subs: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("moves"))
 
 
+def months_between(earlier, later):
+    """Calendar months from one date's month to another's."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
+def payments(subs: DataFrame, prices: dict[int, tuple[Decimal, int]] = PRICES, until: dt.date = LAST_DAY) -> DataFrame:
+    """Every payment due up to ``until``, numbered per customer by date.
+
+    A plan is paid on the day it starts and on that day of every later month
+    (or every 12 months), on the month's last day where it has no such day,
+    for as long as the plan holds. Nothing is credited or refunded.
+    """
+    n = with_neighbours(distinct_changes(subs), "customer_id", ORDER, "plan_id")
+    price, every = F.lit(None).cast("decimal(10,2)"), F.lit(None).cast("int")
+    for plan, (amount, months) in prices.items():
+        price = F.when(F.col("plan_id") == plan, F.lit(amount).cast("decimal(10,2)")).otherwise(price)
+        every = F.when(F.col("plan_id") == plan, months).otherwise(every)
+    held = n.withColumn("_end", F.least(F.lit(until), F.date_sub("next_start_date", 1))).withColumn("_every", every)
+    held = held.where(F.col("_every").isNotNull() & (F.col("start_date") <= F.col("_end")))
+    times = F.sequence(F.lit(0), F.floor(months_between("start_date", "_end") / F.col("_every")).cast("int"))
+    due = held.withColumn("_time", F.explode(times)).withColumn("payment_date", F.add_months("start_date", F.col("_time") * F.col("_every")))
+    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("payment_date")).cast("int")
+    return due.where(F.col("payment_date") <= F.col("_end")).select(
+        "customer_id", "payment_date", "plan_id", price.alias("amount"), number.alias("payment_no")
+    )
+
+
+PAYMENTS_SQL = """
+WITH h AS (SELECT *, lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS e FROM (SELECT DISTINCT * FROM subscriptions)),
+p AS (SELECT customer_id, plan_id, e, start_date + to_months(CAST(k * CASE plan_id WHEN 3 THEN 12 ELSE 1 END AS INT)) AS d
+      FROM h, range(0, 60) r(k) WHERE plan_id IN (1, 2, 3))
+SELECT customer_id, CAST(d AS DATE) AS payment_date, plan_id, CAST(CASE plan_id WHEN 1 THEN 9.90 WHEN 2 THEN 19.90 ELSE 199 END AS DECIMAL(10, 2)) AS amount,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY d) AS INT) AS payment_no
+FROM p WHERE d <= DATE '2025-12-31' AND (e IS NULL OR d < e)
+"""
+
+
+def retention(subs: DataFrame, until: dt.date = LAST_DAY) -> DataFrame:
+    """Of the customers who started in each month, those still subscribed at the end of each later month.
+
+    A customer's state at a month's end is their last row up to then. Months in
+    which it holds are not listed one by one: each stretch of subscribed months
+    adds one at its first and takes one away after its last, and running sums
+    over the cohorts give the table.
+    """
+    complete = until.day == calendar.monthrange(until.year, until.month)[1]
+    last = until.replace(day=1) if complete else (until.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    changes = subs.withColumn("month", month_start("start_date"))
+    latest = changes.groupBy("customer_id", "month").agg(F.max(date_state_key("start_date", "plan_id")).alias("_k"))
+    of_customer = Window.partitionBy("customer_id")
+    states = latest.select(
+        F.min("month").over(of_customer).alias("cohort_month"),
+        "month",
+        F.lead("month").over(of_customer.orderBy("month")).alias("next_month"),
+        (decode_date_state(F.col("_k"))[1] != CHURN).alias("subscribed"),
+    )
+    sizes = states.where(F.col("month") == F.col("cohort_month")).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"))
+    starts = F.struct(months_between("cohort_month", "month").alias("months_after"), F.lit(1).alias("change"))
+    ends = F.struct(months_between("cohort_month", "next_month").alias("months_after"), F.lit(-1).alias("change"))
+    moved = states.where("subscribed").select("cohort_month", F.inline(F.array(starts, ends)))
+    moved = moved.groupBy("cohort_month", "months_after").agg(F.sum("change").alias("change"))
+    table = sizes.where(F.col("cohort_month") <= F.lit(last)).withColumn(
+        "months_after", F.explode(F.sequence(F.lit(0), months_between("cohort_month", F.lit(last))))
+    )
+    so_far = Window.partitionBy("cohort_month").orderBy("months_after").rowsBetween(Window.unboundedPreceding, 0)
+    held = F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("retained")
+    out = table.join(moved, ["cohort_month", "months_after"], "left").select("cohort_month", "months_after", "customers", held)
+    return out.withColumn("percent", 100 * F.col("retained") / F.col("customers"))
+
+
+RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM subscriptions), c AS (SELECT customer_id, CAST(date_trunc('month', min(start_date)) AS DATE) AS cohort_month FROM s GROUP BY 1),
+m AS (SELECT *, last_day(CAST(cohort_month + to_months(CAST(k AS INT)) AS DATE)) AS e FROM c, range(0, 60) r(k)),
+a AS (SELECT m.cohort_month, m.k, m.customer_id, arg_max(s.plan_id, (s.start_date, s.plan_id)) AS p
+      FROM m JOIN s ON s.customer_id = m.customer_id AND s.start_date <= m.e WHERE m.e <= DATE '2025-12-31' GROUP BY ALL)
+SELECT cohort_month, CAST(k AS INT) AS months_after, count(*) AS customers, count(*) FILTER (p <> 4) AS retained, 100.0 * count(*) FILTER (p <> 4) / count(*) AS percent
+FROM a GROUP BY 1, 2
+"""
+
+
+def churn_risk(
+    subs: DataFrame, as_of: dt.date = dt.date(2025, 9, 30), days: int = 90, step: int = 30, steps: int = 24, trust: float = 20.0
+) -> DataFrame:
+    """Chance of every current subscriber to churn within ``days`` after ``as_of``.
+
+    Learned from the same question asked in the past: at up to ``steps``
+    earlier dates, ``step`` days apart and old enough for the answer to be
+    known by ``as_of``, who subscribed, to which plan and for how long, and did
+    they churn in time? Answers count half after half a year. The chance is the
+    share that churned among those with the same plan and time on it (in
+    stretches of 30 days); the fewer there were, the more it leans on the share
+    of the whole plan, and that on the share of all. Rows dated after ``as_of``
+    are never read.
+    """
+    known = distinct_changes(subs).where(F.col("start_date") <= F.lit(as_of))
+    order = Window.partitionBy("customer_id").orderBy(*ORDER)
+    rows = known.select(
+        "customer_id", "plan_id", "start_date",
+        F.lead("start_date").over(order).alias("next_date"),
+        F.min(F.when(F.col("plan_id") == CHURN, F.col("start_date"))).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("churn_date"),
+    ).where(F.col("plan_id") != CHURN)
+
+    def stretch(at):
+        return F.floor(F.datediff(at, "start_date") / 30)
+
+    asked = rows.withColumn("time", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    asked = asked.withColumn("at", F.date_sub(F.lit(as_of), F.col("time") * step + days))
+    asked = asked.where((F.col("start_date") <= F.col("at")) & (F.col("next_date").isNull() | (F.col("at") < F.col("next_date"))))
+    weight = F.pow(F.lit(0.5), F.col("time") * step / 182.0)
+    churned = F.coalesce(F.col("churn_date") <= F.date_add("at", days), F.lit(False)).cast("int")
+    cells = asked.groupBy("plan_id", stretch("at").alias("stretch")).agg(F.sum(weight).alias("n"), F.sum(weight * churned).alias("churned"))
+    plans = cells.groupBy("plan_id").agg(F.sum("n").alias("plan_n"), F.sum("churned").alias("plan_churned"))
+    overall = cells.agg((F.coalesce(F.sum("churned"), F.lit(0.0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0.0)) + 10)).scalar()
+
+    def leaning(churned: str, n: str, on):
+        return (F.coalesce(churned, F.lit(0.0)) + trust * on) / (F.coalesce(n, F.lit(0.0)) + trust)
+
+    current = rows.where(F.col("next_date").isNull()).withColumn("stretch", stretch(F.lit(as_of)))
+    current = current.join(plans, "plan_id", "left").join(cells, ["plan_id", "stretch"], "left")
+    chance = leaning("churned", "n", leaning("plan_churned", "plan_n", overall))
+    return current.select("customer_id", "plan_id", chance.alias("churn_probability"))
+
+
 def current_plans(subs: DataFrame) -> DataFrame:
     """Each customer's latest row by (start_date, plan_id)."""
     latest = latest_date_state(subs, "customer_id", "start_date", "plan_id")
@@ -342,3 +471,16 @@ WITH a AS ({AFTER_TRIAL_SQL}),
 c AS (SELECT CAST(COALESCE(SUM(customers), 0) AS BIGINT) AS customers FROM a WHERE plan_id = 4)
 SELECT customers, {pct_sql('customers', _ALL_CUSTOMERS_SQL, places=1)} AS percent FROM c
 """
+
+
+def payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the payments as a new version and return them."""
+    return replace_table(payments(_subs(spark, data_dir)), table_root(spark, "payments"))
+
+
+def retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention(_subs(spark, data_dir))
+
+
+def churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn_risk(_subs(spark, data_dir))

@@ -17,6 +17,8 @@ CASES = {
     "category_funnel": (c.category_funnel_job, c.CATEGORY_FUNNEL_SQL),
     "funnel_leaders": (c.funnel_leaders_job, c.FUNNEL_LEADERS_SQL),
     "mean_conversion": (c.mean_conversion_job, c.MEAN_CONVERSION_SQL),
+    "user_profiles": (c.user_profiles_job, c.USER_PROFILES_SQL),
+    "page_flow": (c.page_flow_job, c.PAGE_FLOW_SQL),
     "visit_summary": (c.visit_summary_job, c.VISIT_SUMMARY_SQL),
     "campaign_performance": (c.campaign_performance_job, c.CAMPAIGN_PERFORMANCE_SQL),
 }

@@ -6,6 +6,7 @@ from tessera.plans import delivery as d
 from tests.oracle import assert_matches
 
 CASES = {
+    "peak_deliveries": (d.peak_deliveries_job, d.PEAK_DELIVERIES_SQL),
     "clean_deliveries": (d.clean_deliveries_job, d.CLEAN_DELIVERIES_SQL),
     "clean_lines": (d.clean_lines_job, d.CLEAN_LINES_SQL),
     "component_bridges": (d.component_bridges_job, d.COMPONENT_BRIDGES_SQL),

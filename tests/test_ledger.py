@@ -8,6 +8,7 @@ from tests.oracle import assert_matches
 CASES = {
     "node_count": (ledger.node_count_job, ledger.NODE_COUNT_SQL),
     "closing_balance": (ledger.closing_balance_job, ledger.CLOSING_BALANCE_SQL),
+    "daily_balances": (ledger.daily_balances_job, ledger.DAILY_BALANCES_SQL),
     "balance_growth": (ledger.balance_growth_job, ledger.BALANCE_GROWTH_SQL),
     "type_totals": (ledger.type_totals_job, ledger.TYPE_TOTALS_SQL),
     "deposit_profile": (ledger.deposit_profile_job, ledger.DEPOSIT_PROFILE_SQL),

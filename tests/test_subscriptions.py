@@ -17,6 +17,8 @@ CASES = {
     "days_to_annual": (s.days_to_annual_job, s.DAYS_TO_ANNUAL_SQL),
     "conversion_buckets": (s.conversion_buckets_job, s.CONVERSION_BUCKETS_SQL),
     "downgrades": (s.downgrades_job, s.DOWNGRADES_SQL),
+    "payments": (s.payments_job, s.PAYMENTS_SQL),
+    "retention": (s.retention_job, s.RETENTION_SQL),
     "monthly_flows": (s.monthly_flows_job, s.MONTHLY_FLOWS_SQL),
 }
 
