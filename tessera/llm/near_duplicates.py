@@ -208,12 +208,12 @@ def only(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
         table[r["word"]] = r["bits"]
     shared = keyed.sparkSession.sparkContext.broadcast(table)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for b in batches:
-            at = b.column("node").to_numpy() % FILTER_BITS
-            yield b.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
+            at = b.to_numpy() % FILTER_BITS
+            yield pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1)
 
-    return keyed.mapInArrow(run, keyed.schema)
+    return keyed.where(F.arrow_udf(run, "boolean", F.ArrowUDFType.SCALAR_ITER)("node"))  # the texts stay where they are
 
 
 def between_classes(keyed: DataFrame, unsure: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import shingle_hashes, slices, word_hashes
@@ -159,3 +159,16 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in others), pa.array(found)], [*others, score_col])
 
     return docs.select(*others).mapInArrow(run, docs.select(*others).schema.add(score_col, "double"))
+
+
+def probability(spark: SparkSession, model: Model, text_col: str = "text") -> Column:
+    """The same probability as a column, for filters: only the texts go to Python and only the scores come back."""
+    shared = spark.sparkContext.broadcast((model.values, model.weights, model.slope, model.offset))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = Model(*shared.value)
+        for texts in batches:
+            parts = slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+            yield pa.array(np.concatenate([np.zeros(0), *(model.scores(features(b.column("text"))) for b in parts)]))
+
+    return F.arrow_udf(run, "double", F.ArrowUDFType.SCALAR_ITER)(text_col)

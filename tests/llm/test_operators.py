@@ -325,8 +325,18 @@ def test_pipeline_judges_rows_without_or_with_repeated_ids_by_their_own_text(spa
     item = jobs.read(spark, folder, "benchmark").where("length(text) > 100").first()["text"]
     clean, other = words(60, 71), words(60, 72)
     docs = spark.createDataFrame([(None, item), (1, item), (1, clean), (None, other)], "doc_id long, text string")
+    named = corpus_pipeline.drop_contaminated(spark, docs.withColumn("row_key", F.lit("own")), folder)
+    assert named.columns == ["doc_id", "text", "row_key"] and {r["row_key"] for r in named.collect()} == {"own"}
     kept = corpus_pipeline.drop_contaminated(spark, docs, folder).collect()
     assert {tuple(r) for r in kept} == {(1, clean), (None, other)} and len(kept) == 2
     docs = spark.createDataFrame([(None, clean), (3, clean), (2, clean), (3, other), (3, other), (None, item)], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_a_kind(spark, docs, folder).collect()
     assert {tuple(r) for r in kept} == {(2, clean), (3, other), (None, item)} and len(kept) == 3
+
+
+def test_quality_as_a_column_equals_the_scored_rows(spark, odd_docs, no_docs):
+    model = quality.train(odd_docs, spark.createDataFrame([(4, 1), (6, 0)], "doc_id long, quality int"))
+    want = sorted((repr(r["text"]), r["score"]) for r in quality.score(odd_docs, model).collect())
+    column = quality.probability(spark, model).alias("p")
+    assert sorted((repr(r["text"]), r["p"]) for r in odd_docs.select("text", column).collect()) == want
+    assert no_docs.where(quality.probability(spark, model) >= 0).count() == 0
