@@ -20,32 +20,34 @@ from tessera.operators.storage import shared_root
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = quality.train(docs, jobs.read(spark, sf_dir, "labels"))
-    scored = quality.score(docs, model, score_col="quality of the text")
-    return scored.where(F.col("quality of the text") >= 0.3).select(*docs.columns)
+    return docs.where(quality.probability(spark, model) >= 0.3)
 
 
-def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``row_key``, stored so that it stays the same: ids can be null or repeated."""
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a unique key, and its column's name; stored so that it stays the same: ids can be null or repeated."""
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
     path = f"{shared_root(spark)}/rows-{uuid.uuid4()}"
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
 def keep_one_of_a_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each near-duplicate class; those without an id come last."""
-    rows = with_row_keys(spark, docs)
-    classes = near_duplicates.classes(rows, id_col="row_key").select("row_key", "class_id")
-    known = classes.join(rows.select("row_key", "doc_id"), "row_key").checkpoint()
-    first = known.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key"))
-    copies = known.select("row_key").join(first, "row_key", "left_anti")
-    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
+    rows, key = with_row_keys(spark, docs)
+    classes = near_duplicates.classes(rows, id_col=key).select(key, "class_id")
+    known = classes.join(rows.select(key, "doc_id"), key).checkpoint()
+    first = known.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key].alias(key))
+    copies = known.select(key).join(first, key, "left_anti")
+    return rows.join(copies, key, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    rows = with_row_keys(spark, docs)
-    found = decontamination.find(rows, jobs.read(spark, sf_dir, "benchmark"), id_col="row_key")
-    return rows.join(found.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
+    rows, key = with_row_keys(spark, docs)
+    found = decontamination.find(rows, jobs.read(spark, sf_dir, "benchmark"), id_col=key)
+    return rows.join(found.select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
