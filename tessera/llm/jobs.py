@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import alignment, decontamination, fingerprints, html_text, licenses, near_duplicates, pieces, quality, search, secrets, sharding, shingle_join
+from tessera.llm.texts import bound_batches
 from tessera.operators.storage import shared_root
 from tessera.sources.tables import table_path
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table; the session has a checkpoint folder from then on."""
+    """A stored table; the session has a checkpoint folder and bounded batches from then on."""
     shared_root(spark)
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

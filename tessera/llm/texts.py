@@ -12,10 +12,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Rows of a batch on its way to Python, where texts are long.
+BATCH_ROWS = 1000
 #: Rows of a query set (benchmark items, templates) that go to every task in one pass.
 AT_ONCE = 5000
 #: Bytes between words, and bytes with A to Z in lower case.
@@ -25,6 +27,14 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From now on the session sends at most ``BATCH_ROWS`` rows at a time to Python, since a batch of texts takes memory on both sides."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(setting))
+    if rows <= 0 or rows > BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text (or list items), so memory follows the longest one, not the batch."""
     for batch in batches:
