@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.graphs import components
-from tessera.llm.texts import mix, shingle_hashes, slices, word_hashes
+from tessera.llm.texts import mix, shingle_hashes, slices, small, word_hashes
 
 WIDTH = 5
 BANDS, ROWS = 12, 4
@@ -236,7 +236,13 @@ def between_classes(keyed: DataFrame, unsure: DataFrame, idf: np.ndarray, thresh
 
     texts = only(keyed.select("node", "text"), unsure).join(unsure.select("node"), "node", "left_semi").dropDuplicates(["node"])
     sets = texts.mapInArrow(run, "node long, total double, shingle array<long>, weight array<double>").checkpoint()
-    items = sets.select("node", "total", F.inline(F.arrays_zip("shingle", "weight")))
+    # Texts with too much weight in shingles that no other of them has are out already, by a quarter of the shingles.
+    quarter = sets.select("node", F.inline(F.arrays_zip("shingle", "weight"))).where(F.col("shingle").bitwiseAND(3) == 0)
+    own = quarter.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("other"), F.max("weight").alias("weight")).where("node = other")
+    own = own.groupBy("node").agg(F.sum("weight").alias("own"))
+    possible = F.col("total") - F.coalesce("own", F.lit(0.0)) >= F.col("total") * threshold - 1e-6
+    left = sets.select("node", "total").join(own, "node", "left").where(possible).select("node").checkpoint()
+    items = sets.join(small(left), "node").select("node", "total", F.inline(F.arrays_zip("shingle", "weight")))
     shared = items.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     onward = Window.partitionBy("node").orderBy("n", "shingle").rowsBetween(0, Window.unboundedFollowing)
     prefix = items.join(shared, "shingle").withColumn("rest", F.sum("weight").over(onward)).where(F.col("rest") >= F.col("total") * threshold - 1e-6)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.graphs import components
-from tessera.llm.texts import LOWER, SPACES, mix, run_hashes, shingle_hashes, slices
+from tessera.llm.texts import LOWER, SPACES, mix, run_hashes, shingle_hashes, slices, small
 
 #: Bits of an n-gram's hash; its frequency class stands above them.
 HASH_BITS = 58
@@ -67,11 +67,6 @@ def linkable(signed: DataFrame, percent: int) -> DataFrame:
     return sets.join(missing, "node", "left").where(can).select("key", "node", "n")
 
 
-def small(table: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """A stored table of a few numbers a row, sent to every task if it has at most ``most`` rows and joined by a shuffle if not."""
-    return F.broadcast(table) if table.count() <= most else table
-
-
 def ordered_sets(rows: DataFrame, some: DataFrame, width: int) -> DataFrame:
     """(node, n, ngrams) of the chosen sets, with the n-grams in one order: the higher their class of frequency, the earlier."""
 
