@@ -34,6 +34,9 @@ MASKS = (0, 0x5DEECE66D1CE4E5B)
 #: Bits that choose variates; shingles sampled at a time, bits of the filter before a comparison, and texts to one copy of the text they are compared with.
 TABLE_BITS = 18
 BLOCK, FILTER_BITS, TOGETHER = 2048, 1 << 24, 64
+#: A text's outline: the weight of its shingles in each of these many parts, in steps of a unit, after the unit and the total.
+PARTS = 256
+OUTLINE = np.dtype([("unit", "<f4"), ("total", "<f4"), ("steps", "u1", PARTS)])
 
 
 def shingle_sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -149,11 +152,12 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
     of rows with its text. Equal texts always share a class; null and empty
     texts are equal. Rows without an id are classed like others.
 
-    Texts are told apart by 64-bit hashes. They move only to be compared: each
-    candidate first with one other text of its bands, then with up to three
-    more from which it is still apart, so a large group of copies costs one
-    comparison a text. What bands of many texts leave open after that goes
-    through an exact filter (``between_classes``), so no candidate is skipped.
+    Texts are told apart by 64-bit hashes. They move only to be compared, and
+    only in pairs whose outlines allow enough similarity: each candidate first
+    with one other text of its bands, then with up to three more from which it
+    is still apart, so a large group of copies costs one comparison a text. What
+    bands of many texts leave open after that goes through an exact filter
+    (``between_classes``), so no candidate is skipped.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     idf = document_frequencies(rows)
@@ -172,6 +176,8 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
         .distinct()
         .checkpoint()
     )
+    drawn = outlines(keyed, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), idf)
+    pairs = possible(pairs, drawn, threshold)
 
     first = pairs.groupBy("a").agg(F.min("b").alias("b"))
     found = compare(keyed, first, idf, threshold)
@@ -190,7 +196,8 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
     met = met.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")).checkpoint()
     apart = met.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     unsure = met.join(apart, "band", "left_semi").select("node", "root").distinct().checkpoint()
-    roots = components(found.union(compare(keyed, between_classes(keyed, unsure, idf, threshold), idf, threshold)))
+    others = possible(between_classes(keyed, unsure, idf, threshold), drawn, threshold)
+    roots = components(found.union(compare(keyed, others, idf, threshold)))
 
     texts = signed.groupBy("node").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     texts = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -216,6 +223,48 @@ def only(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
     return keyed.where(F.arrow_udf(run, "boolean", F.ArrowUDFType.SCALAR_ITER)("node"))  # the texts stay where they are
 
 
+def outline(shingles: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The outline of one text; its steps are rounded up."""
+    parts = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % PARTS, weight, PARTS)
+    out = np.zeros(1, OUTLINE)
+    out["unit"] = unit = np.float32(max(parts.max(), 1) / 254)
+    out["total"], out["steps"] = weight.sum(), np.ceil(parts / unit)
+    return out
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether texts with these outlines can be similar enough, pair by pair.
+
+    In no part can two texts share more than the lesser of their weights there.
+    """
+    both = np.minimum(a["steps"] * a["unit"][:, None], b["steps"] * b["unit"][:, None]).sum(axis=1)
+    return both * 1.0001 >= (a["total"] + b["total"]) * (threshold / (1 + threshold))
+
+
+def outlines(keyed: DataFrame, nodes: DataFrame, idf: np.ndarray) -> DataFrame:
+    """(node, outline) of the texts of ``nodes``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text"):
+            found = [outline(shingles, weights(shingles, counts, idf)).tobytes() for shingles, counts in shingle_sets(b.column("text"))]
+            yield pa.RecordBatch.from_arrays([b.column("node"), pa.array(found, pa.binary())], ["node", "outline"])
+
+    drawn = only(keyed.select("node", "text"), nodes).mapInArrow(run, "node long, outline binary")
+    return drawn.join(nodes, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+
+
+def possible(pairs: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of nodes that are not ruled out by their outlines."""
+
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for sides in batches:
+            a, b = (np.frombuffer(b"".join(x.to_pylist()), OUTLINE) for x in sides)
+            yield pa.array(may_be_similar(a, b, threshold))
+
+    both = pairs.join(drawn.toDF("a", "x"), "a").join(drawn.toDF("b", "y"), "b")
+    return both.where(F.arrow_udf(run, "boolean", F.ArrowUDFType.SCALAR_ITER)("x", "y")).select("a", "b").checkpoint()
+
+
 def between_classes(keyed: DataFrame, unsure: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs (a, b) among ``unsure`` (node, root) with different roots whose texts can be similar enough.
 

@@ -340,3 +340,17 @@ def test_quality_as_a_column_equals_the_scored_rows(spark, odd_docs, no_docs):
     column = quality.probability(spark, model).alias("p")
     assert sorted((repr(r["text"]), r["p"]) for r in odd_docs.select("text", column).collect()) == want
     assert no_docs.where(quality.probability(spark, model) >= 0).count() == 0
+
+
+def test_outlines_rule_out_no_similar_pair():
+    random = np.random.default_rng(3)
+    for size in (1, 40, 3000):
+        for kept in (0.5, 0.8, 0.95, 1.0):
+            a = np.unique(random.integers(0, 2**63, size, dtype=np.uint64))
+            b = np.unique(np.concatenate((a[: int(len(a) * kept)], random.integers(0, 2**63, size - int(size * kept), dtype=np.uint64))))
+            sets = [(x, 1 + np.log(random.integers(1, 3, len(x)))) for x in (a, b)]
+            alike = near_duplicates.similarity(*sets)
+            outlines = [near_duplicates.outline(*x) for x in sets]
+            assert near_duplicates.may_be_similar(*outlines, alike).all()
+    far = [near_duplicates.outline(np.arange(i, i + 50, dtype=np.uint64) << np.uint64(32), np.ones(50)) for i in (0, 100)]
+    assert not near_duplicates.may_be_similar(*far, 0.8).any()
