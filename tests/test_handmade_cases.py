@@ -207,3 +207,74 @@ def test_parameter_variants(spark):
     m, imap = _panel(spark)
     peaks = _rows(audience.composition_extremes(m, imap, k=3, peak_only=True).where("side = 'top'"))
     assert [r[3] for r in peaks] == [1]
+
+
+def test_plan_starts_and_flows(spark):
+    subs = _subs(spark)
+    assert _rows(subscriptions.trials_by_month(subs)) == [(D(2024, 1, 1), 5), (D(2024, 2, 1), 1), (D(2024, 12, 1), 1)]
+    assert _rows(subscriptions.starts_after(subs, 2023), "plan_id", "starts") == [(0, 7), (1, 3), (2, 2), (3, 2), (4, 1)]
+    assert _rows(subscriptions.starts_after(subs, 2024)) == []
+    assert _rows(subscriptions.annual_upgrades(subs)) == [(2,)]
+    assert _rows(subscriptions.annual_upgrades(subs, D(2024, 1, 30))) == [(1,)]
+    assert _rows(subscriptions.monthly_flows(subs)) == [
+        (D(2024, 1, 1), 0, 1, 1), (D(2024, 1, 1), 0, 3, 2), (D(2024, 1, 1), 0, 4, 1), (D(2024, 2, 1), 0, 1, 1),
+        (D(2024, 3, 1), 1, 2, 1), (D(2024, 5, 1), 2, 1, 1), (D(2024, 12, 1), 0, 2, 1),
+    ]
+    # mean amounts per customer: 100, 30, 100, 52 (of 52.5) and 1
+    assert _rows(ledger.deposit_profile(_txns(spark))) == [(5, 1, 56)]
+
+
+def test_weekly_shares_and_sizes(spark):
+    rows = [
+        ("1/1/24", "ASIA", "Retail", "C4", "New", 10, 100), ("8/1/24", "ASIA", "Retail", "F1", "Guest", 5, 300), ("5/2/24", "ASIA", "Retail", None, "New", 0, 400),
+        ("1/1/24", "ASIA", "Online", "C1", "New", 4, 50), ("unreadable", "ASIA", "Online", "C1", "New", 1, 1000),
+    ]
+    ws = spark.createDataFrame(rows, "week_date string, region string, platform string, segment string, customer_type string, transactions int, sales int")
+    assert _rows(weekly.calendar_checks(ws, 1, 10)) == [("Monday", 7)]  # weeks 1, 2 and 6 have data
+    assert _rows(weekly.yearly_transactions(ws)) == [(2024, 19)]
+    assert _rows(weekly.platform_transactions(ws)) == [("Online", 2, 5), ("Retail", 3, 15)]
+    assert [r[:3] + r[-1:] for r in _rows(weekly.platform_share(ws))] == [("Online", 2024, 1, 100.0), ("Retail", 2024, 1, 50.0), ("Retail", 2024, 2, 50.0)]
+    assert [r[1:2] + r[-1:] for r in _rows(weekly.demographic_share(ws))] == [("Couples", 17.65), ("Families", 35.29), ("unknown", 47.06)]
+    assert [r[:2] + r[-1:] for r in _rows(weekly.segment_share(ws))] == [
+        ("Retirees", "Couples", 5.41), ("Young Adults", "Couples", 56.76), ("Young Adults", "Families", 16.22), ("unknown", "unknown", 21.62)
+    ]
+    assert _rows(weekly.transaction_size(ws)) == [("Online", 2024, 12.5, 12.5), ("Retail", 2024, 35.0, 400 / 15)]
+    assert _rows(weekly.impact_by_year(ws, D(2024, 1, 8), (1,))) == [(2024, 1, 150, 300, 150, 100.0)]
+
+
+def test_traffic_pages_and_product_ranks(spark):
+    events, pages = _click(spark)
+    assert _rows(clickstream.traffic_overview(events)) == [(D(2024, 2, 1), 1, 1, 4), (D(2024, 4, 1), 1, 1, 5), (D(2024, 6, 1), 1, 1, 2)]
+    assert _rows(clickstream.event_counts(events)) == [(1, "Page View", 4, 3), (2, "Add to Cart", 3, 2), (3, "Purchase", 3, 2), (4, "Ad Impression", 1, 1)]
+    assert _rows(clickstream.top_pages(events, pages)) == [(1, 4, "Rope Ladder", 3), (2, 13, "Confirmation", 3), (3, 3, "Tin Kettle", 2)]
+    assert _rows(clickstream.category_activity(events, pages)) == [("Camp Gear", 2, 3)]
+    assert _rows(clickstream.top_purchased(events, pages)) == [(1, "Tin Kettle", 1, 1), (2, "Rope Ladder", 1, 1), (3, "Oil Lamp", 0, 3)]
+    funnel = clickstream.product_funnel(events, pages)
+    assert _rows(clickstream.category_funnel(funnel)) == [("Camp Gear", 2, 3, 2, 1)]
+    assert _rows(clickstream.funnel_leaders(funnel)) == [
+        (1, "Tin Kettle", 1, 1, 1, 0, 100.0, 1, 2, 1, 2, 1), (2, "Rope Ladder", 1, 2, 1, 1, 100.0, 1, 1, 1, 1, 1), (3, "Oil Lamp", 0, 0, 0, 0, None, 3, 3, 3, 2, 3)
+    ]
+    assert _rows(clickstream.mean_conversion(funnel)) == [(150.0, 75.0)]
+
+
+def test_interests_by_coverage_and_rank(spark):
+    july, august, september = (D(2023, m, 1) for m in (7, 8, 9))
+    rows = [
+        (7, 2023, "07-2023", 1, 10.0, 2.0, 1, 90.0), (7, 2023, "07-2023", 2, 6.0, 3.0, 2, 50.0), (7, 2023, "07-2023", 3, 9.0, 1.0, 3, 10.0),
+        (7, 2023, "07-2023", 3, 9.0, 1.0, 3, 10.0), (8, 2023, "08-2023", 1, 8.0, 2.0, 2, 70.0), (8, 2023, "08-2023", 2, 4.0, 2.0, 5, 20.0),
+        (9, 2023, "09-2023", 1, 6.0, 2.0, 1, 80.0), (None, None, None, None, 1.0, 1.0, 9, 1.0),
+    ]
+    panel = spark.createDataFrame(
+        rows, "_month int, _year int, month_year string, interest_id bigint, composition double, index_value double, ranking int, percentile_ranking double"
+    )
+    lookup = spark.createDataFrame([(1, "Kites"), (2, "Chess"), (4, "Opera"), (5, "Chess")], "id bigint, interest_name string")
+    assert _rows(audience.orphans(panel, lookup)) == [("map_only", 4, 0), ("map_only", 5, 0), ("metrics_only", 3, 1)]
+    assert _rows(audience.lookup_size(lookup)) == [(4, 4, 3)]
+    assert _rows(audience.always_present(panel)) == [(1, 3)]
+    assert _rows(audience.sparse_rows(panel, 2)) == [(1, 1)]
+    assert _rows(audience.retained(panel, 2)) == [(july, 2), (august, 2), (september, 1)]
+    assert _rows(audience.composition_extremes(panel, lookup, 1, 2)) == [("bottom", 1, august, 2, "Chess", 4.0), ("top", 1, july, 1, "Kites", 10.0)]
+    assert _rows(audience.worst_rank(panel, lookup, 1, 2)) == [(2, "Chess", 3, 1)]
+    assert _rows(audience.volatile(panel, 1, 2)) == [(2, 21.21, "max", july, 50.0), (2, 21.21, "min", august, 20.0)]
+    assert _rows(audience.top_frequency(panel, lookup, 1)) == [(1, "Kites", 2), (3, None, 1)]
+    assert _rows(audience.top_mean(panel, 2)) == [(july, 7.0), (august, 3.0), (september, 3.0)]
