@@ -37,7 +37,8 @@ def window_prints(shingles: np.ndarray, starts: np.ndarray, width: int) -> np.nd
 class Items:
     """Benchmark items with their fingerprint tables."""
 
-    def __init__(self, ids: list, texts: list[str | None], threshold: float):
+    def __init__(self, ids: list, texts: list[str | None], threshold: float, total: int, counted: tuple[np.ndarray, np.ndarray]):
+        """``counted`` holds the items' shingles in order and how many of all ``total`` items have each."""
         self.threshold = threshold
         shingles, offsets = shingle_hashes(*word_hashes(pa.array(texts, pa.string())), WIDTH)
         kept = np.flatnonzero(np.diff(offsets))
@@ -46,8 +47,8 @@ class Items:
         prints = [window_prints(shingles[offsets[i] : offsets[i + 1]], np.zeros(1, int), n)[0] for i, n in zip(kept, self.sizes)]
         self.prints = np.array(prints, np.uint8).reshape(-1, BLOCKS)
         own = [np.unique(shingles[offsets[i] : offsets[i + 1]]) for i in kept]
-        self.known, items = np.unique(np.concatenate([*own, np.zeros(0, np.uint64)]), return_counts=True)
-        weight = np.log1p(len(own) / items)
+        self.known, items = counted
+        weight = np.log1p(total / items)
         self.shares = []  # of each item: its shingles' places in ``known`` and their shares of its weight
         for x in own:
             at = np.searchsorted(self.known, x)
@@ -109,22 +110,42 @@ def find(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col
 
     The best window counts, the first of equal ones. Null and empty texts hold
     nothing, null and empty items are in nothing, and repeated rows give
-    repeated results. Any number of items works: they are taken in blocks.
+    repeated results. Any number of items works: they are taken in blocks, with
+    shingles weighted by the whole benchmark.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    found = [find_block(docs, block, dict(items.dtypes)["item"], id_col, text_col, threshold) for block in blocks(items)]
+    counts = item_counts(items).checkpoint()
+    found = [find_block(docs, block, counts, dict(items.dtypes)["item"], id_col, text_col, threshold) for block in blocks(items)]
     return reduce(DataFrame.union, found).withColumnRenamed("item", item_col)
 
 
-def find_block(docs: DataFrame, items: list[Row], item_type: str, id_col: str, text_col: str, threshold: float) -> DataFrame:
+def item_counts(items: DataFrame) -> DataFrame:
+    """(shingle, n): how many distinct items have each shingle; the null shingle stands for all items with words."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text"):
+            shingles, offsets = shingle_hashes(*word_hashes(b.column("text")), WIDTH)
+            own = [np.unique(shingles[x:y]).view(np.int64) for x, y in zip(offsets, offsets[1:]) if y > x]
+            for x in own:
+                yield pa.RecordBatch.from_arrays([pa.array([None, *x.tolist()], pa.int64())], ["shingle"])
+
+    return items.distinct().select("text").mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+
+
+def find_block(docs: DataFrame, items: list[Row], counts: DataFrame, item_type: str, id_col: str, text_col: str, threshold: float) -> DataFrame:
     """``find`` for as many items as one task can hold."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in items])
+    own = np.unique(shingle_hashes(*word_hashes(pa.array([r["text"] for r in items], pa.string())), WIDTH)[0])
+    wanted = docs.sparkSession.createDataFrame(pa.table({"shingle": own.view(np.int64)}))
+    n = {r["shingle"]: r["n"] for r in counts.join(wanted, "shingle").union(counts.where("shingle is null")).collect()}
+    counted = own, np.array([n[x] for x in own.view(np.int64).tolist()], np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(([tuple(r) for r in items], n.get(None, 0), counted))
     arrow_type = pa.string() if item_type == "string" else pa.int32() if item_type == "int" else pa.int64()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Items(*map(list, zip(*shared.value)), threshold) if shared.value else None
+        some, total, counted = shared.value
+        known = Items(*map(list, zip(*some)), threshold, total, counted) if some else None
         for b in slices(batches, "text"):
             if not known or not known.ids:
                 continue

@@ -32,6 +32,18 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd
 SPACE = frozenset("br td th".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset("article main".split())
+#: Elements whose end tag may be left out, and the start tags that end them.
+ENDED_BY = {
+    "p": frozenset(
+        "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+        "header hgroup hr li main menu nav ol p pre search section table tbody td tfoot th thead tr ul".split()
+    ),
+    "li": frozenset({"li"}),
+    **dict.fromkeys(("dd", "dt"), frozenset({"dd", "dt"})),
+    **dict.fromkeys(("td", "th"), frozenset("td th tr tbody tfoot".split())),
+    "tr": frozenset("tr tbody tfoot".split()),
+    "option": frozenset("option optgroup".split()),
+}
 ASIDE_TAGS = frozenset("nav header footer aside form menu dialog button head".split())
 #: Words in a class, id or role that mark what is not the article.
 ASIDE_WORDS = frozenset(
@@ -66,6 +78,7 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
     parts: list[str] = []
     linked = depth = within = 0
     aside = ""  # the open element that is not part of the article
+    inside: list[str] = []  # what is open in it, if its end tag may be left out
     in_link = False
 
     def close() -> None:
@@ -88,9 +101,19 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
             in_link = not closing
         if tag in SPACE:
             parts.append(" ")
+        if aside in ENDED_BY and tag and tag not in INLINE:
+            if closing and tag in inside:
+                del inside[inside.index(tag) :]
+            elif not inside and (tag == aside or tag not in ENDED_BY if closing else tag in ENDED_BY[aside]):
+                close()
+                aside = ""
+            elif not closing and tag not in VOID and tag not in ENDED_BY:
+                inside.append(tag)
         hides = not aside and not closing and tag not in VOID and _aside(tag, attributes)
-        if tag and tag not in SPACE and (tag not in INLINE or hides or aside == tag):
+        if hides or tag and tag not in SPACE and (tag not in INLINE or aside == tag):
             close()
+        if aside in ENDED_BY:
+            continue
         if aside:
             depth += (tag == aside) * (-1 if closing else 1)
             if depth == 0:
@@ -98,6 +121,7 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
                 aside = ""
         elif hides:
             aside, depth = tag, 1
+            inside.clear()
         elif tag in MAIN:
             within = max(0, within + (-1 if closing else 1))
     parts.append(page[end:])
@@ -107,11 +131,10 @@ def lines(page: str) -> list[tuple[str, int, bool, bool]]:
 
 def main_text(page: str | None) -> str:
     """Blocks of the article joined by an empty line; white space inside a block is one space."""
-    found = lines(page or "")
-    if any(within and not aside for _, _, within, aside in found):
-        return "\n\n".join(text for text, _, within, aside in found if within and not aside)
-    found = [x for x in found if not x[3]]
-    weights = [len(text) - linked for text, linked, _, _ in found]
+    found = [x for x in lines(page or "") if not x[3]]
+    marked = [x for x in found if x[2]]
+    found = marked or found
+    weights = [len(text) - (0 if marked else linked) for text, linked, _, _ in found]  # links in an article are part of it
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
     surge = min(SURGE, max(sums, default=0) / 2)
     surges = [i for i, total in enumerate(sums) if total and total >= surge]

@@ -354,3 +354,22 @@ def test_outlines_rule_out_no_similar_pair():
             assert near_duplicates.may_be_similar(*outlines, alike).all()
     far = [near_duplicates.outline(np.arange(i, i + 50, dtype=np.uint64) << np.uint64(32), np.ones(50)) for i in (0, 100)]
     assert not near_duplicates.may_be_similar(*far, 0.8).any()
+
+
+def test_an_aside_without_an_end_tag_hides_only_itself():
+    assert html_text.main_text("<article><p class=ad>Buy<p>Real text</article>") == "Real text"
+    assert html_text.main_text("<article><ul><li class=promo>Buy<ul><li>now</ul><li>Item</ul><p>End</article>") == "Item\n\nEnd"
+    assert html_text.main_text("<main><table><tr><td>Left<td class=ad>Buy<td>Right</table></main><p>Outside") == "Left\n\nRight"
+    assert html_text.main_text("<article><div><p class=ad>Buy</div>Text <a>linked</a></article>") == "Text linked"
+
+
+def test_passages_do_not_depend_on_blocks_of_items(spark, monkeypatch):
+    shared = " ".join(f"common{i}" for i in range(25))
+    items = spark.createDataFrame([(i, f"{shared} " + " ".join(f"own{i}x{k}" for k in range(25))) for i in range(3)] + [(9, None)], "item_id long, text string")
+    text = f"before {shared} " + " ".join(f"own1x{k}" for k in range(21)) + " and after it something else"
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    whole = decontamination.find(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in whole} == {(1, 1)}
+    blocks = decontamination.blocks
+    monkeypatch.setattr(decontamination, "blocks", lambda x: blocks(x, 1))
+    assert decontamination.find(docs, items).collect() == whole
