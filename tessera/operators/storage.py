@@ -88,44 +88,3 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no complete version of a table under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}")
-
-
-def _bucket_paths(spark: SparkSession, root: str, bucket_col: str) -> dict[str, str]:
-    """Newest complete version folder of every bucket of a bucketed table."""
-    fs, _ = _fs(spark, root)
-    latest: dict[str, str] = {}
-    for version in complete_versions(spark, root):
-        vpath = f"{root.rstrip('/')}/{version}"
-        for status in fs.listStatus(_fs(spark, vpath)[1]):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{bucket_col}="):
-                latest[name.split("=", 1)[1]] = vpath
-    return latest
-
-
-def read_bucketed(spark: SparkSession, root: str, schema: str, bucket_col: str = "bucket") -> DataFrame | None:
-    """Read a bucketed table: for every bucket, its newest version. None if empty."""
-    latest = _bucket_paths(spark, root, bucket_col)
-    if not latest:
-        return None
-    by_version: dict[str, list[str]] = {}
-    for bucket, vpath in latest.items():
-        by_version.setdefault(vpath, []).append(f"{vpath}/{bucket_col}={bucket}")
-    parts = [
-        spark.read.schema(f"{schema}, {bucket_col} INT").option("basePath", vpath).parquet(*paths)
-        for vpath, paths in sorted(by_version.items())
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def replace_buckets(df: DataFrame, root: str, bucket_col: str = "bucket") -> None:
-    """Write new versions of the buckets present in ``df`` (their full contents).
-
-    Buckets absent from ``df`` keep their current version, so a merge that
-    touches few buckets writes little; nothing is deleted.
-    """
-    path = f"{root.rstrip('/')}/{new_version()}"
-    df.repartition(bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(path)

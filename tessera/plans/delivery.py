@@ -19,6 +19,8 @@ the large tables instead of a shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from tessera.functions.numeric import round_half_away, trunc_div
 from tessera.functions.text import clear_missing, id_list, is_missing, leading_decimal, leading_integer
 from tessera.operators.storage import replace_table, table_root
 from tessera.operators.sweep import daily_peaks
-from tessera.sources import read_table
+from tessera.sources import SCHEMAS, read_table
 
 # Price per pizza: the first pizza costs more, every other menu pizza the base.
 SPECIAL_PIZZA, SPECIAL_PRICE, BASE_PRICE = 1, 12, 10
@@ -461,22 +463,23 @@ def extend_menu(
     return pizza_recipes.unionByName(new.join(pizza_recipes.select("pizza_id"), "pizza_id", "left_anti"))
 
 
-RATINGS_SCHEMA = "order_id BIGINT, customer_id BIGINT, runner_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ"
+def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """Distinct ratings of 1 to 5; others say nothing."""
+    return ratings.where(F.col("rating").between(1, 5)).distinct()
 
 
 def load_ratings(ratings: DataFrame, root: str, runner_orders: DataFrame) -> DataFrame:
-    """Create a typed ratings table, append ratings of delivered orders, read it back.
+    """Create a typed ratings table, append valid ratings of delivered orders, read it back.
 
     Each call appends to the table at ``root`` (created with its schema if
     absent) and returns the whole table.
     """
-    spark = ratings.sparkSession
-    typed = ratings.join(delivered_ids(runner_orders), "order_id", "left_semi").select(
-        [F.col(f.split()[0]).cast(f.split()[1].lower()).alias(f.split()[0]) for f in RATINGS_SCHEMA.split(", ")]
-    )
-    spark.createDataFrame([], RATINGS_SCHEMA).write.mode("ignore").parquet(root)
+    spark, schema = ratings.sparkSession, SCHEMAS["ratings"]
+    columns = [F.col(name).cast(kind.lower()).alias(name) for name, kind in (f.split() for f in schema.split(", "))]
+    typed = valid_ratings(ratings.select(columns)).join(delivered_ids(runner_orders), "order_id", "left_semi")
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(root)
     typed.write.mode("append").parquet(root)
-    return spark.read.schema(RATINGS_SCHEMA).parquet(root)
+    return spark.read.schema(schema).parquet(root)
 
 
 def peak_deliveries(runner_orders: DataFrame) -> DataFrame:
@@ -533,6 +536,18 @@ def _pt(spark, data_dir):
     return read_table(spark, data_dir, "pizza_toppings")
 
 
+def runner_signups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups_per_week(read_table(spark, data_dir, "runners"))
+
+
+RUNNER_SIGNUPS_SQL = "SELECT CAST(date_trunc('week', registration_date) AS DATE) AS week_start, COUNT(*) AS runners FROM runners GROUP BY 1"
+
+
+def ratings_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new ratings table for each run, so that repeating the job adds nothing twice."""
+    return load_ratings(read_table(spark, data_dir, "ratings"), f"{table_root(spark, 'order_ratings')}/run={uuid.uuid4().hex}", _ro(spark, data_dir))
+
+
 def clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean order lines as a new version and return them."""
     return replace_table(order_lines(_co(spark, data_dir)), table_root(spark, "order_lines"))

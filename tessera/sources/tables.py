@@ -21,6 +21,8 @@ SCHEMAS: dict[str, str] = {
     ),
     "pizza_recipes": "pizza_id INT, pizza_name STRING, toppings STRING",
     "pizza_toppings": "topping_id INT, topping_name STRING",
+    "runners": "runner_id BIGINT, registration_date DATE",
+    "ratings": "order_id BIGINT, customer_id BIGINT, runner_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ",
     # subscriptions
     "subscriptions": "customer_id BIGINT, plan_id INT, start_date DATE",
     # ledger

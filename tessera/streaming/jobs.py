@@ -1,194 +1,122 @@
 """Streaming versions of the ledger balance, visit summary and current-plan jobs.
 
-Each job reads its table as a file stream, processes everything available
-(``availableNow``), and can be stopped and started again at any time: the
-checkpoint records which files were consumed, and the sinks are written per
-micro-batch so a repeated batch never double counts. Rows may arrive late by
-any amount of time; no watermark drops them.
+Each job reads its table as a file stream and processes everything available
+(``availableNow``). It can be stopped and started again at any time: the
+checkpoint in the job's ``home`` folder records which files were consumed.
+Balances and visits append their rows with Spark's Parquet sink, which commits
+each micro-batch once, and current values are grouped queries over what is
+stored, so rows may arrive late by any amount of time and in any order.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.storage import read_bucketed, replace_buckets
+from tessera.operators.storage import complete_versions, read_current, replace_table, shared_root
 from tessera.plans.clickstream import visit_summary
 from tessera.plans.ledger import signed_transactions
 from tessera.plans.subscriptions import current_plans
 from tessera.sources import SCHEMAS, read_table
-from tessera.streaming.batches import compact, latest_per_key, read_batches, source_pattern, stream_home, write_batch
-
-MONTHLY_NET_SCHEMA = "customer_id BIGINT, month_start DATE, net_change BIGINT"
-# Every this many micro-batches, a sink's batch folders are folded into a base.
-COMPACT_EVERY = 50
-
-
-def _due(batch_id: int) -> bool:
-    return batch_id % COMPACT_EVERY == COMPACT_EVERY - 1
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Read raw table ``table`` in ``data_dir`` as a stream with the declared schema.
 
-    The table can be one file, several numbered ones, or a folder of part files.
+    The table can be one file (``<table>.parquet``), several numbered ones
+    (``<table>-001.parquet``), or a folder of part files.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_pattern(data_dir, table))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}{{,-[0-9]*}}.parquet")
 
 
-def _run(stream_writer, checkpoint: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def new_home(spark: SparkSession, name: str) -> str:
+    """A new folder for one stream's checkpoint and rows, in the cluster's shared folder."""
+    return f"{shared_root(spark)}/streams/{name}/{uuid.uuid4().hex}"
 
 
-# ---------------------------------------------------------------- ledger
+def append_rows(rows: DataFrame, home: str) -> None:
+    """Append what a stream has not delivered yet to the rows stored in ``home``."""
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{home}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{home}/rows").awaitTermination()
 
 
-def maintain_monthly_nets(spark: SparkSession, data_dir: str, home: str, max_files: int | None = None) -> None:
-    """Keep per customer-month net change up to date from a transaction stream.
-
-    The net per key lives in the streaming state store; each micro-batch
-    emits the keys it changed (update mode) with their new totals.
-    """
-    nets = (
-        signed_transactions(table_stream(spark, data_dir, "customer_transactions", max_files))
-        .groupBy("customer_id", "month_start")
-        .agg(F.sum("amount").alias("net_change"))
-    )
-    sink = f"{home}/monthly_net"
+# ---------------------------------------------------------------- ledger
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
-        if _due(batch_id):
-            compact(spark, sink, MONTHLY_NET_SCHEMA, batch_id, key=["customer_id", "month_start"])
 
-    writer = nets.writeStream.outputMode("update").foreachBatch(step)
-    _run(writer, f"{home}/checkpoint")
+def add_transactions(spark: SparkSession, data_dir: str, home: str, max_files: int | None = None) -> None:
+    """Store the signed amount and month of every transaction that has arrived."""
+    signed = signed_transactions(table_stream(spark, data_dir, "customer_transactions", max_files))
+    append_rows(signed.select("customer_id", "month_start", "amount"), home)
 
 
 def current_balances(spark: SparkSession, home: str) -> DataFrame:
-    """Closing balances from the latest net change of every customer-month."""
-    nets = latest_per_key(read_batches(spark, f"{home}/monthly_net", MONTHLY_NET_SCHEMA), ["customer_id", "month_start"])
+    """Net change and closing balance of every customer-month stored so far."""
+    nets = spark.read.parquet(f"{home}/rows").groupBy("customer_id", "month_start").agg(F.sum("amount").alias("net_change"))
     w = Window.partitionBy("customer_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     return nets.select("customer_id", "month_start", "net_change", F.sum("net_change").over(w).alias("closing_balance"))
 
 
-def balance_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    home = stream_home(spark, "monthly_balances", data_dir, "customer_transactions")
-    maintain_monthly_nets(spark, data_dir, home)
+def balance_stream_job(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Closing balances; ``home`` continues an earlier run, without it all files are read."""
+    home = home or new_home(spark, "monthly_balances")
+    add_transactions(spark, data_dir, home)
     return current_balances(spark, home)
 
 
 # ---------------------------------------------------------------- clickstream
 
-EVENT_SCHEMA = SCHEMAS["web_events"]
-# Stored events are split into this many visit buckets, so a micro-batch
-# re-reads only the buckets of the visits it touched.
-VISIT_BUCKETS = 256
 
+def add_events(spark: SparkSession, data_dir: str, home: str, max_files: int | None = None) -> None:
+    """Store every event that has arrived, repeated ones included."""
+    append_rows(table_stream(spark, data_dir, "web_events", max_files), home)
 
-def visit_bucket(col: str):
-    return F.pmod(F.xxhash64(col), F.lit(VISIT_BUCKETS)).cast("int")
-SUMMARY_SCHEMA = (
-    "visit_id STRING, cookie_id STRING, visit_start TIMESTAMP_NTZ, page_views BIGINT, cart_adds BIGINT, "
-    "purchase INT, campaign_name STRING, impressions BIGINT, clicks BIGINT, cart_products STRING"
-)
 
+def current_visit_summaries(spark: SparkSession, home: str, page_hierarchy: DataFrame) -> DataFrame:
+    """One summary row per visit from the events stored so far; repeated events count once."""
+    return visit_summary(spark.read.schema(SCHEMAS["web_events"]).parquet(f"{home}/rows"), page_hierarchy)
 
-def maintain_visit_summaries(
-    spark: SparkSession, data_dir: str, page_hierarchy: DataFrame, home: str, max_files: int | None = None
-) -> None:
-    """Keep one summary row per visit while events arrive, late and repeated ones included.
 
-    Each micro-batch stores its raw events by visit bucket, then recomputes
-    the summaries of the visits it touched from all their stored events
-    (reading only the touched buckets), with the batch summary logic, which
-    already drops repeated events. Only the bucket numbers (at most
-    ``VISIT_BUCKETS`` integers) reach the Spark driver.
-    """
-    events_root, summary_root = f"{home}/events", f"{home}/summaries"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", visit_bucket("visit_id"))
-        # one writer per bucket keeps a batch to at most VISIT_BUCKETS files
-        write_batch(keyed.repartition("bucket"), events_root, batch_id, partition_by=["bucket"])
-        touched = keyed.select("visit_id", "bucket").distinct()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        stored = read_batches(spark, events_root, EVENT_SCHEMA, ["bucket"]).where(F.col("bucket").isin(buckets))
-        events = stored.join(touched, ["bucket", "visit_id"], "left_semi").drop("bucket", "batch_id")
-        write_batch(visit_summary(events, page_hierarchy), summary_root, batch_id)
-        if _due(batch_id):
-            compact(spark, events_root, EVENT_SCHEMA, batch_id, partitions=["bucket"])
-            compact(spark, summary_root, SUMMARY_SCHEMA, batch_id, key=["visit_id"])
-
-    writer = table_stream(spark, data_dir, "web_events", max_files).writeStream.foreachBatch(step)
-    _run(writer, f"{home}/checkpoint")
-
-
-def current_visit_summaries(spark: SparkSession, home: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{home}/summaries", SUMMARY_SCHEMA), ["visit_id"])
-
-
-def visit_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    home = stream_home(spark, "visit_summaries", data_dir, "web_events")
-    maintain_visit_summaries(spark, data_dir, read_table(spark, data_dir, "page_hierarchy"), home)
-    return current_visit_summaries(spark, home)
+def visit_summary_stream_job(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Visit summaries; ``home`` continues an earlier run, without it all files are read."""
+    home = home or new_home(spark, "visit_summaries")
+    add_events(spark, data_dir, home)
+    return current_visit_summaries(spark, home, read_table(spark, data_dir, "page_hierarchy"))
 
 
 # ---------------------------------------------------------------- subscriptions
 
 CURRENT_PLAN_SCHEMA = "customer_id BIGINT, plan_id INT, plan_name STRING, start_date DATE"
-# The current-plan table is split into this many customer buckets; a merge
-# rewrites only the buckets its rows fall in.
-CUSTOMER_BUCKETS = 64
-
-
-def _customer_bucket(col: str = "customer_id"):
-    return F.pmod(F.xxhash64(col), F.lit(CUSTOMER_BUCKETS)).cast("int")
 
 
 def read_current_plans(spark: SparkSession, root: str) -> DataFrame:
     """The current-plan table (empty when nothing was merged yet)."""
-    table = read_bucketed(spark, root, CURRENT_PLAN_SCHEMA)
-    if table is None:
-        return spark.createDataFrame([], CURRENT_PLAN_SCHEMA)
-    return table.drop("bucket")
+    return read_current(spark, root) if complete_versions(spark, root) else spark.createDataFrame([], CURRENT_PLAN_SCHEMA)
 
 
 def upsert_current_plans(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    """Merge subscription ``rows`` into the current-plan table at ``root``.
+    """Merge subscription ``rows`` into the current-plan table at ``root``, as its new version.
 
-    The merge keeps each customer's latest (start_date, plan_id), so it is
-    idempotent and independent of batch order. Only the customer buckets the
-    rows touch are read and rewritten (as a new version); the bucket numbers,
-    at most ``CUSTOMER_BUCKETS`` integers, are the only values that reach
-    the Spark driver.
+    The merge keeps each customer's latest (start_date, plan_id), so it does
+    not depend on the order of batches, and merging one twice changes nothing.
     """
-    incoming = rows.select("customer_id", "plan_id", "start_date").withColumn("bucket", _customer_bucket())
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if touched:
-        current = read_bucketed(spark, root, CURRENT_PLAN_SCHEMA)
-        merged_input = incoming.drop("bucket")
-        if current is not None:
-            merged_input = merged_input.unionByName(
-                current.where(F.col("bucket").isin(touched)).select("customer_id", "plan_id", "start_date")
-            )
-        replace_buckets(current_plans(merged_input).withColumn("bucket", _customer_bucket()), root)
-    return read_current_plans(spark, root)
+    columns = ["customer_id", "plan_id", "start_date"]
+    return replace_table(current_plans(read_current_plans(spark, root).select(columns).union(rows.select(columns))), root)
 
 
 def maintain_current_plans(spark: SparkSession, data_dir: str, home: str, max_files: int | None = None) -> None:
-    root = f"{home}/current_plans"
-    writer = table_stream(spark, data_dir, "subscriptions", max_files).writeStream.foreachBatch(
-        lambda b, i: upsert_current_plans(spark, root, b)
-    )
-    _run(writer, f"{home}/checkpoint")
+    """Merge every subscription row that has arrived."""
+    writer = table_stream(spark, data_dir, "subscriptions", max_files).writeStream.option("checkpointLocation", f"{home}/checkpoint")
+    merging = writer.foreachBatch(lambda rows, _: upsert_current_plans(spark, f"{home}/current_plans", rows))
+    merging.trigger(availableNow=True).start().awaitTermination()
 
 
-def current_plan_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    home = stream_home(spark, "current_plans", data_dir, "subscriptions")
+def current_plan_upsert_job(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Current plans; ``home`` continues an earlier run, without it all files are read."""
+    home = home or new_home(spark, "current_plans")
     maintain_current_plans(spark, data_dir, home)
     return read_current_plans(spark, f"{home}/current_plans")

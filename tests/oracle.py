@@ -12,7 +12,7 @@ import duckdb
 RAW_TABLES = (
     "customer_orders runner_orders pizza_recipes pizza_toppings subscriptions customer_nodes "
     "customer_transactions weekly_sales web_events users page_hierarchy interest_metrics interest_map "
-    "lineitem orders part customer"
+    "lineitem orders part customer runners ratings"
 ).split()
 
 

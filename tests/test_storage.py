@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from tessera.operators.storage import complete_versions, read_bucketed, read_current, replace_buckets, replace_table
+from tessera.operators.storage import complete_versions, read_current, replace_table
 
 
 def test_replace_table_keeps_versions_and_reads_the_newest(spark):
@@ -16,12 +16,3 @@ def test_replace_table_keeps_versions_and_reads_the_newest(spark):
     assert len(complete_versions(spark, root)) == 2
     assert sorted(tuple(r) for r in read_current(spark, root).select("k", "v").collect()) == [(2, "b"), (3, "c")]
     assert len(os.listdir(root)) == 3
-
-
-def test_bucketed_table_reads_newest_version_of_each_bucket(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="tables-"), "b")
-    assert read_bucketed(spark, root, "k int, v string") is None
-    replace_buckets(spark.createDataFrame([(1, "a", 0), (2, "b", 1)], "k int, v string, bucket int"), root)
-    replace_buckets(spark.createDataFrame([(1, "a2", 0)], "k int, v string, bucket int"), root)
-    got = sorted(tuple(r) for r in read_bucketed(spark, root, "k int, v string").collect())
-    assert got == [(1, "a2", 0), (2, "b", 1)]

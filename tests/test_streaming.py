@@ -34,15 +34,15 @@ def test_balances_survive_restart_and_late_rows(spark, data_root, reverse):
     chunks = _chunks(os.path.join(src_dir, "customer_transactions.parquet"), 4, reverse)
     for i, c in enumerate(chunks[:2]):
         _write(folder, "customer_transactions", i, c)
-    jobs.maintain_monthly_nets(spark, folder, home, max_files=1)
+    jobs.add_transactions(spark, folder, home, max_files=1)
     partial = jobs.current_balances(spark, home).count()
     for i, c in enumerate(chunks[2:], start=2):
         _write(folder, "customer_transactions", i, c)
-    jobs.maintain_monthly_nets(spark, folder, home, max_files=1)
+    jobs.add_transactions(spark, folder, home, max_files=1)
     expected = ledger.closing_balance_job(spark, src_dir)
     assert partial > 0
     assert _same(jobs.current_balances(spark, home), expected)
-    jobs.maintain_monthly_nets(spark, folder, home)
+    jobs.add_transactions(spark, folder, home)
     assert _same(jobs.current_balances(spark, home), expected)
 
 
@@ -52,13 +52,13 @@ def test_visit_summaries_ignore_repeated_events(spark, data_root):
     chunks = _chunks(os.path.join(src_dir, "web_events.parquet"), 3, reverse=True)
     _write(folder, "web_events", 0, chunks[0])
     pages = read_table(spark, src_dir, "page_hierarchy")
-    jobs.maintain_visit_summaries(spark, folder, pages, home)
+    jobs.add_events(spark, folder, home)
     _write(folder, "web_events", 1, chunks[1])
     _write(folder, "web_events", 2, chunks[2])
     # the same events delivered a second time
     _write(folder, "web_events", 3, chunks[0].slice(0, 500))
-    jobs.maintain_visit_summaries(spark, folder, pages, home, max_files=2)
-    assert _same(jobs.current_visit_summaries(spark, home), clickstream.visit_summary_job(spark, src_dir))
+    jobs.add_events(spark, folder, home, max_files=2)
+    assert _same(jobs.current_visit_summaries(spark, home, pages), clickstream.visit_summary_job(spark, src_dir))
 
 
 def test_current_plan_upsert_is_idempotent_and_order_free(spark, edge_dir):
@@ -84,40 +84,25 @@ def test_current_plan_stream_matches_batch(spark, data_root):
     assert _same(got, subscriptions.current_plans(read_table(spark, src_dir, "subscriptions")))
 
 
-def test_merge_rewrites_only_touched_buckets(spark, edge_dir):
-    from tessera.operators.storage import complete_versions
-
-    subs = read_table(spark, edge_dir, "subscriptions")
-    root = os.path.join(tempfile.mkdtemp(prefix="plans-"), "current")
-    jobs.upsert_current_plans(spark, root, subs)
-    one = subs.orderBy("customer_id").limit(1)
-    after = jobs.upsert_current_plans(spark, root, one)
-    versions = complete_versions(spark, root)
-    newest = os.path.join(root, versions[-1])
-    assert len(versions) == 2
-    assert len([d for d in os.listdir(newest) if d.startswith("bucket=")]) == 1
-    assert after.count() == subs.select("customer_id").distinct().count()
+def test_tables_with_a_longer_name_are_not_read(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="src-")
+    rows = pq.read_table(os.path.join(small, "subscriptions.parquet"))
+    pq.write_table(rows.slice(0, 50), os.path.join(folder, "subscriptions.parquet"))
+    pq.write_table(rows.slice(50, 20), os.path.join(folder, "subscriptions-001.parquet"))
+    pq.write_table(rows.slice(70), os.path.join(folder, "subscriptions_old.parquet"))
+    expected = subscriptions.current_plans(spark.createDataFrame(rows.slice(0, 70).to_pandas(), "customer_id bigint, plan_id int, start_date date"))
+    assert _same(jobs.current_plan_upsert_job(spark, folder), expected)
 
 
-def test_compaction_keeps_results_and_later_batches(spark, data_root, monkeypatch):
-    src_dir = os.path.join(data_root, "sf0.01")
+def test_a_job_continues_in_its_folder(spark, data_root):
+    src_dir = os.path.join(data_root, "sf0.001")
     folder, home = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="home-")
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
-    for i, c in enumerate(_chunks(os.path.join(src_dir, "customer_transactions.parquet"), 5)):
-        _write(folder, "customer_transactions", i, c)
-    jobs.maintain_monthly_nets(spark, folder, home, max_files=1)
-    assert any(d.startswith("base=") for d in os.listdir(os.path.join(home, "monthly_net")))
-    assert _same(jobs.current_balances(spark, home), ledger.closing_balance_job(spark, src_dir))
-
-    events_home = tempfile.mkdtemp(prefix="home-")
-    ev_folder = tempfile.mkdtemp(prefix="src-")
-    for i, c in enumerate(_chunks(os.path.join(src_dir, "web_events.parquet"), 3)):
-        _write(ev_folder, "web_events", i, c)
-    _write(ev_folder, "web_events", 3, pq.read_table(os.path.join(src_dir, "web_events.parquet")).slice(0, 300))
-    pages = read_table(spark, src_dir, "page_hierarchy")
-    jobs.maintain_visit_summaries(spark, ev_folder, pages, events_home, max_files=1)
-    assert any(d.startswith("base=") for d in os.listdir(os.path.join(events_home, "events")))
-    assert _same(jobs.current_visit_summaries(spark, events_home), clickstream.visit_summary_job(spark, src_dir))
+    first, second = _chunks(os.path.join(src_dir, "customer_transactions.parquet"), 2)
+    _write(folder, "customer_transactions", 0, first)
+    before = jobs.balance_stream_job(spark, folder, home).collect()
+    _write(folder, "customer_transactions", 1, second)
+    assert before and _same(jobs.balance_stream_job(spark, folder, home), ledger.closing_balance_job(spark, src_dir))
 
 
 STREAMED = [
