@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tessera.functions.calendar import month_start
 from tessera.functions.numeric import percent, round_half_away
 from tessera.operators.funnel import item_funnel
+from tessera.operators.graphs import components
 from tessera.operators.history import version_at
 from tessera.operators.intervals import interval_join, interval_label
 from tessera.operators.ranking import top_k
-from tessera.operators.storage import replace_table, table_root
+from tessera.operators.storage import replace_table, shared_root, table_root
 from tessera.plans.sqltext import pct_sql
 from tessera.sources import read_table
 
@@ -526,3 +527,89 @@ def user_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_flow(read_table(spark, data_dir, "web_events"), read_table(spark, data_dir, "page_hierarchy"))
+
+
+# ---------------------------------------------------------------- people and returning carts
+
+
+def linked_users(users: DataFrame) -> DataFrame:
+    """Groups of users who share cookies, directly or through other users.
+
+    ``group_id`` is the group's smallest user id; ``users`` and ``cookies``
+    count its members and their distinct cookies. Each user of a cookie is
+    linked to its smallest one only, so a cookie that very many share adds one
+    link a user, not one a pair.
+    """
+    owned = users.where(F.col("user_id").isNotNull()).select("user_id", "cookie_id").distinct()
+    first = owned.groupBy("cookie_id").agg(F.min("user_id").alias("a"))
+    roots = components(owned.join(first, "cookie_id").select("a", F.col("user_id").alias("b"))).toDF("user_id", "group_id")
+    grouped = owned.join(roots, "user_id", "left").withColumn("group_id", F.coalesce("group_id", "user_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count_distinct("user_id").alias("users"), F.count_distinct("cookie_id").alias("cookies"))
+    return grouped.select("user_id", "group_id").distinct().join(sizes, "group_id").select("user_id", "group_id", "users", "cookies")
+
+
+def linked_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)  # finding the groups needs a checkpoint folder
+    return linked_users(read_table(spark, data_dir, "users"))
+
+
+LINKED_USERS_SQL = """
+WITH RECURSIVE o AS (SELECT DISTINCT user_id, cookie_id FROM users),
+l AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM o a JOIN o b USING (cookie_id)),
+r(a, b) AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a),
+g AS (SELECT a AS user_id, min(b) AS group_id FROM r GROUP BY 1)
+SELECT g.user_id, g.group_id, s.users, s.cookies
+FROM g JOIN (SELECT group_id, count(DISTINCT user_id) AS users, count(DISTINCT cookie_id) AS cookies FROM g JOIN o USING (user_id) GROUP BY 1) s USING (group_id)
+"""
+
+
+def cart_recovery(events: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
+    """Per product page: cart items left behind, how many a later visit bought, and after how many days.
+
+    An item is abandoned when its visit does not purchase, and recovered when a
+    later visit of the same cookie purchases with the same page in its cart.
+    Visits that start at the same moment are summed up first; from the latest
+    to the earliest moment, the smallest purchase time so far is the next one.
+    """
+    products = page_hierarchy.where(F.col("product_id").isNotNull()).select("page_id", "page_name")
+    visits = events.groupBy("visit_id").agg(
+        F.min("cookie_id").alias("cookie_id"), F.min("event_time").alias("start"), F.max(F.col("event_type") == PURCHASE).alias("bought")
+    )
+    added = events.where(F.col("event_type") == ADD_TO_CART).join(products, "page_id", "left_semi").select("visit_id", "page_id").distinct()
+    moments = (
+        added.join(visits, "visit_id")
+        .withColumn("at", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "start"))
+        .groupBy("cookie_id", "page_id", "at")
+        .agg(F.count_if(~F.col("bought")).alias("left"), F.max("bought").alias("bought"))
+    )
+    later = Window.partitionBy("cookie_id", "page_id").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    waited = moments.withColumn("wait", F.min(F.when(F.col("bought"), F.col("at"))).over(later) - F.col("at"))
+    per_page = waited.groupBy("page_id").agg(
+        F.sum("left").alias("abandoned"),
+        F.sum(F.when(F.col("wait").isNotNull(), F.col("left"))).alias("recovered"),
+        F.sum(F.col("left") * F.col("wait") / 86_400_000_000).alias("days"),
+    )
+    all_pages = products.join(per_page, "page_id", "left").fillna(0, ["abandoned", "recovered"])
+    return all_pages.select(
+        "page_id",
+        "page_name",
+        "abandoned",
+        "recovered",
+        F.try_divide(F.col("recovered") * 100.0, "abandoned").alias("percent"),
+        F.try_divide("days", "recovered").alias("mean_days"),
+    )
+
+
+def cart_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cart_recovery(_ev(spark, data_dir), _ph(spark, data_dir))
+
+
+CART_RECOVERY_SQL = """
+WITH v AS (SELECT visit_id, min(cookie_id) AS c, min(event_time) AS t, bool_or(event_type = 3) AS p FROM web_events GROUP BY 1),
+i AS (SELECT DISTINCT e.visit_id, e.page_id, v.c, v.t, v.p FROM web_events e JOIN v USING (visit_id) WHERE e.event_type = 2),
+a AS (SELECT x.visit_id, x.page_id, x.t, min(y.t) AS next FROM i x LEFT JOIN i y ON y.c = x.c AND y.page_id = x.page_id AND y.p AND y.t > x.t
+      WHERE NOT x.p GROUP BY ALL)
+SELECT h.page_id, h.page_name, count(a.visit_id) AS abandoned, count(a.next) AS recovered,
+       100.0 * count(a.next) / nullif(count(a.visit_id), 0) AS percent, avg(epoch_us(a.next) - epoch_us(a.t)) / 86400e6 AS mean_days
+FROM page_hierarchy h LEFT JOIN a USING (page_id) WHERE h.product_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -877,3 +877,37 @@ WHERE NOT EXISTS (SELECT 1 FROM pizza_recipes WHERE pizza_id = 7)
 
 def peak_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_deliveries(_ro(spark, data_dir))
+
+
+def experience_curve(runner_orders: DataFrame, runners: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Speed and ratings of delivered orders by the runner's time since registration, in months of 30 days.
+
+    Orders without a readable pickup time, or picked up before the runner
+    registered, are left out; an order's latest valid rating counts.
+    """
+    rated = valid_ratings(ratings).groupBy("order_id").agg(F.max_by("rating", "rated_at").alias("rating"))
+    days = F.datediff(F.to_date("pickup_time"), "registration_date")
+    orders = delivered(runner_orders).join(runners, "runner_id").where(days >= 0).join(rated, "order_id", "left")
+    return orders.groupBy(F.floor(days / 30).cast("int").alias("months")).agg(
+        F.count_distinct("runner_id").alias("runners"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count("rating").alias("rated"),
+        F.avg(speed_kmh()).alias("mean_speed_kmh"),
+        F.avg("rating").alias("mean_rating"),
+    )
+
+
+def experience_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experience_curve(_ro(spark, data_dir), read_table(spark, data_dir, "runners"), read_table(spark, data_dir, "ratings"))
+
+
+EXPERIENCE_CURVE_SQL = r"""
+WITH o AS (SELECT order_id, runner_id, try_strptime(trim(pickup_time), '%Y-%m-%d %H:%M:%S') AS pickup,
+                  TRY_CAST(nullif(regexp_extract(trim(distance), '^([0-9]+(\.[0-9]+)?)', 1), '') AS DOUBLE) AS km,
+                  TRY_CAST(nullif(regexp_extract(trim(duration), '^([0-9]+)', 1), '') AS INT) AS minutes
+           FROM (SELECT DISTINCT * FROM runner_orders) WHERE cancellation IS NULL OR lower(trim(cancellation)) IN ('', 'null')),
+r AS (SELECT order_id, arg_max(rating, rated_at) AS rating FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY 1)
+SELECT CAST((CAST(pickup AS DATE) - registration_date) // 30 AS INT) AS months, count(DISTINCT runner_id) AS runners, count(*) AS orders,
+       count(rating) AS rated, avg(CASE WHEN minutes > 0 THEN km / minutes * 60 END) AS mean_speed_kmh, avg(rating) AS mean_rating
+FROM o JOIN runners USING (runner_id) LEFT JOIN r USING (order_id) WHERE CAST(pickup AS DATE) >= registration_date GROUP BY 1
+"""

@@ -333,3 +333,65 @@ NODE_COUNT_SQL = "SELECT COUNT(DISTINCT node_id) AS nodes FROM customer_nodes"
 
 def daily_balances_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_balances(read_table(spark, data_dir, "customer_transactions"))
+
+
+def node_load(nodes: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Customers on every node and day, and the sum of their balances; a negative balance counts as 0.
+
+    Nobody's days are written out: a customer changes a node's totals when they
+    come, when their balance changes and when they leave. The changes are summed
+    per node and day, and running totals fill the days between.
+    """
+    counted = transactions.select("customer_id", "txn_date", signed_amount().alias("amount")).where(F.col("amount").isNotNull())
+    last = counted.agg(F.max("txn_date")).scalar()
+    node = ["region_id", "node_id"]
+
+    # Overlapping rows of a customer on the same node become one stay.
+    rows = nodes.select("customer_id", *node, "start_date", F.least("end_date", last).alias("end_date")).where("start_date <= end_date")
+    order = Window.partitionBy("customer_id", *node).orderBy("start_date", "end_date")
+    before = F.max("end_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("begins", F.when(F.col("start_date") <= before, 0).otherwise(1))
+    rows = rows.withColumn("stay", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    stays = rows.groupBy("customer_id", *node, "stay").agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+
+    order = Window.partitionBy("customer_id").orderBy("txn_date")
+    held = counted.groupBy("customer_id", "txn_date").agg(F.sum("amount").alias("amount")).select(
+        "customer_id",
+        F.col("txn_date").alias("since"),
+        F.coalesce(F.date_sub(F.lead("txn_date").over(order), 1), last).alias("until"),
+        F.greatest(F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).alias("balance"),
+    )
+    funded = stays.join(held.where("balance > 0"), "customer_id").where("since <= end_date AND until >= start_date")
+    funded = funded.select(*node, F.greatest("start_date", "since").alias("a"), F.least("end_date", "until").alias("b"), F.lit(0).alias("n"), "balance")
+    present = stays.select(*node, F.col("start_date").alias("a"), F.col("end_date").alias("b"), F.lit(1).alias("n"), F.lit(0).cast("long").alias("balance"))
+
+    comes = F.struct(F.col("a").alias("day"), F.col("n").alias("n"), F.col("balance").alias("money"))
+    goes = F.struct(F.date_add("b", 1).alias("day"), (-F.col("n")).alias("n"), (-F.col("balance")).alias("money"))
+    changes = present.union(funded).select(*node, F.inline(F.array(comes, goes)))
+    changes = changes.groupBy(*node, "day").agg(F.sum("n").alias("n"), F.sum("money").alias("money"))
+    order = Window.partitionBy(*node).orderBy("day")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    totals = changes.select(
+        *node,
+        "day",
+        F.date_sub(F.lead("day").over(order), 1).alias("until"),
+        F.sum("n").over(so_far).alias("customers"),
+        F.sum("money").over(so_far).alias("balance"),
+    )
+    return totals.where("customers > 0").select(*node, F.explode(F.sequence("day", "until")).alias("day"), "customers", "balance")
+
+
+def node_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return node_load(read_table(spark, data_dir, "customer_nodes"), read_table(spark, data_dir, "customer_transactions"))
+
+
+NODE_LOAD_SQL = """
+WITH t AS (SELECT customer_id, txn_date, CASE lower(trim(txn_type)) WHEN 'deposit' THEN 1 WHEN 'purchase' THEN -1 WHEN 'withdrawal' THEN -1 END * CAST(txn_amount AS BIGINT) AS a
+           FROM customer_transactions),
+s AS (SELECT customer_id, txn_date AS day, sum(a) AS a FROM t WHERE a IS NOT NULL GROUP BY ALL),
+d AS (SELECT CAST(unnest(generate_series((SELECT min(start_date) FROM customer_nodes), (SELECT max(day) FROM s), INTERVAL 1 DAY)) AS DATE) AS day),
+c AS (SELECT DISTINCT n.customer_id, n.region_id, n.node_id, d.day FROM customer_nodes n JOIN d ON d.day BETWEEN n.start_date AND n.end_date),
+b AS (SELECT customer_id, day, sum(a) OVER (PARTITION BY customer_id ORDER BY day) AS b FROM s)
+SELECT c.region_id, c.node_id, c.day, count(*) AS customers, CAST(sum(greatest(coalesce(b.b, 0), 0)) AS BIGINT) AS balance
+FROM c ASOF LEFT JOIN b ON c.customer_id = b.customer_id AND c.day >= b.day GROUP BY ALL
+"""

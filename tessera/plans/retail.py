@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import percent, trunc_div
 from tessera.operators.extremes import rows_at_max
-from tessera.operators.itemsets import top_itemsets
+from tessera.operators.itemsets import itemset_counts, top_itemsets
 from tessera.operators.percentiles import approx_percentiles
 from tessera.operators.positions import interpolated_percentiles
 from tessera.operators.ranking import top_k
@@ -168,3 +168,21 @@ def flatten_hierarchy(hierarchy: DataFrame, prices: DataFrame) -> DataFrame:
         "product_id", "price", name.alias("product_name"), "category_id", "segment_id", "style_id",
         "category_name", "segment_name", "style_name",
     )
+
+
+def also_bought(lines: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` others most often in the same transaction, ties kept.
+
+    ``percent`` is the share of the product's transactions that hold the other
+    one, and ``lift`` that share against the other's share of all transactions.
+    """
+    bought = lines.select("txn_id", "product").distinct()
+    pairs = itemset_counts(bought, "txn_id", "product", 2)
+    one, two = F.col("combo")[0], F.col("combo")[1]
+    sides = [F.struct(a.alias("product"), b.alias("other_product"), F.col("baskets").alias("together")) for a, b in ((one, two), (two, one))]
+    ranked = pairs.select(F.inline(F.array(*sides))).withColumn("rank", F.rank().over(Window.partitionBy("product").orderBy(F.desc("together"))))
+    each = bought.groupBy("product").agg(F.count(F.lit(1)).alias("with"))
+    every = bought.agg(F.count_distinct("txn_id")).scalar()
+    best = ranked.where(F.col("rank") <= k).join(each, "product").join(each.toDF("other_product", "with_other"), "other_product")
+    best = best.withColumn("percent", F.col("together") * 100.0 / F.col("with"))
+    return best.select("product", "other_product", "rank", "together", "percent", (F.col("percent") / (F.col("with_other") * 100.0 / every)).alias("lift"))

@@ -6,6 +6,8 @@ from tessera.plans import clickstream as c
 from tests.oracle import assert_matches, duck
 
 CASES = {
+    "linked_users": (c.linked_users_job, c.LINKED_USERS_SQL),
+    "cart_recovery": (c.cart_recovery_job, c.CART_RECOVERY_SQL),
     "traffic_overview": (c.traffic_overview_job, c.TRAFFIC_OVERVIEW_SQL),
     "cookies_per_user": (c.cookies_per_user_job, c.COOKIES_PER_USER_SQL),
     "event_counts": (c.event_counts_job, c.EVENT_COUNTS_SQL),

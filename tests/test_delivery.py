@@ -6,6 +6,7 @@ from tessera.plans import delivery as d
 from tests.oracle import assert_matches
 
 CASES = {
+    "experience_curve": (d.experience_curve_job, d.EXPERIENCE_CURVE_SQL),
     "runner_signups": (d.runner_signups_job, d.RUNNER_SIGNUPS_SQL),
     "peak_deliveries": (d.peak_deliveries_job, d.PEAK_DELIVERIES_SQL),
     "clean_deliveries": (d.clean_deliveries_job, d.CLEAN_DELIVERIES_SQL),

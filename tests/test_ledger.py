@@ -6,6 +6,7 @@ from tessera.plans import ledger
 from tests.oracle import assert_matches
 
 CASES = {
+    "node_load": (ledger.node_load_job, ledger.NODE_LOAD_SQL),
     "node_count": (ledger.node_count_job, ledger.NODE_COUNT_SQL),
     "closing_balance": (ledger.closing_balance_job, ledger.CLOSING_BALANCE_SQL),
     "daily_balances": (ledger.daily_balances_job, ledger.DAILY_BALANCES_SQL),

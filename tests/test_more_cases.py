@@ -85,3 +85,57 @@ def test_totals_of_categories_and_segments(spark):
         ("category", "Mens", None, 6, 55, 5.0), ("category", "Womens", None, 1, 40, 2.0),
         ("segment", "Mens", "Shirt", 3, 40, 2.0), ("segment", "Mens", "Socks", 3, 15, 3.0), ("segment", "Womens", "Jeans", 1, 40, 2.0),
     ]
+
+
+def test_users_are_linked_through_others(spark):
+    day = D(2024, 1, 1)
+    owned = [(5, "a"), (3, "a"), (3, "b"), (9, "b"), (9, "b"), (4, "c"), (7, "A")]
+    users = spark.createDataFrame([(u, c, day) for u, c in owned], "user_id bigint, cookie_id string, start_date date")
+    assert _rows(clickstream.linked_users(users)) == [(3, 3, 3, 2), (4, 4, 1, 1), (5, 3, 3, 2), (7, 7, 1, 1), (9, 3, 3, 2)]
+
+
+def test_carts_recovered_by_a_later_visit(spark):
+    def visit(name, cookie, day, pages, bought):
+        rows = [(name, cookie, page, 2, i, T(2024, 1, day)) for i, page in enumerate(pages)]
+        return [*rows, (name, cookie, 9, 3 if bought else 1, 99, T(2024, 1, day))]
+
+    events = [
+        *visit("v1", "x", 1, [1, 2], False), *visit("v2", "x", 3, [1, 1], False), *visit("v3", "x", 4, [1], True), *visit("v4", "x", 6, [1, 2], False),
+        *visit("v5", "y", 5, [2], True), *visit("v6", "y", 5, [2], False),  # same moment: not later
+    ]
+    events = spark.createDataFrame([*events, events[0]], "visit_id string, cookie_id string, page_id int, event_type int, sequence_number int, event_time timestamp_ntz")
+    pages = spark.createDataFrame([(1, "Tent", "Camp", 1), (2, "Stove", "Camp", 2), (3, "Lamp", "Camp", 3), (9, "Home", None, None)], "page_id int, page_name string, product_category string, product_id int")
+    assert _rows(clickstream.cart_recovery(events, pages)) == [
+        (1, "Tent", 3, 2, 200 / 3, 2.0), (2, "Stove", 3, 0, 0.0, None), (3, "Lamp", 0, 0, None, None)
+    ]
+
+
+def test_node_load_follows_balances_and_moves(spark):
+    open_end = D(9999, 12, 31)
+    stays = [
+        (1, 1, 1, D(2024, 1, 1), D(2024, 1, 2)), (1, 1, 1, D(2024, 1, 2), D(2024, 1, 3)),  # overlapping rows
+        (1, 1, 2, D(2024, 1, 4), open_end), (2, 1, 1, D(2024, 1, 3), open_end),
+    ]
+    nodes = spark.createDataFrame(stays, "customer_id bigint, region_id int, node_id int, start_date date, end_date date")
+    txns = [(1, D(2024, 1, 2), "deposit", 10), (1, D(2024, 1, 4), " Purchase", 4), (2, D(2024, 1, 3), "withdrawal", 5), (2, D(2024, 1, 5), "deposit", 7)]
+    txns = spark.createDataFrame(txns, "customer_id bigint, txn_date date, txn_type string, txn_amount int")
+    assert _rows(ledger.node_load(nodes, txns)) == [
+        (1, 1, D(2024, 1, 1), 1, 0), (1, 1, D(2024, 1, 2), 1, 10), (1, 1, D(2024, 1, 3), 2, 10), (1, 1, D(2024, 1, 4), 1, 0), (1, 1, D(2024, 1, 5), 1, 2),
+        (1, 2, D(2024, 1, 4), 1, 6), (1, 2, D(2024, 1, 5), 1, 6),
+    ]
+
+
+def test_products_bought_together(spark):
+    baskets = {1: "abb", 2: "ab", 3: "ac", 4: "d"}
+    lines = spark.createDataFrame([(t, p) for t, ps in baskets.items() for p in ps], "txn_id bigint, product string")
+    got = {(r["product"], r["other_product"]): (r["rank"], r["together"], round(r["percent"], 3), round(r["lift"], 3)) for r in retail.also_bought(lines, 1).collect()}
+    assert got == {("a", "b"): (1, 2, 66.667, 1.333), ("b", "a"): (1, 2, 100.0, 1.333), ("c", "a"): (1, 1, 100.0, 1.333)}
+
+
+def test_experience_in_months_since_registration(spark):
+    orders = [(1, 1, "2024-01-30 10:00:00", "10km", "30 min", None), (2, 1, "2024-01-31 10:00:00", "5", "0", ""), (3, 1, "2023-12-31 10:00:00", "5", "10", None), (4, 2, "2024-02-01 09:00:00", "20", "60", "null"), (5, 1, "2024-01-31 10:00:00", "5", "10", "Cancelled")]
+    runner_orders = spark.createDataFrame(orders, "order_id bigint, runner_id bigint, pickup_time string, distance string, duration string, cancellation string")
+    runners = spark.createDataFrame([(1, D(2024, 1, 1)), (2, D(2024, 1, 1))], "runner_id bigint, registration_date date")
+    given = [(2, 9, 1, 2, T(2024, 2, 1)), (2, 9, 1, 4, T(2024, 2, 2)), (2, 9, 1, 0, T(2024, 2, 3)), (4, 9, 2, 5, T(2024, 2, 3))]
+    ratings = spark.createDataFrame(given, "order_id bigint, customer_id bigint, runner_id bigint, rating int, rated_at timestamp_ntz")
+    assert _rows(delivery.experience_curve(runner_orders, runners, ratings)) == [(0, 1, 1, 0, 20.0, None), (1, 2, 2, 2, 20.0, 4.5)]
