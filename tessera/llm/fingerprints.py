@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.texts import mix, shingle_hashes, slices, word_hashes
@@ -67,7 +67,7 @@ def within_radius(stored: DataFrame, queries: DataFrame, radius: int, blocks: in
 
     def tables(df: DataFrame, name: str) -> DataFrame:
         keys = [
-            F.concat_ws("-", F.lit(str(t)), *[F.substring(name, cuts[i] + 1, cuts[i + 1] - cuts[i]) for i in chosen])
+            F.xxhash64(F.lit(t), *[F.substring(name, cuts[i] + 1, cuts[i + 1] - cuts[i]) for i in chosen])
             for t, chosen in enumerate(combinations(range(blocks), blocks - radius))
         ]
         prints = df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
@@ -81,6 +81,19 @@ def within_radius(stored: DataFrame, queries: DataFrame, radius: int, blocks: in
     return pairs.where(F.col("distance") <= radius).select("query", "found", "distance").distinct()
 
 
+def near_counts(prints: DataFrame, queried: Column, radius: int = 3) -> DataFrame:
+    """Add ``n_near``: how many rows have a fingerprint at most ``radius`` bits from the row's own, itself included.
+
+    Rows for which ``queried`` does not hold get null; they are found all the
+    same. ``prints`` is a stored table with a ``fingerprint`` column.
+    """
+    copies = prints.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    pairs = within_radius(copies, prints.where(queried), radius, radius + 2)
+    near = pairs.join(copies.withColumnRenamed("fingerprint", "found"), "found").groupBy("query").agg(F.sum("copies").alias("n_near"))
+    marked = prints.withColumn("query", F.when(queried, F.col("fingerprint")))
+    return marked.join(near, "query", "left").select(*prints.columns, "n_near")
+
+
 def edit_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How a fingerprint follows an edit that takes text from the next document.
 

@@ -32,8 +32,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of an edited version of each."""
-    return fingerprints.edit_with_next(read(spark, data_dir, "documents"))
+    """Fingerprints of all documents and of an edited version of each, and for every twentieth id how many documents are within 3 bits."""
+    prints = fingerprints.edit_with_next(read(spark, data_dir, "documents")).checkpoint()
+    return fingerprints.near_counts(prints, F.col("doc_id") % 20 == 0)
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ from tessera.llm.texts import slices
 
 SPACE, OWN_SPACE = "▁", "\udc81"  # the second, never part of a text, stands for a text's own U+2581
 LETTER = "[A-Za-z\u00c0-\u024f]"
-#: Code points in a chunk, and cells whose paths a Python worker remembers.
-CHUNK, REMEMBERED = 16384, 150_000
+#: Code points in a chunk, matrices that one task combines, and cells whose paths a Python worker remembers.
+CHUNK, TOGETHER, REMEMBERED = 16384, 64, 150_000
 
 
 def load_vocabulary(path: str) -> dict:
@@ -226,14 +226,23 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, :, None] + b[None]).max(axis=1)
 
 
-def overhangs(matrices: list[np.ndarray]) -> list[int]:
-    """How far the best path reaches over the start of each chunk, and over the end of the last (0)."""
-    score = np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)[None]
+def product(matrices: list[np.ndarray]) -> np.ndarray:
+    """The matrix of neighbouring chunks together, up to a common constant."""
+    out = matrices[0]
+    for m in matrices[1:]:
+        out = combine(out, m)
+        out = out - out.max()
+    return out
+
+
+def overhangs(matrices: list[np.ndarray], enter: int = 0, leave: int = 0) -> list[int]:
+    """How far the best path from ``enter`` to ``leave`` reaches over the start of each chunk, and over the end of the last."""
+    score = np.where(np.arange(len(matrices[0])) == enter, 0.0, -np.inf)[None]
     scores = [score]
     for m in matrices:
         score = combine(score, m)
         scores.append(score := score - score.max())
-    out = [0]
+    out = [leave]
     for score, m in zip(scores[-2::-1], matrices[::-1]):
         out.append(int(np.argmax(score[0] + m[:, out[-1]])))
     return out[::-1]
@@ -243,7 +252,47 @@ def marked(text: str) -> str:
     return text.replace(SPACE, OWN_SPACE).replace(" ", SPACE)
 
 
-def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
+def boundary_states(matrices: DataFrame, reach: int, last: int, together: int) -> DataFrame:
+    """(row, n, enter, leave): where the best path of each text enters and leaves its chunks 0 to at most ``last``.
+
+    Groups of ``together`` neighbouring matrices (row, n, matrix) become one,
+    level by level, until one group holds a text. The states at its ends are
+    known, and each level hands down those between its members, so no task has
+    more than ``together`` matrices of a text at once.
+    """
+
+    def squares(parts: pd.DataFrame) -> list[np.ndarray]:
+        return [m.reshape(reach, reach) for m in parts["matrix"]]
+
+    def up(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("n")
+        return pd.DataFrame({"row": parts["row"][:1], "n": parts["part"][:1], "matrix": [product(squares(parts)).ravel()]})
+
+    def down(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("n")
+        over = overhangs(squares(parts), parts["first"].iloc[0], parts["final"].iloc[0])
+        return pd.DataFrame({"row": parts["row"], "n": parts["n"], "enter": over[:-1], "leave": over[1:]})
+
+    part = F.floor(F.col("n") / together).cast("int")
+    levels = [matrices]
+    while last >= together:
+        levels[-1] = levels[-1].checkpoint()
+        levels.append(levels[-1].withColumn("part", part).groupBy("row", "part").applyInPandas(up, "row long, n int, matrix array<double>"))
+        last //= together
+    states = None
+    for level in reversed(levels):
+        level = level.withColumn("part", part)
+        if states is None:
+            level = level.withColumns({"first": F.lit(0), "final": F.lit(0)})
+        else:
+            level = level.join(states.toDF("row", "part", "first", "final"), ["row", "part"])
+        states = level.groupBy("row", "part").applyInPandas(down, "row long, n int, enter int, leave int")
+    return states
+
+
+def encode(
+    docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK, together: int = TOGETHER
+) -> DataFrame:
     """(id, ids) of every row: null for a null text, none for an empty one. Repeated rows stay."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # a tokenizer's vocabulary, whatever the corpus
     kind = dict(docs.dtypes)[id_col]
@@ -277,11 +326,6 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
             matrices = pa.array([paths.transfer(*x).ravel() for x in prepared(b)], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([b.column("row"), b.column("n"), matrices], ["row", "n", "matrix"])
 
-    def join(parts: pd.DataFrame) -> pd.DataFrame:
-        parts = parts.sort_values("n")
-        over = overhangs([m.reshape(reach, reach) for m in parts["matrix"]])
-        return pd.DataFrame({"row": parts["row"], "n": parts["n"], "enter": over[:-1], "leave": over[1:]})
-
     def path(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = remembered(shared.value)
         for b in slices(batches, "text"):
@@ -289,7 +333,7 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([b.column("id"), b.column("row"), b.column("n"), lists(found)], ["id", "row", "n", "ids"])
 
     matrices = chunks.select("row", "n", "text").mapInArrow(transfer, "row long, n int, matrix array<double>")
-    states = matrices.groupBy("row").applyInPandas(join, "row long, n int, enter int, leave int")
+    states = boundary_states(matrices, reach, chunks.agg(F.max("last")).first()[0] or 0, together)
     parts = chunks.join(states, ["row", "n"]).mapInArrow(path, f"id {kind}, row long, n int, ids array<int>")
     joined = parts.groupBy("row").agg(F.first("id").alias("id"), F.array_sort(F.collect_list(F.struct("n", "ids"))).alias("parts"))
     long = joined.select("id", F.flatten(F.col("parts")["ids"]).alias("ids"))

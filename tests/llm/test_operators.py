@@ -149,6 +149,18 @@ def test_fingerprint_search_finds_all_within_radius(spark):
     assert got == want
 
 
+def test_near_counts_equal_brute_force(spark):
+    r = random.Random(4)
+    base = [r.getrandbits(128) for _ in range(8)]
+    prints = [b ^ sum(1 << x for x in r.sample(range(128), r.randint(0, 4))) for b in base for _ in range(6)]
+    rows = [*enumerate(prints), (100, prints[0]), (100, prints[0]), (None, prints[1])]
+    df = spark.createDataFrame([(i, f"{p:032x}") for i, p in rows], "doc_id long, fingerprint string").checkpoint()
+    got = [tuple(x) for x in fingerprints.near_counts(df, F.col("doc_id") % 5 == 0).select("doc_id", "n_near").collect()]
+    want = [(i, sum((p ^ q).bit_count() <= 3 for _, q in rows) if i is not None and i % 5 == 0 else None) for i, p in rows]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert fingerprints.near_counts(df.limit(0), F.col("doc_id") % 5 == 0).count() == 0
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return jobs.vocabulary()
@@ -181,15 +193,16 @@ def test_chunked_encoding_is_as_good_and_without_loss(spark, vocabulary, odd_doc
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(own, 100)), "doc_id long, text string"))
     whole = pieces.decode(pieces.encode(docs, vocabulary, chunk=10**9), vocabulary)
     cut = pieces.decode(pieces.encode(docs, vocabulary, chunk=64), vocabulary)
+    levels = pieces.decode(pieces.encode(docs, vocabulary, chunk=64, together=3), vocabulary)
     want = sorted(map(repr, docs.collect()))
-    for out in (whole, cut):
+    for out in (whole, cut, levels):
         assert sorted(map(repr, out.select("doc_id", "text").collect())) == want
     scores = {i: s for i, s in vocabulary["pieces"].values()}
 
     def score(df):
         return sorted((str(r["doc_id"]), round(sum(scores.get(i, -50) for i in r["ids"] or []), 3)) for r in df.collect())
 
-    assert score(whole) == score(cut)
+    assert score(whole) == score(cut) == score(levels)
     assert pieces.encode(no_docs, vocabulary).count() == 0
 
 
