@@ -911,3 +911,44 @@ SELECT CAST((CAST(pickup AS DATE) - registration_date) // 30 AS INT) AS months,
        count(rating) AS rated, avg(CASE WHEN minutes > 0 THEN km / minutes * 60 END) AS mean_speed_kmh, avg(rating) AS mean_rating
 FROM o JOIN runners USING (runner_id) LEFT JOIN r USING (order_id) WHERE CAST(pickup AS DATE) >= registration_date GROUP BY 1
 """
+
+
+AS_OF = "2025-06-17 00:00:00"
+
+
+def demand_forecast(customer_orders: DataFrame, as_of: str = AS_OF, days: int = 14, weeks: int = 8) -> DataFrame:
+    """Pizzas expected in each hour of the ``days`` from ``as_of``, learnt from the ``weeks`` before it.
+
+    An hour's expectation is the mean, plus what its hour of the day, its
+    weekday and the two together add. Each of these counts only as far as it
+    varies more than chance would make it, so quiet shops are not forecast from
+    noise. Later orders have no influence; a shorter history is used as it is.
+    """
+    spark, start = customer_orders.sparkSession, F.lit(as_of).cast("timestamp_ntz")
+    known = customer_orders.where(F.col("order_time") < start)
+    past = known.agg(F.floor(F.timestamp_diff("DAY", F.min("order_time"), start) / 7)).first()[0]
+    weeks = max(1, min(weeks, past or 0))
+    recent = known.where(F.col("order_time") >= F.timestamp_add("DAY", F.lit(-7 * weeks), start))
+    counts = recent.groupBy(F.weekday("order_time").alias("weekday"), F.hour("order_time").alias("hour")).agg(F.count(F.lit(1)).alias("units"))
+
+    # One row for each hour of the week.
+    cells = spark.range(7 * 24).select(F.floor(F.col("id") / 24).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hour"))
+    cells = cells.join(counts, ["weekday", "hour"], "left").withColumn("units", F.coalesce("units", F.lit(0)) / weeks)
+    every = Window.partitionBy()
+    cells = cells.withColumn("mean", F.avg("units").over(every))
+    cells = cells.withColumn("of_hour", F.avg("units").over(Window.partitionBy("hour")) - F.col("mean"))
+    cells = cells.withColumn("of_weekday", F.avg("units").over(Window.partitionBy("weekday")) - F.col("mean"))
+    cells = cells.withColumn("of_both", F.col("units") - F.col("mean") - F.col("of_hour") - F.col("of_weekday"))
+    expected = F.col("mean")
+    for effect, hours in (("of_hour", 7 * weeks), ("of_weekday", 24 * weeks), ("of_both", weeks)):
+        by_chance = F.try_divide(F.col("mean") / hours, F.var_pop(effect).over(every))
+        expected += F.col(effect) * F.greatest(1 - F.coalesce(by_chance, F.lit(1.0)), F.lit(0.0))
+    cells = cells.select("weekday", "hour", F.greatest(expected, F.lit(0.0)).alias("expected_units"))
+
+    ahead = spark.range(24 * days).select(F.timestamp_add("HOUR", F.col("id").cast("int"), start).alias("hour_start"))
+    ahead = ahead.withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
+    return ahead.join(cells, ["weekday", "hour"]).select("hour_start", "expected_units")
+
+
+def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand_forecast(_co(spark, data_dir))
