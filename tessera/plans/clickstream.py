@@ -22,6 +22,7 @@ from tessera.operators.history import version_at
 from tessera.operators.intervals import interval_join, interval_label
 from tessera.operators.ranking import top_k
 from tessera.operators.storage import replace_table, shared_root, table_root
+from tessera.operators.tasks import tasks_for
 from tessera.plans.sqltext import pct_sql
 from tessera.sources import read_table
 
@@ -42,9 +43,10 @@ def unique_events(events: DataFrame) -> DataFrame:
 
     Rows sharing that key are copies of one event, so a whole-row distinct
     removes them; it runs as a hash aggregation (no sort). Events are dealt
-    out by visit, so what follows per visit needs no further shuffle.
+    out by visit, so what follows per visit needs no further shuffle; the more
+    events, the more tasks share them.
     """
-    return events.repartition("visit_id").distinct()
+    return events.repartition(tasks_for(events), "visit_id").distinct()
 
 
 def cookies_per_user(users: DataFrame) -> DataFrame:
