@@ -37,6 +37,7 @@ def test_more_events_do_not_make_larger_tasks(spark, small_tasks):
 PAGES = "page_id INT, page_name STRING, product_category STRING, product_id INT"
 QUERIES = {
     "category_funnel": lambda e, p: c.category_funnel(c.product_funnel(e, p)),
+    "funnel_leaders": lambda e, p: c.funnel_leaders(c.product_funnel(e, p)),
 }
 
 
