@@ -39,6 +39,7 @@ QUERIES = {
     "category_funnel": lambda e, p: c.category_funnel(c.product_funnel(e, p)),
     "funnel_leaders": lambda e, p: c.funnel_leaders(c.product_funnel(e, p)),
     "mean_conversion": lambda e, p: c.mean_conversion(c.product_funnel(e, p)),
+    "product_funnel": c.product_funnel,
 }
 
 
