@@ -40,6 +40,7 @@ QUERIES = {
     "funnel_leaders": lambda e, p: c.funnel_leaders(c.product_funnel(e, p)),
     "mean_conversion": lambda e, p: c.mean_conversion(c.product_funnel(e, p)),
     "product_funnel": c.product_funnel,
+    "top_purchased": c.top_purchased,
 }
 
 
