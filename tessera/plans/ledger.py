@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.calendar import month_start
 from tessera.functions.numeric import percent, trunc_div
 from tessera.operators.percentiles import approx_percentiles, discrete_percentiles
+from tessera.operators.tasks import tasks_for
 from tessera.plans.sqltext import pct_sql
 from tessera.sources import read_table
 
@@ -340,11 +341,14 @@ def node_load(nodes: DataFrame, transactions: DataFrame) -> DataFrame:
 
     Nobody's days are written out: a customer changes a node's totals when they
     come, when their balance changes and when they leave. The changes are summed
-    per node and day, and running totals fill the days between.
+    per node and day, and running totals fill the days between. Both tables are
+    dealt out by customer once, into the same tasks.
     """
     counted = transactions.select("customer_id", "txn_date", signed_amount().alias("amount")).where(F.col("amount").isNotNull())
     last = counted.agg(F.max("txn_date")).scalar()
     node = ["region_id", "node_id"]
+    tasks = tasks_for(nodes, transactions)
+    nodes, counted = nodes.repartition(tasks, "customer_id"), counted.repartition(tasks, "customer_id")
 
     # Overlapping rows of a customer on the same node become one stay.
     rows = nodes.select("customer_id", *node, "start_date", F.least("end_date", last).alias("end_date")).where("start_date <= end_date")

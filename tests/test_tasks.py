@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import tasks
 from tessera.plans import clickstream as c
+from tessera.plans.ledger import node_load
 from tessera.sources.tables import SCHEMAS
 
 
@@ -54,3 +55,11 @@ def shares(df, column: str) -> set[int]:
 def test_query_deals_many_visits_to_many_tasks(spark, small_tasks, name):
     pages = F.broadcast(spark.createDataFrame([(1, "Tent", "Camp", 1)], PAGES))
     assert shares(QUERIES[name](events_of(spark, 2_000), pages), "visit_id") == {40}
+
+
+def test_node_load_deals_many_customers_to_many_tasks(spark, small_tasks):
+    nodes = spark.range(3_000).selectExpr("id AS customer_id", "1 AS region_id", "1 AS node_id", "DATE '2024-01-01' AS start_date", "DATE '9999-12-31' AS end_date")
+    paid = spark.range(3_000).selectExpr("id AS customer_id", "DATE '2024-01-02' AS txn_date", "'deposit' AS txn_type", "5 AS txn_amount")
+    load = node_load(nodes, paid)
+    assert shares(load, "customer_id") == {24}
+    assert [(r.customers, r.balance) for r in load.orderBy("day").collect()] == [(3_000, 0), (3_000, 15_000)]
