@@ -42,6 +42,7 @@ QUERIES = {
     "mean_conversion": lambda e, p: c.mean_conversion(c.product_funnel(e, p)),
     "product_funnel": c.product_funnel,
     "top_purchased": c.top_purchased,
+    "event_counts": lambda e, p: c.event_counts(e),
 }
 
 
