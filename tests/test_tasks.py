@@ -43,6 +43,7 @@ QUERIES = {
     "product_funnel": c.product_funnel,
     "top_purchased": c.top_purchased,
     "event_counts": lambda e, p: c.event_counts(e),
+    "traffic_overview": lambda e, p: c.traffic_overview(e),
 }
 
 
