@@ -44,6 +44,7 @@ QUERIES = {
     "top_purchased": c.top_purchased,
     "event_counts": lambda e, p: c.event_counts(e),
     "traffic_overview": lambda e, p: c.traffic_overview(e),
+    "category_activity": c.category_activity,
 }
 
 
