@@ -45,6 +45,7 @@ QUERIES = {
     "event_counts": lambda e, p: c.event_counts(e),
     "traffic_overview": lambda e, p: c.traffic_overview(e),
     "category_activity": c.category_activity,
+    "top_pages": c.top_pages,
 }
 
 
