@@ -46,6 +46,7 @@ QUERIES = {
     "traffic_overview": lambda e, p: c.traffic_overview(e),
     "category_activity": c.category_activity,
     "top_pages": c.top_pages,
+    "visit_summary": c.visit_summary,
 }
 
 
