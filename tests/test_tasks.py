@@ -9,6 +9,7 @@ from tessera.operators import tasks
 from tessera.plans import clickstream as c
 from tessera.plans.ledger import node_load
 from tessera.sources.tables import SCHEMAS
+from tessera.streaming.jobs import current_visit_summaries
 
 
 @pytest.fixture
@@ -62,6 +63,12 @@ def test_query_deals_many_visits_to_many_tasks(spark, small_tasks, name):
     assert shares(QUERIES[name](events_of(spark, 2_000), pages), "visit_id") == {40}
 
 
+def test_stored_stream_deals_many_visits_to_many_tasks(spark, small_tasks, tmp_path):
+    events_of(spark, 2_000).write.parquet(f"{tmp_path}/rows")
+    pages = F.broadcast(spark.createDataFrame([(1, "Tent", "Camp", 1)], PAGES))
+    assert shares(current_visit_summaries(spark, str(tmp_path), pages), "visit_id") == {40}
+
+
 def test_node_load_deals_many_customers_to_many_tasks(spark, small_tasks):
     nodes = spark.range(3_000).selectExpr("id AS customer_id", "1 AS region_id", "1 AS node_id", "DATE '2024-01-01' AS start_date", "DATE '9999-12-31' AS end_date")
     paid = spark.range(3_000).selectExpr("id AS customer_id", "DATE '2024-01-02' AS txn_date", "'deposit' AS txn_type", "5 AS txn_amount")
