@@ -575,7 +575,9 @@ def cart_recovery(events: DataFrame, page_hierarchy: DataFrame) -> DataFrame:
     """
     products = page_hierarchy.where(F.col("product_id").isNotNull()).select("page_id", "page_name")
     visits = events.groupBy("visit_id").agg(
-        F.min("cookie_id").alias("cookie_id"), F.min("event_time").alias("start"), F.max(F.col("event_type") == PURCHASE).alias("bought")
+        F.array_min(F.collect_set("cookie_id")).alias("cookie_id"),
+        F.min("event_time").alias("start"),
+        F.max(F.col("event_type") == PURCHASE).alias("bought"),
     )
     added = events.where(F.col("event_type") == ADD_TO_CART).join(products, "page_id", "left_semi").select("visit_id", "page_id").distinct()
     moments = (
