@@ -93,34 +93,52 @@ class Vocabularies:
         return np.array([ids.get(x, -1) for x in self.bytes_a], np.int64)
 
     @cached_property
-    def written(self) -> tuple[np.ndarray, ...]:
-        """Ids as text with each mark that can follow them."""
-        n = max(len(self.bytes_a), len(self.bytes_b))
-        return tuple(np.array([f"{i}{mark}" for i in range(n)], object) for mark in (",", "|", ";"))
+    def spelt(self) -> tuple[pa.Array, pa.Array]:
+        """The bytes of both sides' entries as columns."""
+        return tuple(pa.array(entries, pa.large_binary()) for entries in (self.bytes_a, self.bytes_b))
+
+    @cached_property
+    def written(self) -> pa.Array:
+        """All ids as text with a comma, then all with the bar that ends a group's A ids, then all with the semicolon that ends its B ids."""
+        return pa.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(self.size)], pa.large_binary())
+
+    @cached_property
+    def size(self) -> int:
+        return max(len(self.bytes_a), len(self.bytes_b))
 
     def align(self, text: str | None, a: np.ndarray, b: np.ndarray) -> tuple | None:
         """Groups, links and digest of one text from its ids; None if either side does not keep its bytes."""
         want = f" {text}".encode()
-        if b"".join(map(self.bytes_a.__getitem__, a.tolist())) != want or b"".join(map(self.bytes_b.__getitem__, b.tolist())) != want:
+        if joined(self.spelt[0], a) != want or joined(self.spelt[1], b) != want:
             return None
-        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        cut_a, cut_b = np.zeros((2, len(want) + 1), bool)
+        cut_a[np.cumsum(self.lengths[0][a])] = True
+        cut_b[np.cumsum(self.lengths[1][b])] = True
         # Each stretch between two neighbouring ends, of either side, is the overlap of one pair.
-        ends = np.union1d(ends_a, ends_b)
-        left, right = a[np.searchsorted(ends_a, ends)], b[np.searchsorted(ends_b, ends)]
+        ends = np.flatnonzero(cut_a | cut_b)
+        in_a, in_b = cut_a[ends], cut_b[ends]
+        both = in_a & in_b
+        upto_a, upto_b, groups = np.cumsum(in_a), np.cumsum(in_b), np.cumsum(both)
+        left, right = a[upto_a - in_a], b[upto_b - in_b]
         equal = self.same[left] == right
         same, times = np.unique(left[equal], return_counts=True)
         pairs, pair_times = np.unique((left[~equal] << SHIFT) + right[~equal], return_counts=True)
 
-        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
-        place = np.concatenate((2 * group_a, 2 * group_b + 1))[order]
-        follows = np.append(place[1:], -1)
-        comma, bar, end = self.written
-        ids = np.concatenate((a, b))[order]
-        signs = np.where(follows == place, comma[ids], np.where(place % 2 == 0, bar[ids], end[ids]))
-        digest = hashlib.sha256("".join(signs.tolist())[:-1].encode()).hexdigest()
-        return len(a), len(b), len(cuts), len(ends), digest, same, times, pairs, pair_times
+        # A group's A ids follow the B ids of the groups before it, its B ids follow its A ids.
+        group, last_a, last_b = groups - both, both[in_a], both[in_b]
+        ids = np.empty(len(a) + len(b), np.int64)
+        ids[np.arange(len(a)) + np.append(0, upto_b[both])[group[in_a]]] = a + self.size * last_a
+        ids[np.arange(len(b)) + upto_a[both][group[in_b]]] = b + 2 * self.size * last_b
+        digest = hashlib.sha256(joined(self.written, ids)[:-1]).hexdigest()
+        return len(a), len(b), int(groups[-1]), len(ends), digest, same, times, pairs, pair_times
+
+
+def joined(entries: pa.Array, ids: np.ndarray) -> bytes:
+    """The entries with these ids, one after another."""
+    if not len(ids):
+        return b""
+    taken = entries.take(pa.array(ids))
+    return taken.buffers()[2].to_pybytes()[: np.frombuffer(taken.buffers()[1], np.int64)[len(ids)]]
 
 
 @lru_cache(maxsize=2)
