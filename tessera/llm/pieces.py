@@ -92,7 +92,7 @@ class Paths(dict):
         """Find the paths of new cells; in sorted order, each takes over what it shares with the one before."""
         if len(self) > REMEMBERED:
             self.clear()
-        cells = set(cells).difference(self)
+        cells = {cell for cell in cells if cell not in self}
         before, best, paths, readers = "", [0.0], [b""], [self.reader("")]
         for cell in sorted(cells):
             same = 0
