@@ -88,10 +88,12 @@ class Paths(dict):
         cells = f"[{alone or chr(0)}]|(?:{SPACE}+|[{sign}])?{plain}(?:(?<!{LETTER})[{sign}]{plain})*"
         self.cells = re.compile("(?s:.+)" if self.crossing else cells)
 
-    def learn(self, cells: Iterable[str]) -> None:
+    def learn(self, cells: set[str]) -> None:
         """Find the paths of new cells; in sorted order, each takes over what it shares with the one before."""
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED:  # what these texts need again is common, the rest can go
+            common = {cell: self[cell] for cell in cells if cell in self}
             self.clear()
+            self.update(common)
         cells = {cell for cell in cells if cell not in self}
         before, best, paths, readers = "", [0.0], [b""], [self.reader("")]
         for cell in sorted(cells):
