@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graphs import components
+from tessera.operators.tasks import gathered
 from tessera.llm.texts import mix, shingle_hashes, slices, small, word_hashes
 
 WIDTH = 5
@@ -168,7 +169,7 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
     orders = [F.col("node").bitwiseXOR(F.col("band")).bitwiseXOR(F.lit(m)) for m in MASKS]
     ends = [f(o).bitwiseXOR(F.col("band")).bitwiseXOR(F.lit(m)) for o, m in zip(orders, MASKS) for f in (F.min, F.max)]
     pivots = banded.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(*ends)).alias("pivots")).where("n > 1").checkpoint()
-    pairs = (
+    pairs = gathered(
         banded.join(pivots, "band")
         .select("node", F.explode("pivots").alias("pivot"))
         .where("node != pivot")
@@ -262,7 +263,7 @@ def possible(pairs: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
             yield pa.array(may_be_similar(a, b, threshold))
 
     both = pairs.join(drawn.toDF("a", "x"), "a").join(drawn.toDF("b", "y"), "b")
-    return both.where(F.arrow_udf(run, "boolean", F.ArrowUDFType.SCALAR_ITER)("x", "y")).select("a", "b").checkpoint()
+    return gathered(both.where(F.arrow_udf(run, "boolean", F.ArrowUDFType.SCALAR_ITER)("x", "y")).select("a", "b").checkpoint())
 
 
 def between_classes(keyed: DataFrame, unsure: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
@@ -312,7 +313,7 @@ def compare(keyed: DataFrame, pairs: DataFrame, idf: np.ndarray, threshold: floa
     that many ask for waits in several places.
     """
     asked = pairs.groupBy("b").agg((F.count("*") / TOGETHER + 1).cast("int").alias("places"))
-    at = pairs.join(asked, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("places")).alias("place")).checkpoint()
+    at = gathered(pairs.join(asked, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("places")).alias("place")).checkpoint())
     sent = at.select(F.col("a").alias("node"), "b", "place", F.lit(True).alias("asks"))
     sent = sent.union(at.select("b", "b", "place", F.lit(False)).distinct())
     texts = only(keyed.select("node", "text"), sent.select("node")).dropDuplicates(["node"])
@@ -331,4 +332,4 @@ def compare(keyed: DataFrame, pairs: DataFrame, idf: np.ndarray, threshold: floa
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     together = texts.join(sent, "node").repartition("b", "place").sortWithinPartitions("b", "place", "asks")
-    return together.mapInArrow(run, "a long, b long").checkpoint()
+    return gathered(together.mapInArrow(run, "a long, b long").checkpoint())

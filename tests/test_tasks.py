@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import tasks
+from tessera.operators.graphs import components
 from tessera.plans import clickstream as c
 from tessera.plans.ledger import node_load
 from tessera.sources.tables import SCHEMAS
@@ -75,3 +76,29 @@ def test_node_load_deals_many_customers_to_many_tasks(spark, small_tasks):
     load = node_load(nodes, paid)
     assert shares(load, "customer_id") == {24}
     assert [(r.customers, r.balance) for r in load.orderBy("day").collect()] == [(3_000, 0), (3_000, 15_000)]
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles that stay in 64 partitions, however few their rows."""
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_few_rows_are_read_by_few_tasks_and_many_by_more(spark, small_tasks, many_partitions):
+    cores = spark.sparkContext.defaultParallelism
+    few, many = (tasks.gathered(spark.range(n).repartition(64, "id").checkpoint()) for n in (100, 250 * (cores + 3)))
+    assert few.rdd.getNumPartitions() == cores and few.count() == 100
+    assert many.rdd.getNumPartitions() == cores + 3 and many.count() == 250 * (cores + 3)
+
+
+def test_components_of_few_links_do_not_spread_over_all_partitions(spark, many_partitions):
+    chain = [(i, i + 1) for i in range(40)]
+    found = components(spark.createDataFrame([*chain, (100, 101), (101, 100), (102, 101), (7, 7), (200, 200)], "a long, b long"))
+    assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(41)] + [(i, 100) for i in (100, 101, 102)]
