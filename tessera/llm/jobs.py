@@ -83,7 +83,7 @@ def vocabulary(path: str | None = None) -> dict:
 
 def encode_texts(docs: DataFrame, vocab: dict) -> DataFrame:
     """Ids of every document, and length and SHA-256 of the text that they decode to."""
-    decoded = pieces.decode(pieces.encode(docs, vocab), vocab)
+    decoded = pieces.encode(docs, vocab, decoded=True)
     return decoded.select(
         "doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_ids"),
         F.char_length("text").cast("long").alias("n_chars"), F.sha2("text", 256).alias("decoded_sha256"),

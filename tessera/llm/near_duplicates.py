@@ -208,20 +208,16 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
 
 
 def only(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows whose node may be among ``nodes``, by a filter of fixed size; the fewer nodes, the fewer others pass."""
-    bit = F.pmod(F.col("node"), F.lit(FILTER_BITS))
-    words = nodes.groupBy(F.shiftright(bit, 5).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 32 as int))")).alias("bits"))
-    table = np.zeros(FILTER_BITS // 32, np.uint32)
-    for r in words.collect():
-        table[r["word"]] = r["bits"]
-    shared = keyed.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for b in batches:
-            at = b.to_numpy() % FILTER_BITS
-            yield pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1)
-
-    return keyed.where(F.arrow_udf(run, "boolean", F.ArrowUDFType.SCALAR_ITER)("node"))  # the texts stay where they are
+    """Rows whose node may be among ``nodes``, by a filter of fixed size; the fewer nodes, the fewer others pass.
+
+    The filter goes to every task, so the texts stay where they are, and no
+    Python process is needed beside the one that reads what passes.
+    """
+    bit = F.pmod("node", F.lit(FILTER_BITS))
+    word, place = F.shiftright(bit, 6), bit.bitwiseAND(63).cast("int")
+    words = nodes.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return keyed.join(F.broadcast(words), (word == F.col("word")) & (F.getbit("bits", place) == 1), "left_semi")
 
 
 def outline(shingles: np.ndarray, weight: np.ndarray) -> np.ndarray:

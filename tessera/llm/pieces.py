@@ -293,9 +293,13 @@ def boundary_states(matrices: DataFrame, reach: int, last: int, together: int) -
 
 
 def encode(
-    docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK, together: int = TOGETHER
+    docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK, together: int = TOGETHER, decoded: bool = False
 ) -> DataFrame:
-    """(id, ids) of every row: null for a null text, none for an empty one. Repeated rows stay."""
+    """(id, ids) of every row: null for a null text, none for an empty one. Repeated rows stay.
+
+    With ``decoded`` a third column, text, has what the ids spell, as ``decode``
+    adds it. A task then needs one Python process for both, not two at once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # a tokenizer's vocabulary, whatever the corpus
     kind = dict(docs.dtypes)[id_col]
     reach = max(map(len, vocabulary["pieces"]))
@@ -304,12 +308,14 @@ def encode(
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = remembered(shared.value)
+        table = spellings(shared.value) if decoded else None
         for b in slices(batches, "text"):
             texts = b.column("text").to_pylist()
             ids = lists(paths.encode(texts), [t is None for t in texts])
-            yield pa.RecordBatch.from_arrays([b.column("id"), ids], ["id", "ids"])
+            found = {"id": b.column("id"), "ids": ids} | ({"text": spelt(ids, table)} if decoded else {})
+            yield pa.RecordBatch.from_pydict(found)
 
-    short = rows.where(length <= chunk).mapInArrow(whole, f"id {kind}, ids array<int>")
+    short = rows.where(length <= chunk).mapInArrow(whole, f"id {kind}, ids array<int>" + ", text string" * decoded)
 
     # Chunks are stored once, so their row numbers hold for all that follows.
     numbered = rows.where(length > chunk).withColumn("row", F.monotonically_increasing_id()).withColumn("last", F.floor((length - 1) / chunk).cast("int"))
@@ -339,7 +345,24 @@ def encode(
     parts = chunks.join(states, ["row", "n"]).mapInArrow(path, f"id {kind}, row long, n int, ids array<int>")
     joined = parts.groupBy("row").agg(F.first("id").alias("id"), F.array_sort(F.collect_list(F.struct("n", "ids"))).alias("parts"))
     long = joined.select("id", F.flatten(F.col("parts")["ids"]).alias("ids"))
-    return short.union(long).withColumnRenamed("id", id_col)
+    return short.union(decode(long, vocabulary) if decoded else long).withColumnRenamed("id", id_col)
+
+
+def spellings(vocabulary: dict) -> pa.LargeBinaryArray:
+    """The bytes that each id stands for."""
+    spelt = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in vocabulary["pieces"].items()}
+    spelt |= {i: bytes([b]) for b, i in enumerate(vocabulary["bytes"])}
+    return pa.array([spelt.get(i) for i in range(max(spelt) + 1)], pa.large_binary())
+
+
+def spelt(ids: pa.ListArray, table: pa.LargeBinaryArray) -> pa.StringArray:
+    """The text of each list of ids, without the space before it; null for null."""
+    ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+    # The bytes of the pieces lie one after another, so a text is what lies between its first and last piece.
+    pieces = table.take(ids.flatten())
+    at = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1][ends]
+    spaced = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(at), pieces.buffers()[2]])
+    return pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(spaced.cast(pa.large_string()), 1), None).cast(pa.string())
 
 
 def decode(encoded: DataFrame, vocabulary: dict, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -348,17 +371,8 @@ def decode(encoded: DataFrame, vocabulary: dict, ids_col: str = "ids", text_col:
     others = [c for c in encoded.columns if c != text_col]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelt = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in shared.value["pieces"].items()}
-        spelt |= {i: bytes([b]) for b, i in enumerate(shared.value["bytes"])}
-        table = pa.array([spelt.get(i) for i in range(max(spelt) + 1)], pa.large_binary())
+        table = spellings(shared.value)
         for b in slices(batches, ids_col):
-            column = b.column(ids_col)
-            ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
-            # The bytes of the pieces lie one after another, so a text is what lies between its first and last piece.
-            pieces = table.take(column.flatten())
-            at = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1][ends]
-            spaced = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(at), pieces.buffers()[2]])
-            texts = pc.if_else(column.is_valid(), pc.utf8_slice_codeunits(spaced.cast(pa.large_string()), 1), None).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in others), texts], [*others, text_col])
+            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in others), spelt(b.column(ids_col), table)], [*others, text_col])
 
     return encoded.select(*others).mapInArrow(run, encoded.select(*others).schema.add(text_col, "string"))

@@ -206,6 +206,24 @@ def test_chunked_encoding_is_as_good_and_without_loss(spark, vocabulary, odd_doc
     assert pieces.encode(no_docs, vocabulary).count() == 0
 
 
+def test_encoding_with_its_decoded_text_takes_one_python_step(spark, vocabulary):
+    texts = [None, "", "one", "one", "▁ own sign 漢字", " " * 100 + "a", words(60, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    both = pieces.encode(docs, vocabulary, chunk=64, decoded=True)
+    apart = pieces.decode(pieces.encode(docs, vocabulary, chunk=64), vocabulary)
+    assert both.columns == apart.columns and sorted(map(repr, both.collect())) == sorted(map(repr, apart.collect()))
+    short = jobs.encode_texts(docs, vocabulary)._jdf.queryExecution().optimizedPlan().toString().partition("Union")
+    assert short[1] and "MapInArrow" not in short[0]  # nothing left to do in Python once the texts are together
+
+
+def test_filter_by_nodes_keeps_all_wanted_rows_without_python(spark):
+    keyed = spark.range(200_000).select(F.xxhash64("id").alias("node"), F.col("id").cast("string").alias("text"))
+    wanted = keyed.where("text % 100 = 0").select("node")
+    kept = near_duplicates.only(keyed, wanted.union(wanted))
+    assert kept.join(wanted, "node").count() == 2_000 and kept.count() < 2_200
+    assert "Python" not in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_matrices_combine_associatively():
     r = np.random.default_rng(1)
     a, b, c = r.random((3, 5, 5))
