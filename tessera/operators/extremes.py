ret_top_combination: count the baskets' combinations once

Symptom: The query wrote 60 MB and read 74 MB of shuffle data for 600,000 sale lines.
Evidence: The plan grouped baskets and counted combinations twice, once for the rows and once for their maximum, and shuffled the distinct pairs again by item.
Fix: The maximum is joined to the counts, so both share one shuffle; baskets are built from the sale lines, as they drop repeats anyway; the items for the first bound are picked by their number of lines.
Effect: at 1 GB of input CPU 923 -> 647 s, shuffle 3.41 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4289 -> 2298 s, shuffle 14.53 -> 11.11 GB, spill 4.60 -> 0.00 GB, read 2.55 -> 2.59 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 891 -> 483 s, shuffle 2.96 -> 1.58 GB, spill 0.00 -> 0.02 GB, read 0.37 -> 0.38 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 1008 -> 1008 MB.

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 
 def rows_at_max(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Rows of ``df`` whose ``value`` equals the maximum of their ``by`` group."""
-    if not by:
-        return df.where(F.col(value) == df.agg(F.max(value)).scalar())
+    """Rows of ``df`` whose ``value`` equals the maximum of their ``by`` group, or of all rows if ``by`` is empty.
+
+    The maximum is joined, not read as a scalar subquery: within one join Spark
+    computes ``df`` up to its last shuffle once for both sides.
+    """
     best = df.groupBy(*by).agg(F.max(value).alias(value))
     return df.join(best, [*by, value]).select(*df.columns)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.extremes import rows_at_max
+
 
 def basket_combinations(baskets: DataFrame, items: str, size: int) -> DataFrame:
     """Explode each basket's sorted distinct item array into its ``size``-item combinations.
@@ -51,15 +53,16 @@ def top_itemsets(pairs: DataFrame, basket: str, item: str, size: int, leaders: i
     """The ``size``-item combination(s) found in the most baskets, with that count; exact.
 
     A combination's count is at most the basket count of each of its items.
-    The best combination among the ``leaders`` most frequent items gives a
+    The best combination among the ``leaders`` items with the most rows gives a
     lower bound on the best count, at a cost that no basket can exceed; items
     in fewer baskets than that cannot belong to a best combination, so the
-    exact count leaves them out.
+    exact count leaves them out. Any leaders give a valid bound, so their rows
+    are counted without a shuffle that removes repeats.
     """
-    distinct_pairs = pairs.where(F.col(item).isNotNull()).select(basket, item).distinct()
-    support = distinct_pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_s"))
-    first = support.orderBy(F.desc("_s"), item).limit(leaders).select(item)
-    bound = _combination_counts(distinct_pairs.join(first, item, "left_semi"), basket, item, size).agg(F.max("baskets")).scalar()
+    pairs = pairs.where(F.col(item).isNotNull()).select(basket, item)
+    first = pairs.groupBy(item).agg(F.count(basket).alias("_n")).orderBy(F.desc("_n"), item).limit(leaders).select(item)
+    # A basket's items are collected as a set, so the combinations need no distinct pairs.
+    bound = _combination_counts(pairs.join(first, item, "left_semi"), basket, item, size).agg(F.max("baskets")).scalar()
+    support = pairs.distinct().groupBy(item).agg(F.count(F.lit(1)).alias("_s"))
     useful = support.where(F.col("_s") >= F.coalesce(bound, F.lit(1))).select(item)
-    counts = _combination_counts(distinct_pairs.join(useful, item, "left_semi"), basket, item, size)
-    return counts.where(F.col("baskets") == counts.agg(F.max("baskets")).scalar())
+    return rows_at_max(_combination_counts(pairs.join(useful, item, "left_semi"), basket, item, size), [], "baskets")

@@ -99,6 +99,33 @@ def test_top_itemsets_pruning_is_exact_with_a_huge_basket(spark):
     assert got == sorted((c, n) for c, n in counts.items() if n == best)
 
 
+def test_top_itemsets_with_repeats_nulls_and_ties(spark):
+    from tessera.operators.itemsets import top_itemsets
+
+    # made-up baskets: repeated and missing items, one basket without a key, and two pairs at the top
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "b"), (2, None), (3, "c"), (3, "d"), (None, "c"), (None, "d"), (None, "d"), (4, "e")]
+    rows += [(5, "e")] * 9
+    pairs = spark.createDataFrame(rows, "basket int, item string")
+    for leaders in (1, 2, 20):
+        got = sorted((*r["combo"], r["baskets"]) for r in top_itemsets(pairs, "basket", "item", 2, leaders).collect())
+        assert got == [("a", "b", 2), ("c", "d", 2)]
+    assert top_itemsets(pairs.where("basket > 3"), "basket", "item", 2).collect() == []
+    assert top_itemsets(pairs.limit(0), "basket", "item", 2).collect() == []
+
+
+def test_rows_at_the_overall_maximum_group_their_input_once(spark):
+    from tessera.operators.extremes import rows_at_max
+
+    counts = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), ("c",)], "item string").groupBy("item").count()
+    best = rows_at_max(counts, [], "count")
+    assert sorted(tuple(r) for r in best.collect()) == [("a", 2), ("b", 2)]
+    final = best._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("- Exchange hashpartitioning(item") == 1 and "ReusedExchange" in final and "Subquery" not in final
+    values = spark.createDataFrame([(1, None), (2, None)], "id int, value int")
+    assert rows_at_max(values, [], "value").collect() == []
+    assert [r["id"] for r in rows_at_max(values.unionByName(spark.createDataFrame([(3, 5)], values.schema)), [], "value").collect()] == [3]
+
+
 def test_week_numbers_by_week_start(spark):
     import datetime as dt
 
