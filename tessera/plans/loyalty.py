loy_member_ranking: join names and prices after ranking

Symptom: The query wrote 25 MB and read 33 MB of shuffle data for 600,000 purchases.
Evidence: Product names and prices were joined first, so the shuffle by customer and date carried them: 420 MB of the 719 MB written for 18 million purchases.
Fix: Purchases are ranked by customer, date and product id; the menu's names and prices are joined last.
Effect: at 1 GB of input CPU 379 -> 362 s, shuffle 1.58 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 409 -> 409 MB; at 6 GB of input CPU 1739 -> 1275 s, shuffle 19.32 -> 13.18 GB, spill 0.34 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 1325 -> 889 MB; with hot keys, at 1 GB of input CPU 349 -> 318 s, shuffle 1.43 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 409 -> 414 MB.

@@ -32,8 +32,8 @@ CUTOFF = dt.date(1998, 12, 31)
 
 
 def purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Sales joined to the menu: customer_id, order_date, product_id, product_name, price."""
-    return sales.join(menu, "product_id").select("customer_id", "order_date", "product_id", "product_name", "price")
+    """Sales of products on the menu, with their product_name and price."""
+    return sales.join(menu, "product_id").select(*sales.columns, "product_name", "price")
 
 
 def customer_spend(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -166,19 +166,20 @@ def member_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Dat
 
     The rank of a date is 1 + the customer's member purchases on earlier
     dates, computed from per-(customer, date) counts with a running window,
-    then joined back to the purchases.
+    then joined back to the purchases. Names and prices come last, so the
+    shuffle by customer and date does not carry them.
     """
-    p = purchases(sales, menu).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    flagged = p.join(members.select("customer_id", "join_date"), "customer_id", "left").withColumn(
-        "_m", F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False))
+    dated = sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    flagged = dated.join(members.select("customer_id", "join_date"), "customer_id", "left").select(
+        *sales.columns, F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False)).alias("_m")
     )
-    per_day = flagged.where("_m").groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = purchases(flagged.where("_m"), menu).groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_day.select(
         "customer_id", "order_date", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("_rank")
     )
-    out = flagged.join(ranks, ["customer_id", "order_date"], "left")
-    return out.select(
+    ranked = flagged.join(ranks, ["customer_id", "order_date"], "left")
+    return purchases(ranked, menu).select(
         "customer_id",
         "order_date",
         "product_id",

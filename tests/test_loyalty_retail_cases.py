@@ -1,6 +1,7 @@
 """Made-up purchases and sale lines with hand-computed answers."""
 
 import datetime as dt
+import re
 
 from tessera.plans import loyalty, retail
 
@@ -56,6 +57,23 @@ def test_loyalty_questions(spark):
     assert _rows(loyalty.top_item(sales, menu)) == [(3, "green widget", 4)]
 
 
+def test_member_ranking_adds_names_and_prices_last(spark):
+    # made-up purchases: an item listed twice, one that is not listed, and rows without a customer or date
+    menu = spark.createDataFrame([(1, "red", 10), (1, "rouge", 11), (2, "blue", None)], "product_id bigint, product_name string, price bigint")
+    sales = spark.createDataFrame(
+        [(7, D(2024, 1, 5), 9), (7, D(2024, 1, 6), 1), (7, D(2024, 1, 7), 2), (7, None, 2), (None, D(2024, 1, 7), 2), (8, D(2024, 1, 7), 2)],
+        "customer_id bigint, order_date date, product_id bigint",
+    )
+    members = spark.createDataFrame([(7, D(2024, 1, 5))], "customer_id bigint, join_date date")
+    ranking = loyalty.member_ranking(sales, menu, members)
+    assert _rows(ranking) == [
+        (7, D(2024, 1, 6), 1, "red", 10, "Y", 1), (7, D(2024, 1, 6), 1, "rouge", 11, "Y", 1),
+        (7, D(2024, 1, 7), 2, "blue", None, "Y", 3), (8, D(2024, 1, 7), 2, "blue", None, "N", None),
+    ]
+    joins = re.findall(r"Join (\w+)", ranking._jdf.queryExecution().optimizedPlan().toString())
+    assert joins[0] == "Inner"  # the menu; the ranks are joined below it, on rows without names
+
+
 def _lines(spark):
     rows = [
         (1, "a", 1, 10, 5, "X", "s1", True), (1, "a", 1, 10, 5, "X", "s1", True), (1, "b", 2, 20, 0, "X", "s2", True),
